@@ -29,6 +29,8 @@ SCHEMAS = {
     "corrections": CORRECTIONS_SCHEMA,
     "lexicon_hits": LEXICON_HITS_SCHEMA,
     "quarantine": QUARANTINE_SCHEMA,
+    "running_totals": "total BIGINT, total_bytes BIGINT, batch_id BIGINT",
+    "location_counts": "location STRING, count BIGINT, batch_id BIGINT",
 }
 
 
