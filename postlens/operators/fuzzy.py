@@ -24,11 +24,12 @@ key, and the matches are joined back to the left rows by word.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.keys import deletion_keys, shared_key
-from postlens.sources.tables import fits
 
 # Most word-list lines broadcast per edit distance: the key table grows with
 # the number of deletions, about (length + 1) keys per line for one edit and
@@ -38,9 +39,29 @@ MAX_BROADCAST_LINES = {1: 500_000, 2: 50_000}
 _KEY = "_fuzzy_key"
 
 
-def _max_length(right: DataFrame, right_col: str) -> int | None:
-    row = right.agg(F.max(F.length(right_col)).alias("n")).first()
-    return None if row is None else row["n"]
+@dataclass
+class PreparedList:
+    """A word list ready for matching: its keys, longest entry and broadcast choice.
+
+    Preparing reads the list once for its size and longest entry; reuse one
+    prepared list across many joins (for example every micro-batch of a
+    stream) to skip that pass. ``persist`` keeps the key table in memory.
+    """
+
+    keys: DataFrame
+    column: str
+    max_distance: int
+    longest: int | None
+    broadcast: bool
+
+    @classmethod
+    def of(cls, words: DataFrame, column: str, max_distance: int = 1, persist: bool = False) -> "PreparedList":
+        stats = words.agg(F.count(F.lit(1)).alias("n"), F.max(F.length(column)).alias("longest")).first()
+        fits = stats["n"] <= MAX_BROADCAST_LINES.get(max_distance, 10_000)
+        keys = _keyed(words, column, max_distance)
+        if persist:
+            keys = keys.persist()
+        return cls(keys, column, max_distance, stats["longest"], fits)
 
 
 def _keyed(df: DataFrame, col: str, k: int) -> DataFrame:
@@ -61,30 +82,30 @@ def _verify(joined: DataFrame, left_col: str, right_col: str, k: int, distance_c
 
 def fuzzy_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | PreparedList,
     left_col: str,
-    right_col: str,
+    right_col: str | None = None,
     max_distance: int = 1,
     distance_col: str = "distance",
 ) -> DataFrame:
     """All pairs of left and right rows within ``max_distance`` edits.
 
-    Output: every left column, every right column and ``distance_col``.
-    Column names of the two sides must not clash.
+    ``right`` is a word-list DataFrame (with ``right_col``) or a
+    ``PreparedList``. Output: every left column, every right column and
+    ``distance_col``. Column names of the two sides must not clash.
     """
-    k = max_distance
-    longest = _max_length(right, right_col)
-    if longest is not None:
-        left = left.where(F.length(left_col) <= longest + k)
-    broadcast = fits(right, MAX_BROADCAST_LINES.get(k, 10_000))
-    right_keys = _keyed(right, right_col, k)
-    if broadcast:
-        joined = _keyed(left, left_col, k).join(F.broadcast(right_keys), _KEY)
+    if not isinstance(right, PreparedList):
+        right = PreparedList.of(right, right_col, max_distance)
+    k, right_col = right.max_distance, right.column
+    if right.longest is not None:
+        left = left.where(F.length(left_col) <= right.longest + k)
+    if right.broadcast:
+        joined = _keyed(left, left_col, k).join(F.broadcast(right.keys), _KEY)
         return _verify(joined, left_col, right_col, k, distance_col)
     # Large word list: match distinct words once, then restore the bag.
     words = left.select(F.col(left_col).alias("_fuzzy_word")).distinct()
     matched = _verify(
-        _keyed(words, "_fuzzy_word", k).join(right_keys, _KEY),
+        _keyed(words, "_fuzzy_word", k).join(right.keys, _KEY),
         "_fuzzy_word",
         right_col,
         k,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.fuzzy import fuzzy_join
+from postlens.operators.fuzzy import PreparedList, fuzzy_join
 from postlens.sources.tables import fits
 
 # Most distinct dictionary entries broadcast for the exact-match anti join.
@@ -16,15 +16,17 @@ def _entries(dictionary: DataFrame) -> DataFrame:
     return dictionary.where(F.col("entry").isNotNull()).select("entry").distinct()
 
 
-def unknown_words(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
+def unknown_words(tokens: DataFrame, dictionary: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Every token occurrence whose word is not a dictionary entry.
 
     Exact, case-sensitive comparison with entries as stored (untrimmed);
     duplicates stay. Planned as a broadcast anti join when the dictionary
-    passes the size check.
+    passes the size check (``broadcast`` skips the check when known).
     """
     entries = _entries(dictionary)
-    if fits(dictionary, MAX_BROADCAST_ENTRIES):
+    if broadcast is None:
+        broadcast = fits(dictionary, MAX_BROADCAST_ENTRIES)
+    if broadcast:
         entries = F.broadcast(entries)
     return tokens.join(entries, tokens["word"] == entries["entry"], "left_anti")
 
@@ -38,26 +40,36 @@ def mark_known(tokens: DataFrame, dictionary: DataFrame, name: str = "known") ->
     return joined.withColumn(name, F.col("_hit").isNotNull()).drop("_entry", "_hit")
 
 
-def spelling_corrections(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
+def prepare_dictionary(dictionary: DataFrame, persist: bool = False) -> PreparedList:
+    """Dictionary lines keyed for one-edit matching, as ``correction``."""
+    return PreparedList.of(dictionary.select(F.col("entry").alias("correction")), "correction", 1, persist)
+
+
+def prepare_lexicon(lexicon: DataFrame, persist: bool = False) -> PreparedList:
+    """Lexicon lines keyed for one-edit matching, as ``term``."""
+    return PreparedList.of(lexicon.select(F.col("entry").alias("term")), "term", 1, persist)
+
+
+def spelling_corrections(unknown: DataFrame, dictionary: DataFrame | PreparedList) -> DataFrame:
     """For each unknown-word occurrence, every dictionary line one edit away.
 
     Columns: the token columns with ``word`` renamed ``original``, then
     ``correction`` (the entry as stored) and ``distance`` (always 1).
     """
-    lines = dictionary.select(F.col("entry").alias("correction"))
-    pairs = fuzzy_join(unknown.withColumnRenamed("word", "original"), lines, "original", "correction", 1)
+    lines = dictionary if isinstance(dictionary, PreparedList) else prepare_dictionary(dictionary)
+    pairs = fuzzy_join(unknown.withColumnRenamed("word", "original"), lines, "original")
     return pairs.where(F.col("distance") == 1)
 
 
-def lexicon_hits(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def lexicon_hits(tokens: DataFrame, lexicon: DataFrame | PreparedList) -> DataFrame:
     """For each token occurrence, every lexicon line within one edit.
 
     The lexicon is used as given: a blank line matches every one-character
     token and a trailing-space entry can match only at distance 1. A hit is
     a string match, not a verdict.
     """
-    lines = lexicon.select(F.col("entry").alias("term"))
-    return fuzzy_join(tokens, lines, "word", "term", 1)
+    lines = lexicon if isinstance(lexicon, PreparedList) else prepare_lexicon(lexicon)
+    return fuzzy_join(tokens, lines, "word")
 
 
 def one_edit_pairs(words: DataFrame, dictionary: DataFrame) -> DataFrame:

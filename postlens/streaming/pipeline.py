@@ -22,15 +22,18 @@ checkpoint lets a stopped query resume at the first unprocessed message.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators import matching, reports
+from postlens.operators.fuzzy import PreparedList
 from postlens.operators.posts import locations, parsed_messages, posts_with
 from postlens.operators.tokens import normalize_tokens, tokenize_posts
 from postlens.sources import stores
+from postlens.sources.tables import fits
 
 DEFAULT_DEDUP_DELAY = "1 hour"
 # The processing-time trigger of the feed processor.
@@ -95,25 +98,58 @@ def start_word_totals(
 # ---------------------------------------------------------------- per-batch writer
 
 
+@dataclass
+class WordLists:
+    """The static word lists of the feed processor, prepared once.
+
+    Both lists are fixed-size tables: they are cached and keyed once when
+    the stream starts, and every micro-batch joins against the cached keys.
+    """
+
+    dictionary: DataFrame | None = None
+    lexicon: DataFrame | None = None
+    dictionary_keys: PreparedList | None = None
+    lexicon_keys: PreparedList | None = None
+    dictionary_fits: bool = True
+
+    @classmethod
+    def of(cls, dictionary: DataFrame | None, lexicon: DataFrame | None) -> "WordLists":
+        lists = cls()
+        if dictionary is not None:
+            lists.dictionary = dictionary.persist()
+            lists.dictionary_keys = matching.prepare_dictionary(lists.dictionary, persist=True)
+            lists.dictionary_fits = fits(lists.dictionary, matching.MAX_BROADCAST_ENTRIES)
+        if lexicon is not None:
+            lists.lexicon = lexicon.persist()
+            lists.lexicon_keys = matching.prepare_lexicon(lists.lexicon, persist=True)
+        return lists
+
+
 def process_batch(
-    batch: DataFrame, batch_id: int, root: str, dictionary: DataFrame | None, lexicon: DataFrame | None
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    dictionary: DataFrame | None,
+    lexicon: DataFrame | None,
+    lists: WordLists | None = None,
 ) -> None:
     """Archive one micro-batch and append its corrections and lexicon hits."""
+    lists = lists or WordLists.of(dictionary, lexicon)
     batch = batch.persist()
     try:
         stores.archive_raw(batch, root, batch_id)
-        if dictionary is None and lexicon is None:
+        if lists.dictionary is None and lists.lexicon is None:
             return
         normalized = normalize_tokens(tokenize_posts(posts_with(batch, "text"))).persist()
         try:
-            if dictionary is not None:
-                unknown = matching.unknown_words(normalized, dictionary)
-                corrections = matching.spelling_corrections(unknown, dictionary)
+            if lists.dictionary is not None:
+                unknown = matching.unknown_words(normalized, lists.dictionary, lists.dictionary_fits)
+                corrections = matching.spelling_corrections(unknown, lists.dictionary_keys)
                 stores.append_results(
                     corrections.select("message_id", "original", "correction", "distance"), root, "corrections", batch_id
                 )
-            if lexicon is not None:
-                hits = matching.lexicon_hits(normalized, lexicon)
+            if lists.lexicon is not None:
+                hits = matching.lexicon_hits(normalized, lists.lexicon_keys)
                 stores.append_results(hits.select("message_id", "word", "term", "distance"), root, "lexicon_hits", batch_id)
         finally:
             normalized.unpersist()
@@ -135,12 +171,11 @@ def start_batch_writer(
     The word lists are static; they are read once and cached, since every
     batch joins against them.
     """
-    dictionary = dictionary.persist() if dictionary is not None else None
-    lexicon = lexicon.persist() if lexicon is not None else None
+    lists = WordLists.of(dictionary, lexicon)
     feed = deduplicated(stream, delay).drop("_event_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, root, dictionary, lexicon)
+        process_batch(batch, batch_id, root, None, None, lists)
 
     return _start(feed, "append", handle, f"{root}/_checkpoints/batches", trigger, name)
 
