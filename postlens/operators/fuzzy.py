@@ -65,7 +65,18 @@ class PreparedList:
 
 
 def _keyed(df: DataFrame, col: str, k: int) -> DataFrame:
-    return df.withColumn(_KEY, F.explode(deletion_keys(col, k)))
+    if k != 1:
+        return df.withColumn(_KEY, F.explode(deletion_keys(col, k)))
+    # One deletion: one row per position. Deleting any letter of a run of
+    # equal letters gives the same key, so only a run's first position is
+    # kept; position length(w) stands for the word itself.
+    w = F.col(col)
+    pos = "_fuzzy_pos"
+    at = F.col(pos)
+    rows = df.select("*", F.explode(F.sequence(F.lit(0), F.length(w))).alias(pos))
+    first_of_run = (at == 0) | (at == F.length(w)) | (F.substring(w, at + 1, 1) != F.substring(w, at, 1))
+    key = F.concat(F.substring(w, F.lit(1), at), F.substring(w, at + 2, F.lit(1 << 30)))
+    return rows.where(first_of_run).withColumn(_KEY, key).drop(pos)
 
 
 def _verify(joined: DataFrame, left_col: str, right_col: str, k: int, distance_col: str) -> DataFrame:

@@ -102,3 +102,30 @@ def correction_ambiguity(unknown: DataFrame, dictionary: DataFrame) -> DataFrame
         occurrences.join(candidates, "word", "left")
         .select("word", "occurrences", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"))
     )
+
+
+# ------------------------------------------------------------------ weighted
+#
+# Reports that only count matches need not expand every occurrence. The
+# tokens are first reduced to one row per distinct word with its number of
+# occurrences (partial counts combine before the shuffle, which absorbs hot
+# words); normalization and matching then run once per distinct word, and
+# each match is weighted by the word's count. A word seen n times with c
+# candidates contributes n * c rows, exactly as the occurrence bag does.
+
+
+def normalized_counts(word_counts: DataFrame) -> DataFrame:
+    """Raw ``(word, frequency)`` reduced to normalized ``(word, frequency)``."""
+    from postlens.operators.tokens import normalize_tokens
+
+    return normalize_tokens(word_counts).groupBy("word").agg(F.sum("frequency").alias("frequency"))
+
+
+def weighted_hits(counts: DataFrame, lexicon: DataFrame | PreparedList) -> DataFrame:
+    """Lexicon matches of each distinct normalized word, with its ``frequency``."""
+    return lexicon_hits(counts, lexicon)
+
+
+def weighted_corrections(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One-edit corrections of each distinct unknown word, with its ``frequency``."""
+    return spelling_corrections(unknown_words(counts, dictionary), dictionary)

@@ -157,3 +157,46 @@ def flagged_posts(hits: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("term")).alias("terms"),
         F.max(F.col("distance") == 0).alias("exact"),
     )
+
+
+# ------------------------------------------------------------------ weighted
+#
+# The same reports over weighted matches: one row per distinct word (or
+# original) and match, carrying the word's number of occurrences as
+# ``frequency``. Row counts become sums of ``frequency``.
+
+
+def weighted_total(matches: DataFrame) -> DataFrame:
+    """Number of match rows: the sum of the weights (0 when empty)."""
+    return matches.agg(F.coalesce(F.sum("frequency"), F.lit(0)).cast("bigint").alias("total"))
+
+
+def weighted_top(matches: DataFrame, key: str, k: int, min_length: int | None = None) -> DataFrame:
+    """Match rows per ``key`` (sum of weights), the top ``k`` among keys longer than ``min_length``."""
+    if min_length is not None:
+        matches = longer_than(matches, key, min_length)
+    counted = matches.groupBy(key).agg(F.sum("frequency").cast("bigint").alias("count"))
+    return top_k(counted, key, "count", k)
+
+
+def _per_original(corrections: DataFrame) -> DataFrame:
+    # One row per original: its correction rows and its distinct corrections.
+    return corrections.groupBy("original").agg(
+        F.sum("frequency").cast("bigint").alias("count"),
+        F.array_sort(F.collect_set("correction")).alias("corrections"),
+    )
+
+
+def weighted_top_misspellings(corrections: DataFrame, k: int = 10, min_length: int = 3) -> DataFrame:
+    """Top ``k`` originals by correction rows, with their distinct correction sets."""
+    return top_k(longer_than(_per_original(corrections), "original", min_length), "original", "count", k)
+
+
+def weighted_spelling_panel(corrections: DataFrame, k: int = 10, n: int = 5, min_length: int = 3) -> DataFrame:
+    """The spelling panel from weighted corrections, in one aggregation.
+
+    Suggestion strings are built after the top-k cut, so only ``k`` rows
+    are formatted.
+    """
+    top = weighted_top_misspellings(corrections, k, min_length)
+    return top.select("original", "count", suggestion_string(F.col("corrections"), n).alias("suggestions"))

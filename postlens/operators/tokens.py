@@ -48,4 +48,8 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
     Emoji deleted, edges trimmed, lower-cased, accents folded; a result that
     is empty or not printable ASCII is dropped.
     """
-    return keep_ascii_tokens(tokens.withColumn("word", T.normalize_word("word")))
+    # The normalized word is produced by a generator so that later filters
+    # read the computed value instead of repeating the expression.
+    cols = [c for c in tokens.columns if c != "word"]
+    normalized = tokens.select(*cols, F.explode(F.array(T.normalize_word("word"))).alias("word"))
+    return keep_ascii_tokens(normalized)

@@ -70,6 +70,24 @@ class Feed:
     def corrections(self) -> DataFrame:
         return matching.spelling_corrections(self.unknown(), self.dictionary)
 
+    def word_counts(self) -> DataFrame:
+        """Occurrences of each raw token."""
+        from postlens.operators.reports import word_counts
+
+        return word_counts(self.tokens())
+
+    def normalized_counts(self) -> DataFrame:
+        """Occurrences of each normalized token, from the raw counts."""
+        return matching.normalized_counts(self.word_counts())
+
+    def weighted_hits(self) -> DataFrame:
+        """Lexicon matches per distinct normalized word, weighted by its count."""
+        return matching.weighted_hits(self.normalized_counts(), self.lexicon)
+
+    def weighted_corrections(self) -> DataFrame:
+        """Corrections per distinct unknown word, weighted by its count."""
+        return matching.weighted_corrections(self.normalized_counts(), self.dictionary)
+
     def hits(self, clean: bool = False) -> DataFrame:
         lexicon = clean_word_list(self.lexicon) if clean else self.lexicon
         return matching.lexicon_hits(self.normalized(), lexicon)

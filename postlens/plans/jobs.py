@@ -44,27 +44,27 @@ def post_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offensive_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of lexicon hit rows over all messages."""
-    return reports.total(Feed(spark, tables_dir).hits())
+    return reports.weighted_total(Feed(spark, tables_dir).weighted_hits())
 
 
 def misspelling_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of spelling correction rows over all messages."""
-    return reports.total(Feed(spark, tables_dir).corrections())
+    return reports.weighted_total(Feed(spark, tables_dir).weighted_corrections())
 
 
 def top_offensive_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` lexicon entries with the most hit rows, among entries longer than two."""
-    return reports.top_counted(Feed(spark, tables_dir).hits(), "term", k, 2)
+    return reports.weighted_top(Feed(spark, tables_dir).weighted_hits(), "term", k, 2)
 
 
 def top_offensive_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` matched tokens with the most hit rows, among tokens longer than two."""
-    return reports.top_counted(Feed(spark, tables_dir).hits(), "word", k, 2)
+    return reports.weighted_top(Feed(spark, tables_dir).weighted_hits(), "word", k, 2)
 
 
 def top_misspellings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` unknown words with the most correction rows, longer than three."""
-    return reports.top_misspellings(Feed(spark, tables_dir).corrections(), k)
+    return reports.weighted_top(Feed(spark, tables_dir).weighted_corrections(), "original", k, 3)
 
 
 def correction_sets(spark: SparkSession, tables_dir: str, words: str | None = None) -> DataFrame:
@@ -72,14 +72,10 @@ def correction_sets(spark: SparkSession, tables_dir: str, words: str | None = No
 
     Without ``words``, the list is the originals of ``top_misspellings``.
     """
-    feed = Feed(spark, tables_dir)
-    corrections = feed.corrections()
+    corrections = Feed(spark, tables_dir).weighted_corrections()
     if words is None:
-        top = reports.top_misspellings(corrections)
-        row = top.agg(F.concat_ws(",", F.collect_list("original")).alias("w")).first()
-        words = row["w"] if row is not None else ""
-    listed = words.split(",")
-    return reports.correction_sets(corrections, listed)
+        return reports.weighted_top_misspellings(corrections).select("original", "corrections")
+    return reports.correction_sets(corrections, words.split(","))
 
 
 def top_locations(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
@@ -98,13 +94,17 @@ def top_authors(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
 def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: messages, word occurrences, lexicon hit rows, correction rows."""
     feed = Feed(spark, tables_dir)
+
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("name"), "frequency").groupBy("name").agg(F.sum("frequency").alias("n"))
+
     parts = [
         feed.messages.select(F.lit("posts").alias("name"), F.col("message_id").alias("v"))
         .groupBy("name")
         .agg(F.count_distinct("v").alias("n")),
-        feed.tokens().select(F.lit("words").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n")),
-        feed.hits().select(F.lit("offensive").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n")),
-        feed.corrections().select(F.lit("misspelled").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n")),
+        summed(feed.word_counts(), "words"),
+        summed(feed.weighted_hits(), "offensive"),
+        summed(feed.weighted_corrections(), "misspelled"),
     ]
     unioned = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
@@ -116,7 +116,7 @@ def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spelling_panel(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 5) -> DataFrame:
     """Top misspellings with their counts and five shortest suggestions."""
-    return reports.spelling_panel(Feed(spark, tables_dir).corrections(), k, n)
+    return reports.weighted_spelling_panel(Feed(spark, tables_dir).weighted_corrections(), k, n)
 
 
 # ---------------------------------------------------------------- posts
@@ -339,7 +339,9 @@ def order_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_misspelling_corrections(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Distinct correction sets of the ``k`` most counted misspellings."""
-    return reports.top_misspelling_corrections(Feed(spark, tables_dir).corrections(), k)
+    return reports.weighted_top_misspellings(Feed(spark, tables_dir).weighted_corrections(), k).select(
+        "original", "corrections"
+    )
 
 
 def shortest_suggestions(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

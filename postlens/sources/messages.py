@@ -17,12 +17,13 @@ from postlens.sources.tables import MESSAGES_SCHEMA
 def deliveries(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per distinct ``message_id``, keeping ``columns``.
 
-    Copies under one id are identical, so any copy stands for the delivery.
-    Callers project and parse before calling this, so the shuffle on
-    ``message_id`` moves only the columns a job needs.
+    Copies under one id are identical rows, so the dedup is a ``distinct``
+    over the projected columns: a hash aggregate that drops copies within
+    each task before the shuffle. Callers project and parse first, so the
+    shuffle moves only the columns a job needs.
     """
     cols = ["message_id", *[c for c in columns if c != "message_id"]]
-    return messages.select(*cols).dropDuplicates(["message_id"])
+    return messages.select(*cols).distinct()
 
 
 def read_message_stream(
