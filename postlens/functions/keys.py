@@ -35,7 +35,3 @@ def deletion_keys(word: Column | str, max_deletions: int = 1) -> Column:
         keys = F.flatten(F.transform(keys, _one_deletion))
     return F.array_distinct(keys)
 
-
-def shared_key(a: Column, b: Column, max_deletions: int = 1) -> Column:
-    """The smallest key that ``a`` and ``b`` share, used to keep each pair once."""
-    return F.array_min(F.array_intersect(deletion_keys(a, max_deletions), deletion_keys(b, max_deletions)))

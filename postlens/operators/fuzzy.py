@@ -11,8 +11,11 @@ as a comparison of all pairs:
    table. No shuffle, so a word that holds a third of all rows costs no more
    than any other.
 3. ``levenshtein(a, b, k)`` verifies each candidate (it returns -1 beyond
-   ``k``), and a pair that shares several keys is kept only at its smallest
-   shared key, so each pair appears once without a dedup shuffle.
+   ``k``). Strings one edit apart share exactly one key, and equal strings
+   are kept at the key that is the word itself, so each pair appears once
+   without a dedup shuffle. For two or more edits a pair can share several
+   keys; those copies are removed by a hash distinct that combines them
+   inside the task that produced them.
 
 Words longer than the longest entry plus ``max_distance`` cannot match and
 are dropped before their keys are built.
@@ -29,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.keys import deletion_keys, shared_key
+from postlens.functions.keys import deletion_keys
 
 # Most word-list lines broadcast per edit distance: the key table grows with
 # the number of deletions, about (length + 1) keys per line for one edit and
@@ -37,6 +40,8 @@ from postlens.functions.keys import deletion_keys, shared_key
 MAX_BROADCAST_LINES = {1: 500_000, 2: 50_000}
 
 _KEY = "_fuzzy_key"
+_ROW = "_fuzzy_row"
+_RIGHT_ROW = "_fuzzy_right_row"
 
 
 @dataclass
@@ -58,6 +63,8 @@ class PreparedList:
     def of(cls, words: DataFrame, column: str, max_distance: int = 1, persist: bool = False) -> "PreparedList":
         stats = words.agg(F.count(F.lit(1)).alias("n"), F.max(F.length(column)).alias("longest")).first()
         fits = stats["n"] <= MAX_BROADCAST_LINES.get(max_distance, 10_000)
+        if max_distance > 1:
+            words = words.withColumn(_RIGHT_ROW, F.monotonically_increasing_id())
         keys = _keyed(words, column, max_distance)
         if persist:
             keys = keys.persist()
@@ -86,9 +93,11 @@ def _verify(joined: DataFrame, left_col: str, right_col: str, k: int, distance_c
         # Strings one edit apart share exactly one key; equal strings share
         # all of theirs, so keep those at the key that is the word itself.
         once = (F.col(distance_col) == 1) | (F.col(_KEY) == F.col(left_col))
-    else:
-        once = F.col(_KEY) == shared_key(F.col(left_col), F.col(right_col), k)
-    return out.where(once).drop(_KEY)
+        return out.where(once).drop(_KEY)
+    # Within two or more edits a pair can share many keys. All copies of a
+    # pair come from one left row, inside one task, so a hash distinct on
+    # (left row, right row) removes them before its shuffle.
+    return out.drop(_KEY).distinct().drop(_ROW, _RIGHT_ROW)
 
 
 def fuzzy_join(
@@ -110,6 +119,8 @@ def fuzzy_join(
     k, right_col = right.max_distance, right.column
     if right.longest is not None:
         left = left.where(F.length(left_col) <= right.longest + k)
+    if k > 1:
+        left = left.withColumn(_ROW, F.monotonically_increasing_id())
     if right.broadcast:
         joined = _keyed(left, left_col, k).join(F.broadcast(right.keys), _KEY)
         return _verify(joined, left_col, right_col, k, distance_col)

@@ -236,16 +236,21 @@ def normalize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct words: raw, normalized, and unknown to the dictionary."""
+    """Exact distinct words: raw, normalized, and unknown to the dictionary.
+
+    All three come from the distinct raw words: normalization and the
+    dictionary check run once per distinct word, not per occurrence.
+    """
     feed = Feed(spark, tables_dir)
+    raw = feed.word_counts()
+    normalized = matching.normalized_counts(raw)
+    unknown = matching.unknown_words(normalized, feed.dictionary)
     parts = [
-        feed.tokens().select(F.lit("distinct_words").alias("name"), "word"),
-        feed.normalized().select(F.lit("distinct_normalized").alias("name"), "word"),
-        feed.unknown().select(F.lit("distinct_unknown").alias("name"), "word"),
+        raw.select(F.lit("distinct_words").alias("name")),
+        normalized.select(F.lit("distinct_normalized").alias("name")),
+        unknown.select(F.lit("distinct_unknown").alias("name")),
     ]
-    per_name = (
-        parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("name").agg(F.count_distinct("word").alias("n"))
-    )
+    per_name = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
 
     def pick(name: str):
         return F.coalesce(F.max(F.when(F.col("name") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
@@ -385,12 +390,15 @@ def lexicon_hits_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_word_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of normalized occurrences the dictionary lacks, per language."""
     feed = Feed(spark, tables_dir)
-    flagged = matching.mark_known(feed.normalized("lang"), feed.dictionary)
+    # Occurrences per (language, raw word) first; normalization and the
+    # dictionary check then run once per distinct pair.
+    counted = feed.tokens("lang").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("frequency"))
+    flagged = matching.mark_known(tokens.normalize_tokens(counted), feed.dictionary)
     return (
         flagged.groupBy("lang")
         .agg(
-            F.count(F.lit(1)).alias("tokens"),
-            F.count(F.when(~F.col("known"), F.lit(1))).alias("unknown"),
+            F.sum("frequency").alias("tokens"),
+            F.coalesce(F.sum(F.when(~F.col("known"), F.col("frequency"))), F.lit(0)).alias("unknown"),
         )
         .withColumn("rate", F.col("unknown") / F.col("tokens"))
     )
