@@ -320,3 +320,14 @@ ranked AS (
   SELECT tag, word, frequency, row_number() OVER (PARTITION BY tag ORDER BY frequency DESC, word) AS r FROM counts
 )
 SELECT tag, word, frequency FROM ranked WHERE r <= 10"""
+
+TRACKED_VOLUME_SQL = f"""WITH {_POSTS}, {_TAGS},
+kept AS (
+  SELECT p.value FROM posts p
+  WHERE NOT p.corrupt AND p.lang = 'en' AND p.text IS NOT NULL
+    AND ((SELECT count(*) FROM live_tags) = 0
+         OR EXISTS (SELECT 1 FROM live_tags t WHERE {_MENTION}))
+)
+SELECT CAST(coalesce(sum(octet_length(encode(value))), 0) AS BIGINT) AS total_bytes,
+  CAST(round(CAST(coalesce(sum(octet_length(encode(value))), 0) AS DECIMAL(38,0)) / 1048576, 2) AS DOUBLE) AS mib
+FROM kept"""
