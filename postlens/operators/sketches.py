@@ -13,9 +13,6 @@ N is the number of occurrences, and never over-counts it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,32 +25,35 @@ def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.01) ->
 
 
 def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
+    # Everything the task needs is defined inside this closure, so it ships
+    # to the executors by value and needs no import of this package there.
+    def prune(counts: dict, cap: int) -> dict:
+        # Subtract the (cap + 1)-th largest count and keep what stays positive.
+        if len(counts) <= cap:
+            return counts
+        cut = sorted(counts.values(), reverse=True)[cap]
+        return {w: c - cut for w, c in counts.items() if c > cut}
+
+    def summarize(batches):
+        import pandas
+
+        counts: dict = {}
         seen = 0
         for pdf in batches:
             seen += len(pdf)
             for word, n in pdf["word"].value_counts(sort=False).items():
                 counts[word] = counts.get(word, 0) + int(n)
             if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
+                counts = prune(counts, capacity)
+        counts = prune(counts, capacity)
         # The row with a null word carries the partition's occurrence count.
         words = [*counts.keys(), None]
         values = [*counts.values(), seen]
-        yield pd.DataFrame({"word": words, "count": values}, columns=["word", "count"])
+        yield pandas.DataFrame({"word": words, "count": values}, columns=["word", "count"])
 
     return summarize
 
 
-def _prune(counts: dict[str, int], capacity: int) -> dict[str, int]:
-    # Subtract the (capacity + 1)-th largest count and keep what stays positive.
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {w: c - cut for w, c in counts.items() if c > cut}
-
-
 def heavy_hitters(tokens: DataFrame, share: float = 0.01, capacity: int = 1000) -> DataFrame:
     """Words with more than ``share`` of all occurrences, with estimated counts.
 
