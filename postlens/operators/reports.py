@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def top_k(df: DataFrame, key: str, count_col: str, k: int) -> DataFrame:
@@ -19,6 +20,31 @@ def top_k(df: DataFrame, key: str, count_col: str, k: int) -> DataFrame:
     return df.orderBy(F.col(count_col).desc(), F.col(key).asc()).limit(k)
 
 
+def top_k_per_group(
+    df: DataFrame, group: str, key: str, count_col: str, k: int, buckets: int = 64
+) -> DataFrame:
+    """The ``k`` rows with the largest ``count_col`` within each ``group``.
+
+    Ties go to ``key`` ascending. The rows of one group are first spread over
+    ``buckets`` hash buckets of ``key``, and each bucket keeps its own top
+    ``k``; a final ranking over at most ``k * buckets`` rows per group picks
+    the result. The answer is exact (every global top-k row is in its
+    bucket's top k), and a group that holds a large share of all rows is
+    ranked by many tasks instead of one.
+    """
+    order = [F.col(count_col).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    final = Window.partitionBy(group).orderBy(*order)
+    pruned = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_rank", F.row_number().over(local))
+        .where(F.col("_rank") <= k)
+        .drop("_bucket", "_rank")
+    )
+    return pruned.withColumn("_rank", F.row_number().over(final)).where(F.col("_rank") <= k).drop("_rank")
+
+
 def longer_than(df: DataFrame, column: str, n: int) -> DataFrame:
     """Rows whose ``column`` has strictly more than ``n`` code points."""
     return df.where(F.length(column) > n)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from postlens.functions.tags import mentions
 from postlens.operators import matching, posts, reports, sketches, tokens
@@ -280,8 +279,7 @@ def tag_word_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     tagged = p.select("message_id", "text", F.explode(matched).alias("tag"))
     toks = reports.longer_than(tokens.tokenize_posts(tagged, ["tag"]), "word", 3)
     counts = toks.groupBy("tag", "word").agg(F.count(F.lit(1)).alias("frequency"))
-    rank = F.row_number().over(Window.partitionBy("tag").orderBy(F.col("frequency").desc(), F.col("word")))
-    return counts.withColumn("_r", rank).where(F.col("_r") <= k).drop("_r")
+    return reports.top_k_per_group(counts, "tag", "word", "frequency", k)
 
 
 # ---------------------------------------------------------------- word lists
