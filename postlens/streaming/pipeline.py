@@ -30,12 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators import matching, reports
 from postlens.operators.fuzzy import PreparedList
-from postlens.operators.posts import locations, parsed_messages, posts_with
+from postlens.operators.posts import locations, parsed_messages
 from postlens.operators.tokens import normalize_tokens, tokenize_posts
 from postlens.sources import stores
 from postlens.sources.tables import fits
 
 DEFAULT_DEDUP_DELAY = "1 hour"
+# Most stored word totals broadcast into each batch's merge.
+MAX_BROADCAST_TOTALS = 5_000_000
 # The processing-time trigger of the feed processor.
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 
@@ -82,10 +84,13 @@ def start_word_totals(
     The checkpoint sits under ``root`` with the table it guards.
     """
     if prior is not None:
-        # The stored totals are a fixed-size table read by every batch.
+        # The stored totals are read by every batch: cache them, and
+        # broadcast them into the merge when they pass the size check.
         prior = prior.select("word", "frequency").persist()
         if stores.read_stored(stream.sparkSession, root, "word_totals").where(F.col("batch_id") == -1).isEmpty():
             stores.write_batch(prior, root, "word_totals", -1)
+        if fits(prior, MAX_BROADCAST_TOTALS):
+            prior = F.broadcast(prior)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         changed = updates if prior is None else reports.merge_word_counts(updates, prior)
@@ -137,10 +142,15 @@ def process_batch(
     lists = lists or WordLists.of(dictionary, lexicon)
     batch = batch.persist()
     try:
+        if batch.isEmpty():
+            return
         stores.archive_raw(batch, root, batch_id)
         if lists.dictionary is None and lists.lexicon is None:
             return
-        normalized = normalize_tokens(tokenize_posts(posts_with(batch, "text"))).persist()
+        # The stream has already dropped copies, so the batch is parsed
+        # without another dedup shuffle.
+        texts = parsed_messages(batch).select("message_id", "text")
+        normalized = normalize_tokens(tokenize_posts(texts)).persist()
         try:
             if lists.dictionary is not None:
                 unknown = matching.unknown_words(normalized, lists.dictionary, lists.dictionary_fits)
