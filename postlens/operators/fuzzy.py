@@ -14,8 +14,9 @@ as a comparison of all pairs:
    ``k``). Strings one edit apart share exactly one key, and equal strings
    are kept at the key that is the word itself, so each pair appears once
    without a dedup shuffle. For two or more edits a pair can share several
-   keys; those copies are removed by a hash distinct that combines them
-   inside the task that produced them.
+   keys; both sides are then reduced to distinct rows with their
+   multiplicities, copies of a pair are removed by a hash distinct, and the
+   multiplicities are expanded back, so the result is deterministic.
 
 Words longer than the longest entry plus ``max_distance`` cannot match and
 are dropped before their keys are built.
@@ -64,7 +65,9 @@ class PreparedList:
         stats = words.agg(F.count(F.lit(1)).alias("n"), F.max(F.length(column)).alias("longest")).first()
         fits = stats["n"] <= MAX_BROADCAST_LINES.get(max_distance, 10_000)
         if max_distance > 1:
-            words = words.withColumn(_RIGHT_ROW, F.monotonically_increasing_id())
+            # Repeated lines are matched once and expanded afterwards.
+            cols = words.columns
+            words = words.groupBy(*cols).agg(F.count(F.lit(1)).alias(_RIGHT_ROW))
         keys = _keyed(words, column, max_distance)
         if persist:
             keys = keys.persist()
@@ -94,10 +97,14 @@ def _verify(joined: DataFrame, left_col: str, right_col: str, k: int, distance_c
         # all of theirs, so keep those at the key that is the word itself.
         once = (F.col(distance_col) == 1) | (F.col(_KEY) == F.col(left_col))
         return out.where(once).drop(_KEY)
-    # Within two or more edits a pair can share many keys. All copies of a
-    # pair come from one left row, inside one task, so a hash distinct on
-    # (left row, right row) removes them before its shuffle.
-    return out.drop(_KEY).distinct().drop(_ROW, _RIGHT_ROW)
+    # Within two or more edits a pair can share many keys. Both sides are
+    # distinct rows with their multiplicities here, so a hash distinct drops
+    # the copies (combining them inside the task that made them, since all
+    # copies of a pair come from one left row), and each pair is then
+    # expanded back to left count times right count rows.
+    pairs = out.drop(_KEY).distinct()
+    times = F.col(_ROW) * F.col(_RIGHT_ROW)
+    return pairs.withColumn("_fuzzy_copy", F.explode(F.sequence(F.lit(1), times))).drop(_ROW, _RIGHT_ROW, "_fuzzy_copy")
 
 
 def fuzzy_join(
@@ -119,13 +126,15 @@ def fuzzy_join(
     k, right_col = right.max_distance, right.column
     if right.longest is not None:
         left = left.where(F.length(left_col) <= right.longest + k)
-    if k > 1:
-        left = left.withColumn(_ROW, F.monotonically_increasing_id())
     if right.broadcast:
+        if k > 1:
+            left = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias(_ROW))
         joined = _keyed(left, left_col, k).join(F.broadcast(right.keys), _KEY)
         return _verify(joined, left_col, right_col, k, distance_col)
     # Large word list: match distinct words once, then restore the bag.
     words = left.select(F.col(left_col).alias("_fuzzy_word")).distinct()
+    if k > 1:
+        words = words.withColumn(_ROW, F.lit(1).cast("bigint"))
     matched = _verify(
         _keyed(words, "_fuzzy_word", k).join(right.keys, _KEY),
         "_fuzzy_word",

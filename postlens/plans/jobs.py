@@ -14,7 +14,7 @@ from postlens.functions.tags import mentions
 from postlens.operators import matching, posts, reports, sketches, tokens
 from postlens.plans.feed import Feed
 from postlens.sources import stores
-from postlens.sources.messages import deliveries
+from postlens.sources.messages import deliveries, write_feed
 from postlens.sources.word_lists import clean_word_list
 
 # ---------------------------------------------------------------- dashboard
@@ -154,7 +154,7 @@ def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with text serialized back to JSON, written to a feed folder and read back."""
     published = posts.publish_posts(Feed(spark, tables_dir).posts())
     path = f"{stores.new_run_root(spark, 'publish')}/feed"
-    published.write.parquet(path)
+    write_feed(published, "parquet", path)
     return spark.read.schema("message_id BIGINT, value STRING").parquet(path)
 
 
@@ -167,7 +167,7 @@ def ingest_tracked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = Feed(spark, tables_dir)
     kept = publish_tracked(feed.messages, feed.tags())
     path = f"{stores.new_run_root(spark, 'tracked')}/feed"
-    kept.write.parquet(path)
+    write_feed(kept, "parquet", path)
     return spark.read.schema("message_id BIGINT, value STRING").parquet(path)
 
 

@@ -55,3 +55,21 @@ def read_message_stream(
 def message_texts(messages: DataFrame) -> DataFrame:
     """The feed as text: one row per delivery with ``value`` unchanged."""
     return deliveries(messages, "value")
+
+
+def write_feed(messages: DataFrame, fmt: str = "text", path: str | None = None, options: dict[str, str] | None = None) -> None:
+    """Publish messages as unkeyed JSON text to a feed.
+
+    ``fmt="text"`` writes one JSON text per line under ``path``;
+    ``fmt="kafka"`` sends each ``value`` as an unkeyed record (pass
+    ``topic`` and ``kafka.bootstrap.servers`` in ``options``); any other
+    format writes ``message_id`` and ``value`` as a table a stream can read
+    back.
+    """
+    opts = dict(options or {})
+    if fmt == "text":
+        messages.select("value").write.options(**opts).text(path)
+    elif fmt == "kafka":
+        messages.select("value").write.format("kafka").options(**opts).save()
+    else:
+        messages.select("message_id", "value").write.format(fmt).options(**opts).save(path)

@@ -44,3 +44,15 @@ def broadcast_if_fits(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     if fits(df, max_rows):
         return F.broadcast(df), True
     return df, False
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Make frames queryable in SQL under the given names.
+
+    For example posts, both word lists and the normalized tokens, so that
+    a caller can write ``SELECT word FROM normalized WHERE word NOT IN
+    (SELECT entry FROM dictionary)``; Catalyst plans that as the same anti
+    join that ``unknown_words`` builds.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

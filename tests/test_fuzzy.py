@@ -55,3 +55,13 @@ def test_matches_brute_force(spark, left, right):
 @given(left=words, right=words)
 def test_two_edits_match_brute_force(spark, left, right):
     assert run(spark, left, right, 2) == brute(left, right, 2)
+
+
+def test_shuffle_path_for_large_lists(spark, monkeypatch):
+    from postlens.operators import fuzzy
+
+    monkeypatch.setattr(fuzzy, "MAX_BROADCAST_LINES", {1: 0, 2: 0})
+    left = ["ab", "ba", "a", "", "word", "word", "wrd"]
+    right = ["ba", "", "word", "word", "Word", "ward"]
+    for k in (1, 2):
+        assert run(spark, left, right, k) == brute(left, right, k)

@@ -83,3 +83,23 @@ def test_empty_input_totals(spark):
     assert reports.total(toks).first()["total"] == 0
     assert reports.top_words(reports.word_counts(toks)).count() == 0
     assert reports.ingest_volume(msgs).first()["total_bytes"] == 0
+
+
+def test_publish_round_trip_and_views(spark, scratch):
+    from postlens.operators.posts import publish_posts
+    from postlens.sources.messages import write_feed
+    from postlens.sources.tables import register_views
+
+    msgs = fx.messages(spark, fx.GOLDEN_VALUES + ['{"limit":{"track":5}}', None])
+    posts = parse_posts(msgs)
+    published = publish_posts(posts)
+    write_feed(published, "text", f"{scratch}/feed")
+    lines = spark.read.text(f"{scratch}/feed").withColumnRenamed("value", "v")
+    assert lines.count() == 6
+    again = parse_posts(published)
+    cols = ["message_id", "id_str", "created_at", "text", "lang", "location"]
+    assert sorted(again.select(*cols).collect()) == sorted(posts.where("text IS NOT NULL AND NOT corrupt").select(*cols).collect())
+    norm = normalize_tokens(tokenize_posts(posts))
+    register_views({"normalized": norm, "dictionary": fx.word_list(spark, fx.GOLDEN_DICTIONARY)})
+    via_sql = spark.sql("SELECT word FROM normalized WHERE word NOT IN (SELECT entry FROM dictionary)")
+    assert sorted(r.word for r in via_sql.collect()) == sorted("@bob amp dont hom hom httpstcoab idiots saef safehome".split())
