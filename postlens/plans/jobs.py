@@ -161,14 +161,17 @@ def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_tracked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English posts mentioning an active tag, published unchanged.
 
-    The kept messages are written as JSON text lines to a feed folder; the
-    result is those messages read back with their ids.
+    The kept messages are computed once into a stored table; the feed is
+    published from it as unkeyed JSON text, one message per line, and the
+    result is the stored table with the message ids.
     """
     feed = Feed(spark, tables_dir)
     kept = publish_tracked(feed.messages, feed.tags())
-    path = f"{stores.new_run_root(spark, 'tracked')}/feed"
-    write_feed(kept, "parquet", path)
-    return spark.read.schema("message_id BIGINT, value STRING").parquet(path)
+    root = stores.new_run_root(spark, "tracked")
+    write_feed(kept, "parquet", f"{root}/kept")
+    stored = spark.read.schema("message_id BIGINT, value STRING").parquet(f"{root}/kept")
+    write_feed(stored, "text", f"{root}/feed")
+    return stored
 
 
 def publish_tracked(messages: DataFrame, tags: list[str], lang: str = "en") -> DataFrame:
