@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB.
+"""Expected results in SQL for the batch jobs, written for DuckDB.
 
 Each constant states what one job returns, over the input tables registered
 as views under their own names (``messages``, ``dictionary``, ``lexicon``,

@@ -1,11 +1,11 @@
-"""Every batch job equals its reference SQL, run in DuckDB over the same tables."""
+"""Every batch job equals its expected SQL, run in DuckDB over the same tables."""
 
 import os
 
 import pytest
 
 from postlens.plans import jobs
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
 NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(R) if n.endswith("_SQL"))
