@@ -35,7 +35,8 @@ def read_message_stream(
     """Subscribe to the feed as a streaming DataFrame.
 
     ``fmt`` is any streaming source. For ``kafka`` the record value is cast to
-    a string and the offset becomes ``message_id``; pass ``subscribe`` and
+    a string, and ``message_id`` combines the partition (from bit 47 up) with the
+    offset, since offsets count per partition; pass ``subscribe`` and
     ``kafka.bootstrap.servers`` in ``options``. For file formats, ``path`` is a
     folder of message files with the feed's columns; pass
     ``maxFilesPerTrigger`` to bound each batch.
@@ -44,7 +45,7 @@ def read_message_stream(
     if fmt == "kafka":
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
-            F.col("offset").cast("bigint").alias("message_id"),
+            (F.shiftleft(F.col("partition").cast("bigint"), 47) + F.col("offset")).alias("message_id"),
             F.col("partition").cast("int").alias("topic_partition"),
             F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
             F.col("value").cast("string").alias("value"),
