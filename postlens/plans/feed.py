@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.tags import active_tags
 from postlens.operators import matching, posts, tokens
+from postlens.sources.messages import spread
 from postlens.sources.tables import read_table
 from postlens.sources.word_lists import clean_word_list
 
@@ -30,7 +31,7 @@ class Feed:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self.table("messages")
+        return spread(self.table("messages"))
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -74,3 +74,19 @@ def write_feed(messages: DataFrame, fmt: str = "text", path: str | None = None,
         messages.select("value").write.format("kafka").options(**opts).save()
     else:
         messages.select("message_id", "value").write.format(fmt).options(**opts).save(path)
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a feed read in fewer splits than the cluster has cores.
+
+    A feed stored as a few large files (or one row group) is scanned by a
+    few tasks, and the JSON parse after the scan would run on those alone.
+    In that case the rows are hash-partitioned by ``message_id`` first: the
+    parse then runs on every core, and the delivery dedup needs no second
+    shuffle because copies already share a partition. A feed read in many
+    splits is left as it is, so its dedup shuffle carries only parsed fields.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, "message_id")
