@@ -75,6 +75,8 @@ class PreparedList:
 
 
 def _keyed(df: DataFrame, col: str, k: int) -> DataFrame:
+    if k == 2:
+        return _keyed_two(df, col)
     if k != 1:
         return df.withColumn(_KEY, F.explode(deletion_keys(col, k)))
     # One deletion: one row per position. Deleting any letter of a run of
@@ -89,6 +91,20 @@ def _keyed(df: DataFrame, col: str, k: int) -> DataFrame:
     return rows.where(first_of_run).withColumn(_KEY, key).drop(pos)
 
 
+def _keyed_two(df: DataFrame, col: str) -> DataFrame:
+    # Up to two deletions: positions i < j <= length(w), where position
+    # length(w) deletes nothing, plus the word itself. A word with repeated
+    # letters yields some keys twice; the two-edit path removes the repeated
+    # pairs this makes.
+    w, n = F.col(col), F.length(F.col(col))
+    i, j = F.col("_fuzzy_i"), F.col("_fuzzy_j")
+    rows = df.select("*", F.explode(F.sequence(F.lit(0), n)).alias("_fuzzy_i"))
+    rows = rows.select("*", F.explode(F.sequence(i, n)).alias("_fuzzy_j"))
+    rows = rows.where((j > i) | (i == n))
+    key = F.concat(F.substring(w, F.lit(1), i), F.substring(w, i + 2, j - i - 1), F.substring(w, j + 2, F.lit(1 << 30)))
+    return rows.withColumn(_KEY, key).drop("_fuzzy_i", "_fuzzy_j")
+
+
 def _verify(joined: DataFrame, left_col: str, right_col: str, k: int, distance_col: str) -> DataFrame:
     d = F.levenshtein(F.col(left_col), F.col(right_col), k)
     out = joined.withColumn(distance_col, d.cast("int")).where(F.col(distance_col) >= 0)

@@ -331,3 +331,8 @@ kept AS (
 SELECT CAST(coalesce(sum(octet_length(encode(value))), 0) AS BIGINT) AS total_bytes,
   CAST(round(CAST(coalesce(sum(octet_length(encode(value))), 0) AS DECIMAL(38,0)) / 1048576, 2) AS DOUBLE) AS mib
 FROM kept"""
+
+TWO_EDIT_CORRECTIONS_SQL = f"""WITH {_UNKNOWN},
+uw AS (SELECT DISTINCT word FROM unknown),
+pairs AS ({_near("uw", "word", "dictionary", "entry", 2)})
+SELECT word, line_no, entry AS correction, distance FROM pairs WHERE distance >= 1"""
