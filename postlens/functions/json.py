@@ -13,6 +13,7 @@ CORRUPT_FIELD = "_corrupt_record"
 POST_SCHEMA = (
     "id_str STRING, created_at STRING, text STRING, lang STRING, "
     "user STRUCT<location: STRING, screen_name: STRING>, "
+    "entities STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>>, "
     f"{CORRUPT_FIELD} STRING"
 )
 

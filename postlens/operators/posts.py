@@ -40,6 +40,7 @@ def parsed_messages(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         field(p["lang"], "lang"),
         field(p["user"]["location"], "location"),
         field(p["user"]["screen_name"], "screen_name"),
+        field(p["entities"]["hashtags"]["text"], "hashtags"),
         corrupt.alias("corrupt"),
     )
 
@@ -119,3 +120,13 @@ def archive_field_lookup(messages: DataFrame, path: str) -> DataFrame:
 def locations(posts: DataFrame) -> DataFrame:
     """Deliveries whose author location is a non-empty string, verbatim."""
     return posts.where(F.col("location").isNotNull() & (F.col("location") != "")).select("message_id", "location")
+
+
+def hashtags(posts: DataFrame) -> DataFrame:
+    """Each post's distinct hashtag entities, lower-cased; empty tags dropped."""
+    tags = posts.where(~F.col("corrupt")).select("message_id", F.explode("hashtags").alias("hashtag"))
+    return (
+        tags.select("message_id", F.lower("hashtag").alias("hashtag"))
+        .where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
+        .distinct()
+    )

@@ -336,3 +336,11 @@ TWO_EDIT_CORRECTIONS_SQL = f"""WITH {_UNKNOWN},
 uw AS (SELECT DISTINCT word FROM unknown),
 pairs AS ({_near("uw", "word", "dictionary", "entry", 2)})
 SELECT word, line_no, entry AS correction, distance FROM pairs WHERE distance >= 1"""
+
+TOP_HASHTAGS_SQL = f"""WITH {_POSTS},
+tagged AS (
+  SELECT message_id, lower(unnest(json_extract_string(value, '$.entities.hashtags[*].text'))) AS hashtag
+  FROM posts WHERE NOT corrupt
+)
+SELECT hashtag, count(DISTINCT message_id) AS count FROM tagged WHERE hashtag IS NOT NULL AND hashtag <> ''
+GROUP BY hashtag ORDER BY count DESC, hashtag LIMIT 15"""

@@ -90,6 +90,12 @@ def top_authors(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     return reports.top_counted(named, "screen_name", k)
 
 
+def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` hashtags (case folded) that the most posts carry in their entities."""
+    tags = posts.hashtags(Feed(spark, tables_dir).posts("hashtags"))
+    return reports.top_counted(tags, "hashtag", k)
+
+
 def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: messages, word occurrences, lexicon hit rows, correction rows."""
     feed = Feed(spark, tables_dir)
