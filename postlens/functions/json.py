@@ -8,25 +8,52 @@ from pyspark.sql import functions as F
 # Name of the field that holds an unreadable message in the typed parse.
 CORRUPT_FIELD = "_corrupt_record"
 
-# The post fields the jobs read. Other keys of a message are ignored; the
-# optimizer prunes the fields a query does not select.
-POST_SCHEMA = (
-    "id_str STRING, created_at STRING, text STRING, lang STRING, "
-    "user STRUCT<location: STRING, screen_name: STRING>, "
-    "entities STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>>, "
-    f"{CORRUPT_FIELD} STRING"
-)
+# The post fields the jobs read, and where each sits in a message. Other
+# keys of a message are ignored.
+TOP_LEVEL_FIELDS = ("id_str", "created_at", "text", "lang")
+USER_FIELDS = {"location": "location", "screen_name": "screen_name"}
+ALL_FIELDS = (*TOP_LEVEL_FIELDS, *USER_FIELDS, "hashtags")
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
-def parse_post(value: Column | str) -> Column:
-    """Typed parse of one message against ``POST_SCHEMA``.
+def post_schema(fields=ALL_FIELDS) -> str:
+    """DDL of the typed parse holding only ``fields`` (and the corrupt field).
+
+    Building only the fields a job reads keeps the parse from materializing
+    the rest of each message.
+    """
+    parts = [f"{f} STRING" for f in TOP_LEVEL_FIELDS if f in fields]
+    user = [f"{USER_FIELDS[f]}: STRING" for f in USER_FIELDS if f in fields]
+    if user:
+        parts.append(f"user STRUCT<{', '.join(user)}>")
+    if "hashtags" in fields:
+        parts.append("entities STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>>")
+    parts.append(f"{CORRUPT_FIELD} STRING")
+    return ", ".join(parts)
+
+
+POST_SCHEMA = post_schema()
+
+
+def parse_post(value: Column | str, fields=ALL_FIELDS) -> Column:
+    """Typed parse of one message holding ``fields``.
 
     An unreadable message keeps its text in ``_corrupt_record``.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, POST_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(v, post_schema(fields), _PARSE_OPTIONS)
+
+
+def post_field(parsed: Column, field: str) -> Column:
+    """One field of a typed parse by its post name."""
+    if field in TOP_LEVEL_FIELDS:
+        return parsed[field]
+    if field in USER_FIELDS:
+        return parsed["user"][USER_FIELDS[field]]
+    if field == "hashtags":
+        return parsed["entities"]["hashtags"]["text"]
+    raise ValueError(f"unknown post field {field}")
 
 
 def is_corrupt(value: Column | str, parsed: Column) -> Column:

@@ -12,37 +12,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.json import is_corrupt, parse_post, string_at
+from postlens.functions.json import ALL_FIELDS, is_corrupt, parse_post, post_field, string_at
 from postlens.functions.tags import mentions
 from postlens.sources.messages import deliveries
 
 POST_FIELDS = ("id_str", "created_at", "text", "lang", "location")
 
 
-def parsed_messages(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """Messages with the post fields and a ``corrupt`` flag, one row per message row.
+def parsed_messages(messages: DataFrame, keep: Iterable[str] = (), fields: Iterable[str] = ALL_FIELDS) -> DataFrame:
+    """Messages with the post ``fields`` and a ``corrupt`` flag, one row per message row.
 
     A corrupt message (null, or not one complete JSON object) has every post
-    field null. ``keep`` lists message columns to carry along.
+    field null. ``keep`` lists message columns to carry along. Only the
+    requested fields are built by the parse.
     """
-    p = parse_post("value")
+    fields = tuple(fields)
+    p = parse_post("value", fields)
     corrupt = is_corrupt("value", p)
-
-    def field(expr, name):
-        return F.when(~corrupt, expr).alias(name)
-
-    return messages.select(
-        "message_id",
-        *keep,
-        field(p["id_str"], "id_str"),
-        field(p["created_at"], "created_at"),
-        field(p["text"], "text"),
-        field(p["lang"], "lang"),
-        field(p["user"]["location"], "location"),
-        field(p["user"]["screen_name"], "screen_name"),
-        field(p["entities"]["hashtags"]["text"], "hashtags"),
-        corrupt.alias("corrupt"),
-    )
+    cols = [F.when(~corrupt, post_field(p, f)).alias(f) for f in fields]
+    return messages.select("message_id", *keep, *cols, corrupt.alias("corrupt"))
 
 
 def parse_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -53,12 +41,13 @@ def parse_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """
     keep = tuple(keep)
     cols = ("message_id", *keep, *POST_FIELDS, "corrupt")
-    return deliveries(parsed_messages(messages, keep).select(*cols), *cols)
+    return deliveries(parsed_messages(messages, keep, POST_FIELDS).select(*cols), *cols)
 
 
 def posts_with(messages: DataFrame, *fields: str) -> DataFrame:
     """Deliveries with only the named parsed fields (and ``corrupt``)."""
-    parsed = parsed_messages(messages, [f for f in fields if f in ("received_at", "value", "topic_partition")])
+    carried = [f for f in fields if f in ("received_at", "value", "topic_partition")]
+    parsed = parsed_messages(messages, carried, [f for f in fields if f not in carried])
     cols = ["message_id", *fields, "corrupt"]
     return deliveries(parsed.select(*dict.fromkeys(cols)), *cols)
 
@@ -69,7 +58,7 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     Exactly the deliveries that ``parse_posts`` marks corrupt: ``reason`` is
     'null' for a null value and 'malformed' otherwise.
     """
-    parsed = parsed_messages(messages, ["received_at", "value"]).where(F.col("corrupt"))
+    parsed = parsed_messages(messages, ["received_at", "value"], ()).where(F.col("corrupt"))
     reason = F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("malformed"))
     return deliveries(parsed.select("message_id", "received_at", "value", reason.alias("reason")), "received_at", "value", "reason")
 

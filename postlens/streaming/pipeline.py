@@ -64,7 +64,7 @@ def _start(df: DataFrame, mode: str, handler: Callable, checkpoint: str, trigger
 
 def running_word_counts(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Lifetime count per word of the streamed posts (update mode)."""
-    posts = parsed_messages(deduplicated(stream, delay)).select("message_id", "text")
+    posts = parsed_messages(deduplicated(stream, delay), fields=["text"]).select("message_id", "text")
     return reports.word_counts(tokenize_posts(posts))
 
 
@@ -149,7 +149,7 @@ def process_batch(
             return
         # The stream has already dropped copies, so the batch is parsed
         # without another dedup shuffle.
-        texts = parsed_messages(batch).select("message_id", "text")
+        texts = parsed_messages(batch, fields=["text"]).select("message_id", "text")
         normalized = normalize_tokens(tokenize_posts(texts)).persist()
         try:
             if lists.dictionary is not None:
@@ -267,7 +267,7 @@ def start_location_counts(
     name: str | None = None,
 ) -> StreamingQuery:
     """Running message count per author location; changed counts per batch."""
-    posts = parsed_messages(deduplicated(stream, delay)).select("message_id", "location", "corrupt")
+    posts = parsed_messages(deduplicated(stream, delay), fields=["location"]).select("message_id", "location", "corrupt")
     counts = reports.count_by(locations(posts), "location")
 
     def handle(updates: DataFrame, batch_id: int) -> None:
