@@ -38,7 +38,7 @@ from postlens.functions.keys import deletion_keys
 # Most word-list lines broadcast per edit distance: the key table grows with
 # the number of deletions, about (length + 1) keys per line for one edit and
 # the square of that for two.
-MAX_BROADCAST_LINES = {1: 500_000, 2: 50_000}
+MAX_BROADCAST_LINES = {1: 200_000, 2: 20_000}
 
 _KEY = "_fuzzy_key"
 _ROW = "_fuzzy_row"

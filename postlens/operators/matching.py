@@ -9,7 +9,7 @@ from postlens.operators.fuzzy import PreparedList, fuzzy_join
 from postlens.sources.tables import fits
 
 # Most distinct dictionary entries broadcast for the exact-match anti join.
-MAX_BROADCAST_ENTRIES = 2_000_000
+MAX_BROADCAST_ENTRIES = 1_000_000
 
 
 def _entries(dictionary: DataFrame) -> DataFrame:

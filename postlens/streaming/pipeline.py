@@ -37,7 +37,7 @@ from postlens.sources.tables import fits
 
 DEFAULT_DEDUP_DELAY = "1 hour"
 # Most stored word totals broadcast into each batch's merge.
-MAX_BROADCAST_TOTALS = 5_000_000
+MAX_BROADCAST_TOTALS = 2_000_000
 # The processing-time trigger of the feed processor.
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 
