@@ -100,3 +100,47 @@ def test_compaction_keeps_the_store(spark, scratch):
     assert _totals(spark, root) == before
     assert before["unseen"] == 2
     assert spark.read.parquet(f"{root}/word_totals").select("batch_id").distinct().count() == 1
+
+
+def test_half_written_batch_is_redone(spark, scratch):
+    values = _values()
+    folder = f"{scratch}/feed"
+    msgs = _feed(spark, folder, values, 3)
+    lexicon = fx.word_list(spark, fx.GOLDEN_LEXICON + ["common"])
+    root = f"{scratch}/out"
+    lists = pipeline.WordLists.of(None, lexicon)
+    feed = pipeline.deduplicated(read_message_stream(spark, folder, options={"maxFilesPerTrigger": "1"})).drop("_event_time")
+    checkpoint = f"{root}/_checkpoints/batches"
+
+    def crash_in_second_batch(batch, batch_id):
+        if batch_id == 1:
+            # Write the archive, then fail before the matches: a half-written batch.
+            stores.archive_raw(batch, root, batch_id)
+            raise RuntimeError("made-up failure for the test")
+        pipeline.process_batch(batch, batch_id, root, None, None, lists)
+
+    failing = feed.writeStream.foreachBatch(crash_in_second_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        failing.awaitTermination()
+    except Exception:
+        pass
+    assert failing.exception() is not None
+
+    def handle(batch, batch_id):
+        pipeline.process_batch(batch, batch_id, root, None, None, lists)
+
+    feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+    from postlens.operators import matching
+    from postlens.operators.tokens import normalize_tokens
+
+    expected = Counter(
+        (r.message_id, r.word, r.term, r.distance)
+        for r in matching.lexicon_hits(normalize_tokens(tokenize_posts(parse_posts(msgs))), lexicon).collect()
+    )
+    got = Counter(
+        (r.message_id, r.word, r.term, r.distance) for r in stores.read_stored(spark, root, "lexicon_hits").collect()
+    )
+    assert got == expected and sum(got.values()) > 0
+    archived = [r.message_id for r in stores.read_stored(spark, root, "raw_posts").collect()]
+    assert sorted(archived) == sorted(set(archived)) and len(archived) == len(values)
