@@ -86,6 +86,16 @@ def top_counted(df: DataFrame, key: str, k: int, min_length: int | None = None)
     return top_k(count_by(df, key), key, "count", k)
 
 
+def named_totals(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn rows of (name, n) into one row with a column per name (0 when absent)."""
+
+    def pick(name: str) -> Column:
+        value = F.max(F.when(F.col("name") == name, F.col("n")))
+        return F.coalesce(value, F.lit(0)).cast("bigint").alias(name)
+
+    return counts.agg(*[pick(n) for n in names])
+
+
 def ingest_volume(messages: DataFrame) -> DataFrame:
     """Total UTF-8 size of ``value`` in bytes, and in MiB to two decimals."""
     bytes_ = F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint")

@@ -112,11 +112,7 @@ def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         summed(feed.weighted_corrections(), "misspelled"),
     ]
     unioned = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-
-    def pick(name: str):
-        return F.coalesce(F.max(F.when(F.col("name") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
-
-    return unioned.agg(pick("posts"), pick("words"), pick("offensive"), pick("misspelled"))
+    return reports.named_totals(unioned, ["posts", "words", "offensive", "misspelled"])
 
 
 def spelling_panel(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 5) -> DataFrame:
@@ -228,18 +224,22 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_emoji(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token with emoji deleted (a token may become empty)."""
     return tokens.strip_emoji(Feed(spark, tables_dir).tokens())
 
 
 def fold_accents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token with precomposed Latin letters folded to ASCII."""
     return tokens.fold_accents(Feed(spark, tables_dir).tokens())
 
 
 def keep_ascii_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the tokens made entirely of printable ASCII."""
     return tokens.keep_ascii_tokens(Feed(spark, tables_dir).tokens())
 
 
 def normalize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens reduced to clean printable ASCII for word-list matching."""
     return Feed(spark, tables_dir).normalized()
 
 
@@ -259,11 +259,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
         unknown.select(F.lit("distinct_unknown").alias("name")),
     ]
     per_name = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-
-    def pick(name: str):
-        return F.coalesce(F.max(F.when(F.col("name") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
-
-    return per_name.agg(pick("distinct_words"), pick("distinct_normalized"), pick("distinct_unknown"))
+    return reports.named_totals(per_name, ["distinct_words", "distinct_normalized", "distinct_unknown"])
 
 
 def new_words_by_arrival_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,3 +103,22 @@ def test_publish_round_trip_and_views(spark, scratch):
     register_views({"normalized": norm, "dictionary": fx.word_list(spark, fx.GOLDEN_DICTIONARY)})
     via_sql = spark.sql("SELECT word FROM normalized WHERE word NOT IN (SELECT entry FROM dictionary)")
     assert sorted(r.word for r in via_sql.collect()) == sorted("@bob amp dont hom hom httpstcoab idiots saef safehome".split())
+
+
+def test_weighted_reports_equal_occurrence_reports(spark):
+    toks = _tokens(spark)
+    dictionary = fx.word_list(spark, fx.GOLDEN_DICTIONARY + ["hom", "stay"] + ["home"])
+    lexicon = fx.word_list(spark, fx.GOLDEN_LEXICON + ["idiot"])
+    norm = normalize_tokens(toks)
+    corr = matching.spelling_corrections(matching.unknown_words(norm, dictionary), dictionary)
+    counts = matching.normalized_counts(reports.word_counts(toks))
+    wcorr = matching.weighted_corrections(counts, dictionary)
+    assert reports.total(corr).first()[0] == reports.weighted_total(wcorr).first()[0]
+    assert reports.spelling_panel(corr).collect() == reports.weighted_spelling_panel(wcorr).collect()
+    assert sorted(reports.top_misspelling_corrections(corr).collect()) == sorted(
+        reports.weighted_top_misspellings(wcorr).select("original", "corrections").collect()
+    )
+    hits = matching.lexicon_hits(norm, lexicon)
+    whits = matching.weighted_hits(counts, lexicon)
+    assert reports.top_counted(hits, "term", 10, 2).collect() == reports.weighted_top(whits, "term", 10, 2).collect()
+    assert reports.total(hits).first()[0] == reports.weighted_total(whits).first()[0]
