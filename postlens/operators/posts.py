@@ -119,3 +119,40 @@ def hashtags(posts: DataFrame) -> DataFrame:
         .where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
         .distinct()
     )
+
+
+def created_instant(created_at) -> F.Column:
+    """The instant a post was created, from either feed format, else null.
+
+    The feed writes ``Mon Mar 02 00:01:04 +0000 2026`` and sometimes
+    ``2026-03-02 00:01:04`` (UTC). The leading day name is dropped, since
+    its text is implied by the date.
+    """
+    c = F.col(created_at) if isinstance(created_at, str) else created_at
+    long_form = F.try_to_timestamp(F.regexp_replace(c, r"^[A-Za-z]{3} ", ""), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    short_form = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.coalesce(long_form, short_form)
+
+
+def utc_instant(wall_time) -> F.Column:
+    """The instant of a zone-less timestamp holding UTC wall time, whatever the session zone."""
+    c = F.col(wall_time) if isinstance(wall_time, str) else wall_time
+    text = F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" +0000"))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS Z"))
+
+
+def late_posts(posts: DataFrame, hours: float = 1.0) -> DataFrame:
+    """Per hour of arrival: posts, posts created more than ``hours`` before they arrived, and the longest delay.
+
+    Counts the readable posts whose ``created_at`` parses. The hour is the
+    arrival time truncated to the hour.
+    """
+    delay = (F.unix_micros(utc_instant("received_at")) - F.unix_micros(created_instant("created_at"))) / F.lit(3.6e9)
+    timed = posts.where(~F.col("corrupt")).select(
+        F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"), delay.alias("delay_hours")
+    ).where(F.col("delay_hours").isNotNull())
+    return timed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("delay_hours") > F.lit(hours), F.lit(1))).alias("late"),
+        F.max("delay_hours").alias("max_delay_hours"),
+    )

@@ -344,3 +344,14 @@ tagged AS (
 )
 SELECT hashtag, count(DISTINCT message_id) AS count FROM tagged WHERE hashtag IS NOT NULL AND hashtag <> ''
 GROUP BY hashtag ORDER BY count DESC, hashtag LIMIT 15"""
+
+LATE_POSTS_SQL = f"""WITH {_POSTS},
+timed AS (
+  SELECT date_trunc('hour', received_at) AS hour,
+    (epoch_us(CAST(received_at AS TIMESTAMP)) - epoch_us(coalesce(
+        try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y'),
+        try_strptime(created_at || ' +0000', '%Y-%m-%d %H:%M:%S %z')))) / 3.6e9 AS delay_hours
+  FROM posts WHERE NOT corrupt
+)
+SELECT hour, count(*) AS posts, count(*) FILTER (WHERE delay_hours > 1) AS late, max(delay_hours) AS max_delay_hours
+FROM timed WHERE delay_hours IS NOT NULL GROUP BY hour"""

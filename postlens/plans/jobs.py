@@ -199,6 +199,11 @@ def ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ingest_volume(deliveries(Feed(spark, tables_dir).messages, "value"))
 
 
+def late_posts(spark: SparkSession, tables_dir: str, hours: float = 1.0) -> DataFrame:
+    """Per hour of arrival: posts, those created more than ``hours`` earlier, and the longest delay."""
+    return posts.late_posts(Feed(spark, tables_dir).posts("received_at", "created_at"), hours)
+
+
 def distinct_post_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, messages that are posts, and distinct post ids."""
     p = Feed(spark, tables_dir).posts("id_str")

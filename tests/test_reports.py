@@ -54,3 +54,38 @@ def test_heavy_hitters_bound(spark):
     assert set(got) >= {"a", "b"}
     assert all(abs(got[w] - words.count(w)) <= n / 51 for w in got)
     assert all(words.count(w) >= 0.005 * n for w in got)
+
+
+def test_late_posts_ignore_the_session_zone(spark):
+    from postlens.operators.posts import late_posts
+
+    values = [
+        fx.post("1", "on time"),
+        fx.post("2", "late"),
+        fx.post("3", "odd date"),
+    ]
+    msgs = fx.messages(spark, values)
+    # Made-up creation times for the test: one long-form, one short-form and late, one unreadable.
+    import json
+
+    def with_created(v, created):
+        doc = json.loads(v)
+        doc["created_at"] = created
+        return json.dumps(doc)
+
+    rows = msgs.collect()
+    fixed = [
+        (rows[0].message_id, rows[0].topic_partition, rows[0].received_at, with_created(rows[0].value, "Mon Mar 02 00:00:30 +0000 2026")),
+        (rows[1].message_id, rows[1].topic_partition, rows[1].received_at, with_created(rows[1].value, "2026-03-01 21:02:00")),
+        (rows[2].message_id, rows[2].topic_partition, rows[2].received_at, with_created(rows[2].value, "yesterday")),
+    ]
+    df = spark.createDataFrame(fixed, msgs.schema)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        results.append(sorted(tuple(r) for r in late_posts(parse_posts(df, ["received_at"])).collect()))
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
+    (hour, posts, late, longest), = results[0]
+    assert (posts, late) == (2, 1) and abs(longest - 3.0) < 0.01
