@@ -30,7 +30,11 @@ def parsed_messages(messages: DataFrame, keep: Iterable[str] = (), fields: Itera
     p = parse_post("value", fields)
     corrupt = is_corrupt("value", p)
     cols = [F.when(~corrupt, post_field(p, f)).alias(f) for f in fields]
-    return messages.select("message_id", *keep, *cols, corrupt.alias("corrupt"))
+    # The parsed row comes out of a generator, so filters on parsed fields
+    # run after the parse instead of being pushed below it (where they would
+    # parse each message a second time, before any repartitioning).
+    row = F.explode(F.array(F.struct(*cols, corrupt.alias("corrupt")))).alias("_post")
+    return messages.select("message_id", *keep, row).select("message_id", *keep, "_post.*")
 
 
 def parse_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
