@@ -5,9 +5,8 @@ partition overwrite, so writing a batch again replaces that batch's rows
 instead of adding to them. That makes every write safe to replay after a
 failure.
 
-Stored tables live under a root folder. ``storage_root`` takes it from the
-session's checkpoint folder (``spark.checkpoint.dir``), which on a cluster is
-shared storage that every executor can reach.
+Stored tables live under a root folder, which ``storage_root`` takes from the
+session's settings; on a cluster it is shared storage that every executor can reach.
 """
 
 from __future__ import annotations
@@ -35,13 +34,13 @@ SCHEMAS = {
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables: the session's checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return root.rstrip("/")
+    """The shared folder for stored tables.
+
+    This is the session's checkpoint folder, or where none is set, a folder in the
+    session's warehouse; executors reach both.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stored").rstrip("/")
 
 
 def new_run_root(spark: SparkSession, name: str) -> str:
