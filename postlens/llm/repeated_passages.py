@@ -193,6 +193,8 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     texts = batch.column(1).cast(pa.binary())
     family, rows = SuffixArrays(), []
     for doc, text, runs in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()):
+        if runs is None:
+            continue
         text = text.as_py()
         for run in runs:
             start, n = run["start"], run["length"]
@@ -263,7 +265,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     runs = docs.select("doc_id", "text").mapInArrow(per_batch(_runs), RUN)
     found = checkpoint(in_order(runs).mapInArrow(_compare_runs, FOUND))
     opened = found.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "seed", "crowded")).alias("runs"))
-    pieces = docs.select("doc_id", "text").join(opened, "doc_id").select("doc_id", "text", "runs").mapInArrow(per_batch(_pieces), PIECE)
+    # A left join, like the one that cuts the texts later, so that both read one shuffle of them.
+    pieces = docs.select("doc_id", "text").join(opened, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(per_batch(_pieces), PIECE)
     edges = in_order(pieces).mapInArrow(_compare_pieces, "doc_id long, start long, length long")
     return found.where("not open").select("doc_id", "start", "length").unionAll(edges)
 
