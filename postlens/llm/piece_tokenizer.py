@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -25,7 +25,7 @@ SPACE = "▁"
 SEGMENT = re.compile(" *[^ ]+| +")
 PLACE = (1 << 40) - 1
 #: Segments a worker remembers, and the longest one worth remembering.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 800_000, 64
 
 
 class PieceTokenizer:
@@ -89,30 +89,36 @@ class PieceTokenizer:
             if list(own) != theirs:
                 raise ValueError(f"the library encodes {segment!r} as {theirs}, not {own}")
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``: control pieces vanish, and so does the space put in front."""
-        text = b"".join([self.surface.get(i, b"") for i in ids]).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
-
-
-def token_rows(tokenizer: PieceTokenizer, texts: list[str | None], memory: dict[str, tuple]) -> Iterator[tuple[list[int], str]]:
-    """Ids, with the end id, and decoded text of each text."""
-    for text in texts:
-        parts = tokenizer.segments(text or "")
-        if new := [s for s in dict.fromkeys(parts) if s not in memory]:
-            encoded = [tokenizer.encode_segment(s) for s in new]
-            tokenizer.check(new, encoded)
-            if len(memory) > REMEMBERED:
-                memory.clear()
-                new = list(dict.fromkeys(parts))
-                encoded = [tokenizer.encode_segment(s) for s in new]
-            memory.update(zip(new, encoded))
-        ids = [i for s in parts for i in memory[s]]
-        ids.append(tokenizer.end_id)
-        for s in new:
-            if len(s) > LONGEST_REMEMBERED:
-                del memory[s]
-        yield ids, tokenizer.decode(ids)
+    def bytes_of(self, ids: Iterable[int]) -> bytes:
+        """The bytes that ids stand for; control pieces have none."""
+        return b"".join([self.surface.get(i, b"") for i in ids])
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of ``ids``, without the space that encoding puts in front."""
+        return text_of(self.bytes_of(ids))
+
+
+def text_of(data: bytes) -> str:
+    """Decoded bytes as text, without the space that encoding puts in front."""
+    return data.decode("utf-8", "replace").removeprefix(" ")
+
+
+def encoded_segments(tokenizer: PieceTokenizer, texts: list[str | None], memory: dict[str, tuple]) -> Iterator[list[tuple]]:
+    """Each text's segments, as their ids, the ids in decimal, and the bytes they stand for."""
+    parted = [tokenizer.segments(text or "") for text in texts]
+    met = dict.fromkeys(s for parts in parted for s in parts)
+    if len(memory) > REMEMBERED:
+        memory.clear()
+    new = [s for s in met if s not in memory]
+    encoded = [tokenizer.encode_segment(s) for s in new]
+    tokenizer.check(new, encoded)
+    for segment, ids in zip(new, encoded):
+        memory[segment] = ids, " ".join(map(str, ids)), tokenizer.bytes_of(ids)
+    for parts in parted:
+        yield [memory[s] for s in parts]
+    for segment in new:
+        if len(segment) > LONGEST_REMEMBERED:
+            del memory[segment]
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,7 +128,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     text counts as empty and has the end id alone. Repeated rows are encoded alike;
     other columns are ignored. ``model`` holds the bytes of the vocabulary file.
     """
-    return _run(docs, model, id_col, text_col, "ids array<int>, decoded string", lambda ids, decoded: (ids, decoded))
+    return _run(docs, model, id_col, text_col, "ids array<int>, decoded string", _whole)
 
 
 def token_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,15 +137,17 @@ def token_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     Returns ``id_col``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by a
     space) and ``decoded_sha256`` (of the decoded text in UTF-8).
     """
+    return _run(docs, model, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digest)
 
-    def digest(ids: list[int], decoded: str) -> tuple[int, str, str]:
-        return len(ids), _sha256(" ".join(map(str, ids))), _sha256(decoded)
 
-    return _run(docs, model, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
+def _whole(segments: list[tuple], end_id: int) -> tuple[list[int], str]:
+    return [*(i for s in segments for i in s[0]), end_id], text_of(b"".join([s[2] for s in segments]))
 
 
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+def _digest(segments: list[tuple], end_id: int) -> tuple[int, str, str]:
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ids = " ".join([*(s[1] for s in segments), str(end_id)])
+    return sum([len(s[0]) for s in segments]) + 1, sha256(ids), sha256(text_of(b"".join([s[2] for s in segments])))
 
 
 def _run(docs, model, id_col, text_col, columns, make) -> DataFrame:
@@ -154,7 +162,7 @@ def _run(docs, model, id_col, text_col, columns, make) -> DataFrame:
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                made = [make(*row) for row in token_rows(tokenizer, part.column(1).to_pylist(), memory)]
+                made = [make(segments, tokenizer.end_id) for segments in encoded_segments(tokenizer, part.column(1).to_pylist(), memory)]
                 arrays = [pa.array(c, types[t]) for c, (_, t) in zip(zip(*made), fields)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], [id_col, *(f[0] for f in fields)])
 

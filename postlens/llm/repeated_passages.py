@@ -189,7 +189,7 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
     A suffix met before in the batch is passed on as a copy, without bytes.
     """
-    batch = batch.sort_by("doc_id")
+    batch = batch.select(["doc_id", "text", "_runs"]).sort_by("doc_id")
     texts = batch.column(1).cast(pa.binary())
     family, rows = SuffixArrays(), []
     for doc, text, runs in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()):
@@ -264,9 +264,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     in_order = lambda rows: rows.repartition("key").sortWithinPartitions("doc_id", "start")
     runs = docs.select("doc_id", "text").mapInArrow(per_batch(_runs), RUN)
     found = checkpoint(in_order(runs).mapInArrow(_compare_runs, FOUND))
-    opened = found.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "seed", "crowded")).alias("runs"))
-    # A left join, like the one that cuts the texts later, so that both read one shuffle of them.
-    pieces = docs.select("doc_id", "text").join(opened, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(per_batch(_pieces), PIECE)
+    opened = found.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "seed", "crowded")).alias("_runs"))
+    # A left join of all columns, like the one that cuts the texts later, so that both read
+    # one shuffle of them.
+    pieces = docs.join(opened, "doc_id", "left").mapInArrow(per_batch(_pieces), PIECE)
     edges = in_order(pieces).mapInArrow(_compare_pieces, "doc_id long, start long, length long")
     return found.where("not open").select("doc_id", "start", "length").unionAll(edges)
 
@@ -286,36 +287,31 @@ def without_stretches(text: bytes, stretches: list[dict] | None) -> tuple[bytes,
     return b"".join([*kept, text[at:]]), gaps
 
 
-def _with_rest(docs: DataFrame, columns: str, make) -> DataFrame:
-    stretches = repeated_stretches(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("stretches"))
-    names = [c.split()[0] for c in columns.split(", ")]
-    kinds = {"long": pa.int64(), "string": pa.string()}
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch.column(1).cast(pa.binary())
-        made = [make(t.as_py(), s.as_py()) for t, s in zip(texts, batch.column(2))]
-        arrays = [pa.array(c, kinds[k.split()[1]]) for c, k in zip(zip(*made), columns.split(", "))]
-        return pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", *names])
-
-    return docs.select("doc_id", "text").join(stretches, "doc_id", "left").select("doc_id", "text", "stretches").mapInArrow(
-        per_batch(run), f"doc_id long, {columns}"
-    )
+def _with_stretches(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_stretches``, those of ``repeated_stretches``."""
+    stretches = repeated_stretches(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_stretches"))
+    return docs.join(stretches, "doc_id", "left")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Every document's text without the passages that stand earlier in the corpus.
+    """The documents without the passages that stand earlier in the corpus.
 
     ``docs`` has ``doc_id`` and ``text``. A passage is any 100 bytes that also start earlier, in
     a document of smaller ``doc_id`` or earlier in the same one; passages may overlap, and are
-    judged on the texts as given. Returns ``doc_id`` and ``text``. A character cut in two goes
-    whole; a null text stays null. Repeated rows are one document, and each gets its text; other
-    columns are ignored.
+    judged on the texts as given. Returns ``docs`` with its columns and the remaining ``text``. A
+    character cut in two goes whole; a null text stays null. Repeated rows are one document, and
+    each gets its text. No column may be named ``_runs`` or ``_stretches``.
     """
 
-    def rest(text: bytes | None, stretches: list[dict] | None) -> tuple[str | None]:
-        return (None if text is None else without_stretches(text, stretches)[0].decode("utf-8", "ignore"),)
+    names = docs.columns
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, stretches = batch.column("text").cast(pa.binary()), batch.column("_stretches")
+        rest = [t.as_py() if t.as_py() is None else without_stretches(t.as_py(), s.as_py())[0].decode("utf-8", "ignore") for t, s in zip(texts, stretches)]
+        columns = [pa.array(rest, pa.string()) if c == "text" else batch.column(c) for c in names]
+        return pa.RecordBatch.from_arrays(columns, names)
 
-    return _with_rest(docs, "text string", rest)
+    return _with_stretches(docs).mapInArrow(per_batch(cut), docs.schema)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
@@ -325,8 +321,13 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
     and ``kept_sha256`` of the bytes left. A null text counts as empty.
     """
 
-    def digest(text: bytes | None, stretches: list[dict] | None) -> tuple[int, int, int, str]:
-        kept, gaps = without_stretches(text or b"", stretches)
-        return len(text or b""), len(text or b"") - len(kept), gaps, hashlib.sha256(kept).hexdigest()
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        made = []
+        for text, stretches in zip(batch.column("text").cast(pa.binary()), batch.column("_stretches")):
+            kept, gaps = without_stretches(text := text.as_py() or b"", stretches.as_py())
+            made.append((len(text), len(text) - len(kept), gaps, hashlib.sha256(kept).hexdigest()))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*made))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_rest(docs, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", digest)
+    return _with_stretches(docs.select("doc_id", "text")).mapInArrow(
+        per_batch(digest), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )
