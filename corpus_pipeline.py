@@ -15,11 +15,6 @@ from postlens.llm.queries import piece_model
 from postlens.sources.stores import new_run_root
 
 
-def _of_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` with the decisions made for them, in columns that no document has."""
-    return docs.join(decisions.withColumnRenamed("doc_id", "_doc_id").dropDuplicates(["_doc_id"]), F.col("doc_id") == F.col("_doc_id"))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; the labelled ones are learned from."""
     return language_id.keep_identified(docs, docs)
@@ -33,15 +28,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier; those with nothing left go."""
-    rest = repeated_passages.remove_repeats(docs).where("text != ''").select("doc_id", F.col("text").alias("_text"))
-    return _of_documents(docs, rest).withColumns({"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}).select(docs.columns)
+    rest = repeated_passages.remove_repeats(docs).where("text != ''")
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
     repeated = F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")
-    return _of_documents(docs, copies).select(*docs.columns, repeated).drop("_copy")
+    return docs.join(copies, "doc_id").select(*docs.columns, repeated).drop("_copy")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
