@@ -5,61 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Name of the field that holds an unreadable message in the typed parse.
-CORRUPT_FIELD = "_corrupt_record"
-
 # The post fields the jobs read, and where each sits in a message. Other
 # keys of a message are ignored.
 TOP_LEVEL_FIELDS = ("id_str", "created_at", "text", "lang")
 USER_FIELDS = {"location": "location", "screen_name": "screen_name"}
 ALL_FIELDS = (*TOP_LEVEL_FIELDS, *USER_FIELDS, "hashtags")
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-
-
-def post_schema(fields=ALL_FIELDS) -> str:
-    """DDL of the typed parse holding only ``fields`` (and the corrupt field).
-
-    Building only the fields a job reads keeps the parse from materializing
-    the rest of each message.
-    """
-    parts = [f"{f} STRING" for f in TOP_LEVEL_FIELDS if f in fields]
-    user = [f"{USER_FIELDS[f]}: STRING" for f in USER_FIELDS if f in fields]
-    if user:
-        parts.append(f"user STRUCT<{', '.join(user)}>")
-    if "hashtags" in fields:
-        parts.append("entities STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>>")
-    parts.append(f"{CORRUPT_FIELD} STRING")
-    return ", ".join(parts)
-
-
-POST_SCHEMA = post_schema()
+_PARENTS = {**{f: f for f in TOP_LEVEL_FIELDS}, **{f: "user" for f in USER_FIELDS}, "hashtags": "entities"}
 
 
 def parse_post(value: Column | str, fields=ALL_FIELDS) -> Column:
-    """Typed parse of one message holding ``fields``.
+    """One parse of a message, holding the keys that ``fields`` sit under.
 
-    An unreadable message keeps its text in ``_corrupt_record``.
+    The message is read as the only element of a JSON array, so text before or after the
+    object makes it unreadable. Values stay Variants, so that none is turned into a string.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, post_schema(fields), _PARSE_OPTIONS)
+    keys = dict.fromkeys(_PARENTS[f] for f in fields) or ["id_str"]
+    schema = f"array<struct<{', '.join(f'{k}: variant' for k in keys)}>>"
+    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), schema, {"allowSingleQuotes": "false"})
 
 
 def post_field(parsed: Column, field: str) -> Column:
-    """One field of a typed parse by its post name."""
-    if field in TOP_LEVEL_FIELDS:
-        return parsed[field]
-    if field in USER_FIELDS:
-        return parsed["user"][USER_FIELDS[field]]
+    """One field of a parse by its post name: the JSON string there, else null."""
+    if field not in _PARENTS:
+        raise ValueError(f"unknown post field {field}")
+    node = F.get(parsed, F.lit(0))[_PARENTS[field]]
     if field == "hashtags":
-        return parsed["entities"]["hashtags"]["text"]
-    raise ValueError(f"unknown post field {field}")
+        return F.try_variant_get(node, "$.hashtags", "array<struct<text: string>>")["text"]
+    if field in USER_FIELDS:
+        node = F.try_variant_get(node, f"$.{USER_FIELDS[field]}", "variant")
+    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
-def is_corrupt(value: Column | str, parsed: Column) -> Column:
+def is_corrupt(parsed: Column) -> Column:
     """True when a message is null or not one complete JSON object."""
-    v = F.col(value) if isinstance(value, str) else value
-    return v.isNull() | parsed[CORRUPT_FIELD].isNotNull()
+    return F.coalesce((F.size(parsed) != 1) | F.get(parsed, F.lit(0)).isNull(), F.lit(True))
 
 
 def json_path(path: str) -> str:

@@ -19,7 +19,7 @@ MAX_TAGS = 10_000
 def reduced_tag(tag: Column | str) -> Column:
     """Tag with surrounding white space and one leading '#' removed."""
     t = F.col(tag) if isinstance(tag, str) else tag
-    return F.regexp_replace(F.regexp_replace(t, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", ""), r"^#", "")
+    return F.regexp_replace(F.regexp_replace(t, r"\A[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", ""), r"^#", "")
 
 
 def active_tags(watch_tags: DataFrame) -> list[str]:

@@ -33,10 +33,10 @@ COMBINING_MARKS_PATTERN = r"[\x{0300}-\x{036F}]"
 
 # Leading and trailing characters up to U+0020 (spaces and controls), the
 # set that Java's String.trim removes.
-EDGE_CONTROLS_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROLS_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A token made only of printable ASCII, U+0020 to U+007E.
-PRINTABLE_ASCII_PATTERN = r"^[ -~]+$"
+PRINTABLE_ASCII_PATTERN = r"\A[ -~]+\z"
 
 # Letter ranges whose precomposed characters are folded: Latin-1 Supplement
 # and Latin Extended-A/B (U+00C0-024F) and Latin Extended Additional
@@ -128,8 +128,3 @@ def normalize_word(word: Column | str) -> Column:
     The caller keeps the result only where ``is_printable_ascii`` holds.
     """
     return fold_accents(F.lower(trim_controls(strip_emoji(word))))
-
-
-def code_point_length(c: Column | str) -> Column:
-    """Length in code points (Spark's ``length`` counts characters)."""
-    return F.length(_col(c))

@@ -27,14 +27,12 @@ def parsed_messages(messages: DataFrame, keep: Iterable[str] = (), fields: Itera
     requested fields are built by the parse.
     """
     fields = tuple(fields)
-    p = parse_post("value", fields)
-    corrupt = is_corrupt("value", p)
-    cols = [F.when(~corrupt, post_field(p, f)).alias(f) for f in fields]
-    # The parsed row comes out of a generator, so filters on parsed fields
-    # run after the parse instead of being pushed below it (where they would
-    # parse each message a second time, before any repartitioning).
-    row = F.explode(F.array(F.struct(*cols, corrupt.alias("corrupt")))).alias("_post")
-    return messages.select("message_id", *keep, row).select("message_id", *keep, "_post.*")
+    # The parse comes out of a generator, so each message is parsed once, and filters on
+    # parsed fields run after it instead of being pushed below it.
+    parsed = messages.select("message_id", *keep, F.explode(F.array(parse_post("value", fields))).alias("_parsed"))
+    corrupt = is_corrupt(F.col("_parsed"))
+    cols = [F.when(~corrupt, post_field(F.col("_parsed"), f)).alias(f) for f in fields]
+    return parsed.select("message_id", *keep, *cols, corrupt.alias("corrupt"))
 
 
 def parse_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

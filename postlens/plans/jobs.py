@@ -177,16 +177,15 @@ def ingest_tracked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_tracked(messages: DataFrame, tags: list[str], lang: str = "en") -> DataFrame:
-    """Messages that are posts in ``lang`` mentioning any tag, value unchanged."""
+    """Messages that are posts in ``lang`` mentioning any tag, value unchanged; all of them without a tag."""
     parsed = posts.posts_with(messages, "value", "lang", "text")
-    cond = ~F.col("corrupt") & (F.col("lang") == F.lit(lang)) & F.col("text").isNotNull() & mentions("text", tags)
+    cond = ~F.col("corrupt") & (F.col("lang") == F.lit(lang)) & (mentions("text", tags) if tags else F.lit(True))
     return parsed.where(cond).select("message_id", "value")
 
 
 def tracked_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and MiB of the messages ``ingest_tracked_feed`` publishes."""
-    feed = Feed(spark, tables_dir)
-    return reports.ingest_volume(publish_tracked(feed.messages, feed.tags()))
+    """Bytes and MiB that a run of ``ingest_tracked_feed`` has published, read from its output."""
+    return reports.ingest_volume(ingest_tracked_feed(spark, tables_dir))
 
 
 def archive_field_lookup(spark: SparkSession, tables_dir: str, path: str = "user.screen_name") -> DataFrame:

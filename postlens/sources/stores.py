@@ -25,6 +25,8 @@ QUARANTINE_SCHEMA = "message_id BIGINT, received_at TIMESTAMP_NTZ, value STRING,
 SCHEMAS = {
     "raw_posts": ARCHIVE_SCHEMA,
     "word_totals": WORD_TOTALS_SCHEMA,
+    "word_total_snapshots": WORD_TOTALS_SCHEMA,
+    "word_total_snapshots_done": "id BIGINT, batch_id BIGINT",
     "corrections": CORRECTIONS_SCHEMA,
     "lexicon_hits": LEXICON_HITS_SCHEMA,
     "quarantine": QUARANTINE_SCHEMA,
@@ -98,38 +100,37 @@ def latest_totals(log: DataFrame) -> DataFrame:
     return log.groupBy("word").agg(F.max_by("frequency", "batch_id").alias("frequency"))
 
 
+def _compacted_to(spark: SparkSession, root: str) -> int | None:
+    """The last batch that a finished snapshot covers."""
+    return read_stored(spark, root, "word_total_snapshots_done").agg(F.max("batch_id")).first()[0]
+
+
 def read_word_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Current lifetime total of every stored word."""
-    return latest_totals(read_stored(spark, root, "word_totals"))
+    """Current lifetime total of every stored word: the newest snapshot and the batches after it."""
+    log, done = read_stored(spark, root, "word_totals"), _compacted_to(spark, root)
+    if done is not None:
+        snapshot = read_stored(spark, root, "word_total_snapshots").where(F.col("batch_id") == done)
+        log = snapshot.unionByName(log.where(F.col("batch_id") > done))
+    return latest_totals(log)
 
 
-def compact_word_totals(spark: SparkSession, root: str, snapshot_batch: int | None = None) -> int:
-    """Rewrite the word-total log into one snapshot batch.
+def compact_word_totals(spark: SparkSession, root: str) -> int | None:
+    """Write the totals up to the last batch but one as a snapshot; returns that batch.
 
-    The snapshot replaces every batch up to and including the newest one; it
-    is written as that newest batch id, so later batches keep applying on top
-    and the latest-per-word reading is unchanged. Returns the snapshot id.
-    The snapshot goes to a staging folder first, so the log is never read
-    and overwritten by the same job.
+    The newest batch may still be replayed, so it stays out. The log itself is never
+    rewritten, and a snapshot counts only once it is noted as done, so a crash midway
+    changes nothing. Log batches that a snapshot covers are no longer read.
     """
     log = read_stored(spark, root, "word_totals")
-    newest = snapshot_batch
-    if newest is None:
-        row = log.agg(F.max("batch_id").alias("b")).first()
-        newest = row["b"] if row is not None else None
-    if newest is None:
-        return -1
-    staging = f"{root.rstrip('/')}/_compaction-{uuid.uuid4().hex}"
-    latest_totals(log.where(F.col("batch_id") <= newest)).write.parquet(staging)
-    snapshot = spark.read.schema("word STRING, frequency BIGINT").parquet(staging)
-    later = log.where(F.col("batch_id") > newest)
-    staged_later = f"{staging}-later"
-    later.write.partitionBy("batch_id").parquet(staged_later)
-    (
-        snapshot.withColumn("batch_id", F.lit(newest).cast("bigint"))
-        .unionByName(spark.read.schema(WORD_TOTALS_SCHEMA).parquet(staged_later))
-        .write.mode("overwrite")
-        .partitionBy("batch_id")
-        .parquet(table_path(root, "word_totals"))
-    )
-    return newest
+    newest = log.agg(F.max("batch_id")).first()[0]
+    covered = log.where(F.col("batch_id") < newest).agg(F.max("batch_id")).first()[0] if newest is not None else None
+    done = _compacted_to(spark, root)
+    if covered is None or covered == done:
+        return done
+    earlier = log.where(F.col("batch_id") <= covered)
+    if done is not None:
+        snapshot = read_stored(spark, root, "word_total_snapshots").where(F.col("batch_id") == done)
+        earlier = snapshot.unionByName(earlier.where(F.col("batch_id") > done))
+    write_batch(latest_totals(earlier), root, "word_total_snapshots", covered)
+    write_batch(spark.range(1), root, "word_total_snapshots_done", covered)
+    return covered

@@ -11,10 +11,9 @@ source:
 - ``start_batch_writer``: for each micro-batch, archives every message
   whole and appends the batch's spelling corrections and lexicon hits.
 
-Copies of a message (one ``message_id`` delivered twice) are dropped by a
-watermark dedup on the arrival time, so the dedup state holds only the ids
-of the last ``dedup_delay``. The feed arrives in ``message_id`` order, which
-rises with the arrival time. Every write replaces its ``batch_id``
+Copies of a message (one ``message_id`` delivered twice) are dropped however late they
+come, and no message is dropped for being late itself. The ids seen are kept in the RocksDB
+state store, which grows with the feed on disk. Every write replaces its ``batch_id``
 partition, so a batch replayed after a failure writes nothing new, and the
 checkpoint lets a stopped query resume at the first unprocessed message.
 """
@@ -35,24 +34,20 @@ from postlens.operators.tokens import normalize_tokens, tokenize_posts
 from postlens.sources import stores
 from postlens.sources.tables import fits
 
-DEFAULT_DEDUP_DELAY = "1 hour"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Most stored word totals broadcast into each batch's merge.
 MAX_BROADCAST_TOTALS = 2_000_000
 # The processing-time trigger of the feed processor.
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 
 
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """The feed with copies of one ``message_id`` dropped, in bounded state.
-
-    ``received_at`` holds UTC wall time without a zone; it is read as a
-    timestamp in the session time zone to serve as the event time.
-    """
-    timed = stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """The feed with each ``message_id`` once, its first delivery."""
+    return stream.dropDuplicates(["message_id"])
 
 
 def _start(df: DataFrame, mode: str, handler: Callable, checkpoint: str, trigger: dict | None, name: str | None):
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -62,9 +57,9 @@ def _start(df: DataFrame, mode: str, handler: Callable, checkpoint: str, trigger
 # ---------------------------------------------------------------- word totals
 
 
-def running_word_counts(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def running_word_counts(stream: DataFrame) -> DataFrame:
     """Lifetime count per word of the streamed posts (update mode)."""
-    posts = parsed_messages(deduplicated(stream, delay), fields=["text"]).select("message_id", "text")
+    posts = parsed_messages(deduplicated(stream), fields=["text"]).select("message_id", "text")
     return reports.word_counts(tokenize_posts(posts))
 
 
@@ -73,7 +68,6 @@ def start_word_totals(
     root: str,
     prior: DataFrame | None = None,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep the stored lifetime total of each word current.
@@ -96,7 +90,7 @@ def start_word_totals(
         changed = updates if prior is None else reports.merge_word_counts(updates, prior)
         stores.write_batch(changed, root, "word_totals", batch_id)
 
-    counts = running_word_counts(stream, delay)
+    counts = running_word_counts(stream)
     return _start(counts, "update", handle, f"{root}/_checkpoints/word_totals", trigger, name)
 
 
@@ -173,7 +167,6 @@ def start_batch_writer(
     dictionary: DataFrame | None = None,
     lexicon: DataFrame | None = None,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
     name: str | None = None,
 ) -> StreamingQuery:
     """Archive every message and append each batch's matches.
@@ -182,7 +175,7 @@ def start_batch_writer(
     batch joins against them.
     """
     lists = WordLists.of(dictionary, lexicon)
-    feed = deduplicated(stream, delay).drop("_event_time")
+    feed = deduplicated(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, root, None, None, lists)
@@ -197,7 +190,6 @@ def start_feed_processor(
     lexicon: DataFrame,
     prior: DataFrame | None = None,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
 ) -> list[StreamingQuery]:
     """Start the whole feed processor: word totals and the per-batch writer.
 
@@ -205,8 +197,8 @@ def start_feed_processor(
     caught up with the feed.
     """
     return [
-        start_word_totals(stream, root, prior, trigger, delay),
-        start_batch_writer(stream, root, dictionary, lexicon, trigger, delay),
+        start_word_totals(stream, root, prior, trigger),
+        start_batch_writer(stream, root, dictionary, lexicon, trigger),
     ]
 
 
@@ -233,11 +225,10 @@ def start_running_totals(
     stream: DataFrame,
     root: str,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
     name: str | None = None,
 ) -> StreamingQuery:
     """Running message count and UTF-8 volume, the full row emitted each batch."""
-    feed = deduplicated(stream, delay)
+    feed = deduplicated(stream)
     totals = feed.agg(
         F.count(F.lit(1)).alias("total"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("total_bytes"),
@@ -263,11 +254,10 @@ def start_location_counts(
     stream: DataFrame,
     root: str,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
     name: str | None = None,
 ) -> StreamingQuery:
     """Running message count per author location; changed counts per batch."""
-    posts = parsed_messages(deduplicated(stream, delay), fields=["location"]).select("message_id", "location", "corrupt")
+    posts = parsed_messages(deduplicated(stream), fields=["location"]).select("message_id", "location", "corrupt")
     counts = reports.count_by(locations(posts), "location")
 
     def handle(updates: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs: batch cuts, replays and restarts do not change results."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from postlens.operators.posts import parse_posts
 from postlens.operators.tokens import tokenize_posts
 from postlens.sources import stores
 from postlens.sources.messages import read_message_stream
+from postlens.sources.tables import MESSAGES_SCHEMA
 from postlens.streaming import pipeline
 from tests import fixtures as fx
 
@@ -96,10 +98,29 @@ def test_compaction_keeps_the_store(spark, scratch):
     stream = read_message_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
     pipeline.start_word_totals(stream, root, prior, trigger=ONCE).awaitTermination()
     before = _totals(spark, root)
-    stores.compact_word_totals(spark, root)
+    log = stores.read_stored(spark, root, "word_totals")
+    newest = log.agg({"batch_id": "max"}).first()[0]
+    replay = [tuple(r) for r in log.where(f"batch_id = {newest}").select("word", "frequency").collect()]
+    assert stores.compact_word_totals(spark, root) == newest - 1
     assert _totals(spark, root) == before
     assert before["unseen"] == 2
-    assert spark.read.parquet(f"{root}/word_totals").select("batch_id").distinct().count() == 1
+    # The newest batch comes again after the compaction.
+    stores.write_batch(spark.createDataFrame(replay, "word STRING, frequency BIGINT"), root, "word_totals", newest)
+    assert _totals(spark, root) == before
+    # A second compaction dies before its snapshot is noted as done.
+    stores.write_batch(spark.createDataFrame([("common", 1)], "word STRING, frequency BIGINT"), root, "word_total_snapshots", newest)
+    assert _totals(spark, root) == before
+
+
+def test_late_messages_are_kept(spark, scratch):
+    """One feed partition runs four hours behind, and a copy arrives two hours late."""
+    stamp = lambda hour: dt.datetime(2026, 3, 2, hour)
+    rows = [[(1, 0, stamp(9), "{}"), (2, 0, stamp(10), "{}")], [(3, 1, stamp(5), "{}"), (1, 0, stamp(11), "{}")]]
+    for batch in rows:
+        spark.createDataFrame(batch, MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    stream = read_message_stream(spark, f"{scratch}/feed", options={"maxFilesPerTrigger": "1"})
+    pipeline.start_batch_writer(stream, f"{scratch}/out", trigger=ONCE).awaitTermination()
+    assert sorted(r.message_id for r in stores.read_stored(spark, f"{scratch}/out", "raw_posts").collect()) == [1, 2, 3]
 
 
 def test_half_written_batch_is_redone(spark, scratch):
