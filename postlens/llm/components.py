@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars after a number of rounds that grows with the logarithm of the largest component.
     """
     a, b = links.columns
-    edges = _directed(links.select(F.col(a).alias("u"), F.col(b).alias("v")))
+    # Each round reads the links several times; they are found only once.
+    edges = checkpoint(_directed(links.select(F.col(a).alias("u"), F.col(b).alias("v"))))
     seen = None
     while True:
         edges = checkpoint(_hang_smaller(_hang_greater(edges)))
