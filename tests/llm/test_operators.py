@@ -192,6 +192,17 @@ def test_target_like_documents_score_higher(spark, docs):
     assert language_model.score(docs, frame.limit(0)).count() == docs.count()
 
 
+def test_losses_count_every_word(docs, texts):
+    """Scores against a plain computation, whether words are looked up in memory or in a join."""
+    doubled, wanted = docs.union(docs), docs.where("doc_id % 3 = 0")
+    want = brute.losses(texts, {i for i in texts if i % 3 == 0}, 5, language_model.SMOOTHING)
+    for frequent in (5, 40, 50_000):
+        found = language_model.score(doubled, wanted, 5, frequent).collect()
+        assert len(found) == 2 * len(texts)
+        for r in found:
+            assert (r.n_tokens, r.target_loss, r.background_loss) == pytest.approx(want[r.doc_id], abs=1e-5)
+
+
 def test_preferences_share_their_beginning(spark):
     kind = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "More"), (1, 3, "assistant", "Good"), (2, 0, None, None), (3, 0, "user", "x")]
