@@ -88,9 +88,9 @@ def two_edit_corrections(unknown: DataFrame, dictionary: DataFrame) -> DataFrame
     return pairs.where(F.col("distance") >= 1).select("word", "line_no", "correction", "distance")
 
 
-def correction_ambiguity(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
+def correction_ambiguity(unknown_counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per distinct unknown word: occurrences, and distinct entries one edit away."""
-    occurrences = unknown.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    occurrences = unknown_counts.select("word", F.col("frequency").alias("occurrences"))
     entries = _entries(dictionary).select(F.col("entry").alias("correction"))
     candidates = (
         fuzzy_join(occurrences.select("word"), entries, "word", "correction", 1)

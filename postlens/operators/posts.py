@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.json import ALL_FIELDS, is_corrupt, parse_post, post_field, string_at
 from postlens.functions.tags import mentions
+from postlens.functions.time import hour_of, utc_instant
 from postlens.sources.messages import deliveries
 
 POST_FIELDS = ("id_str", "created_at", "text", "lang", "location")
@@ -105,7 +106,7 @@ def publish_posts(posts: DataFrame) -> DataFrame:
 
 def archive_field_lookup(messages: DataFrame, path: str) -> DataFrame:
     """The JSON string at a dotted ``path`` of every delivery, else null."""
-    return deliveries(messages, "value").select("message_id", string_at("value", path).alias("field"))
+    return deliveries(messages.select("message_id", string_at("value", path).alias("field")), "field")
 
 
 def locations(posts: DataFrame) -> DataFrame:
@@ -136,13 +137,6 @@ def created_instant(created_at) -> F.Column:
     return F.coalesce(long_form, short_form)
 
 
-def utc_instant(wall_time) -> F.Column:
-    """The instant of a zone-less timestamp holding UTC wall time, whatever the session zone."""
-    c = F.col(wall_time) if isinstance(wall_time, str) else wall_time
-    text = F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" +0000"))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS Z"))
-
-
 def late_posts(posts: DataFrame, hours: float = 1.0) -> DataFrame:
     """Per hour of arrival: posts, posts created more than ``hours`` before they arrived, and the longest delay.
 
@@ -151,7 +145,7 @@ def late_posts(posts: DataFrame, hours: float = 1.0) -> DataFrame:
     """
     delay = (F.unix_micros(utc_instant("received_at")) - F.unix_micros(created_instant("created_at"))) / F.lit(3.6e9)
     timed = posts.where(~F.col("corrupt")).select(
-        F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"), delay.alias("delay_hours")
+        hour_of("received_at").alias("hour"), delay.alias("delay_hours")
     ).where(F.col("delay_hours").isNotNull())
     return timed.groupBy("hour").agg(
         F.count(F.lit(1)).alias("posts"),

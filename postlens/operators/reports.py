@@ -65,15 +65,6 @@ def total(df: DataFrame, name: str = "total") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def total_words(word_counts_or_tokens: DataFrame, from_counts: bool = False) -> DataFrame:
-    """Total token occurrences: one row, 0 for no data."""
-    if from_counts:
-        return word_counts_or_tokens.agg(
-            F.coalesce(F.sum("frequency"), F.lit(0)).cast("bigint").alias("total")
-        )
-    return total(word_counts_or_tokens)
-
-
 def top_words(word_counts: DataFrame, k: int = 10, min_length: int = 3) -> DataFrame:
     """The ``k`` most frequent words longer than ``min_length``."""
     return top_k(longer_than(word_counts, "word", min_length), "word", "frequency", k)
@@ -98,8 +89,13 @@ def named_totals(counts: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def ingest_volume(messages: DataFrame) -> DataFrame:
     """Total UTF-8 size of ``value`` in bytes, and in MiB to two decimals."""
-    bytes_ = F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint")
-    return messages.agg(bytes_.alias("total_bytes")).select(
+    return total_volume(messages.select(F.octet_length("value").alias("size")))
+
+
+def total_volume(sizes: DataFrame) -> DataFrame:
+    """The sum of ``size`` in bytes, and in MiB to two decimals."""
+    bytes_ = F.coalesce(F.sum("size"), F.lit(0)).cast("bigint")
+    return sizes.agg(bytes_.alias("total_bytes")).select(
         "total_bytes", mib(F.col("total_bytes")).alias("mib")
     )
 

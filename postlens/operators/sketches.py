@@ -4,69 +4,32 @@
 each task keeps a fixed-size register array and only the arrays are
 shuffled, so memory does not grow with the vocabulary.
 
-``heavy_hitters`` is the mergeable Misra-Gries summary (Misra and Gries,
-1982; Agarwal et al., *Mergeable Summaries*, 2012). Every partition keeps at
-most ``capacity`` counters; the summaries of all partitions are summed per word in one
-shuffle. The sum under-counts each word by at most N / (capacity + 1), where
-N is the number of occurrences, and never over-counts it.
+``heavy_hitters`` is a frequent-items sketch (``approx_top_k``): it tracks a bounded number
+of words per task, and estimates never fall below a word's true count.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "word STRING, count BIGINT"
-
-
 def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.01) -> DataFrame:
     """One row: estimated distinct values of ``column`` (0 for empty input)."""
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
 
 
-def _misra_gries(capacity: int):
-    # Everything the task needs is defined inside this closure, so it ships
-    # to the executors by value and needs no import of this package there.
-    def prune(counts: dict, cap: int) -> dict:
-        # Subtract the (cap + 1)-th largest count and keep what stays positive.
-        if len(counts) <= cap:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[cap]
-        return {w: c - cut for w, c in counts.items() if c > cut}
-
-    def summarize(batches):
-        import pandas
-
-        counts: dict = {}
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            for word, n in pdf["word"].value_counts(sort=False).items():
-                counts[word] = counts.get(word, 0) + int(n)
-            if len(counts) > 4 * capacity:
-                counts = prune(counts, capacity)
-        counts = prune(counts, capacity)
-        # The row with a null word carries the partition's occurrence count.
-        words = [*counts.keys(), None]
-        values = [*counts.values(), seen]
-        yield pandas.DataFrame({"word": words, "count": values}, columns=["word", "count"])
-
-    return summarize
-
-
 def heavy_hitters(tokens: DataFrame, share: float = 0.01, capacity: int = 1000) -> DataFrame:
     """Words with more than ``share`` of all occurrences, with estimated counts.
 
-    Summing the per-partition summaries gives, for every word, an estimate
-    at most N / (capacity + 1) below its true count and never above it. A
-    word is listed when its estimate plus that bound reaches ``share * N``,
-    so no heavy word is missed; with the default capacity the bound is about
-    0.1% of N. Each partition sends at most ``capacity + 1`` rows to the
-    shuffle, whatever the size of the vocabulary.
+    An estimate exceeds the true count by at most 1 / ``capacity`` of all occurrences and
+    never falls below it, so no heavy word is missed.
     """
-    local = tokens.select("word").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = local.groupBy("word").agg(F.sum("count").alias("count"))
-    n = merged.where(F.col("word").isNull()).select(F.max("count")).scalar()
-    bound = n / F.lit(capacity + 1)
-    kept = merged.where(F.col("word").isNotNull() & (F.col("count") + bound >= F.lit(share) * n))
-    return kept.select("word", F.col("count").cast("bigint").alias("frequency"))
+    # No more than this many words can have such a share, overestimates included.
+    most = 2 * math.ceil(1 / share)
+    # The sketch's error is 3.5 over the size of its table, which holds the tracked words.
+    tracked = max(most, 8 * capacity)
+    summary = tokens.agg(F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("n"))
+    found = summary.select("n", F.inline("top").alias("word", "frequency"))
+    return found.where(F.col("frequency") >= F.lit(share) * F.col("n")).select("word", "frequency")

@@ -355,3 +355,34 @@ timed AS (
 )
 SELECT hour, count(*) AS posts, count(*) FILTER (WHERE delay_hours > 1) AS late, max(delay_hours) AS max_delay_hours
 FROM timed WHERE delay_hours IS NOT NULL GROUP BY hour"""
+
+TAG_TREND_SQL = f"""WITH {_POSTS}, {_TAGS}
+SELECT t.tag, date_trunc('hour', p.received_at) AS hour, count(DISTINCT p.message_id) AS posts
+FROM posts p JOIN live_tags t ON {_MENTION}
+WHERE NOT p.corrupt AND p.text IS NOT NULL GROUP BY ALL"""
+
+HOT_AUTHOR_SHARE_SQL = f"""WITH {_POSTS},
+hours AS (SELECT date_trunc('hour', received_at) AS hour, count(*) AS messages FROM posts GROUP BY 1),
+authors AS (
+  SELECT date_trunc('hour', received_at) AS hour, screen_name, count(*) AS n FROM posts
+  WHERE screen_name <> '' GROUP BY ALL
+),
+busiest AS (SELECT * FROM authors QUALIFY row_number() OVER (PARTITION BY hour ORDER BY n DESC, screen_name) = 1)
+SELECT h.hour, b.screen_name, coalesce(b.n, 0) AS author_messages, h.messages, coalesce(b.n, 0) / h.messages AS share
+FROM hours h LEFT JOIN busiest b ON h.hour IS NOT DISTINCT FROM b.hour"""
+
+TRENDING_WORDS_SQL = f"""WITH {_TOKENS},
+hourly AS (SELECT date_trunc('hour', received_at) AS hour, word, count(*) AS n FROM tokens GROUP BY ALL),
+totals AS (SELECT hour, sum(n) AS n FROM hourly GROUP BY hour),
+days AS (
+  SELECT h.hour, any_value(h.n) AS n, sum(d.n) AS day_n FROM totals h
+  JOIN totals d ON d.hour < h.hour AND d.hour >= h.hour - INTERVAL 24 HOURS GROUP BY h.hour
+),
+counted AS (
+  SELECT h.hour, h.word, any_value(h.n) AS n, coalesce(sum(d.n), 0) AS day_n FROM hourly h
+  LEFT JOIN hourly d ON d.word = h.word AND d.hour < h.hour AND d.hour >= h.hour - INTERVAL 24 HOURS
+  WHERE length(h.word) > 3 GROUP BY h.hour, h.word
+),
+rises AS (SELECT c.*, c.n * t.day_n - c.day_n * t.n AS exact, c.n / t.n - c.day_n / t.day_n AS rise FROM counted c JOIN days t USING (hour))
+SELECT hour, word, n AS count, CAST(day_n AS BIGINT) AS day_count, rise FROM rises WHERE exact > 0
+QUALIFY row_number() OVER (PARTITION BY hour ORDER BY exact DESC, word) <= 10"""

@@ -81,6 +81,10 @@ class Feed:
         """Occurrences of each normalized token, from the raw counts."""
         return matching.normalized_counts(self.word_counts())
 
+    def unknown_counts(self) -> DataFrame:
+        """Occurrences of each normalized token that the dictionary lacks."""
+        return matching.unknown_words(self.normalized_counts(), self.dictionary)
+
     def weighted_hits(self) -> DataFrame:
         """Lexicon matches per distinct normalized word, weighted by its count."""
         return matching.weighted_hits(self.normalized_counts(), self.lexicon)

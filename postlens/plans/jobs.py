@@ -7,10 +7,11 @@ live in ``postlens.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.tags import mentions
+from postlens.functions.time import hour_of, utc_instant
 from postlens.operators import matching, posts, reports, sketches, tokens
 from postlens.plans.feed import Feed
 from postlens.sources import stores
@@ -195,7 +196,8 @@ def archive_field_lookup(spark: SparkSession, tables_dir: str, path: str = "user
 
 def ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total UTF-8 bytes and MiB of all messages."""
-    return reports.ingest_volume(deliveries(Feed(spark, tables_dir).messages, "value"))
+    sizes = Feed(spark, tables_dir).messages.select("message_id", F.octet_length("value").alias("size"))
+    return reports.total_volume(deliveries(sizes, "size"))
 
 
 def late_posts(spark: SparkSession, tables_dir: str, hours: float = 1.0) -> DataFrame:
@@ -270,11 +272,55 @@ def new_words_by_arrival_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     """Words first seen in each hour of arrival."""
     toks = tokens.tokenize_posts(posts.posts_with(Feed(spark, tables_dir).messages, "received_at", "text"), ["received_at"])
     first = toks.groupBy("word").agg(F.min("received_at").alias("first"))
-    return first.groupBy(F.date_trunc("hour", "first").cast("timestamp_ntz").alias("hour")).agg(
+    return first.groupBy(hour_of("first").alias("hour")).agg(
         F.count(F.lit(1)).alias("new_words")
     )
 
 
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per hour of arrival, the ``k`` longer words whose share rose most above that of the day before."""
+    hourly = Feed(spark, tables_dir).tokens("received_at").groupBy(hour_of("received_at").alias("hour"), "word").agg(F.count("*").alias("count"))
+    hourly = hourly.withColumn("number", F.floor(F.unix_seconds(utc_instant("hour")) / 3600))
+    # A word has one row an hour by now, however often it occurs.
+    day = lambda window: window.orderBy("number").rangeBetween(-24, -1)
+    totals = hourly.groupBy("number").agg(F.sum("count").alias("total"))
+    totals = totals.withColumn("day_total", F.sum("total").over(day(Window.partitionBy()))).where("day_total > 0")
+    counted = hourly.withColumn("day_count", F.coalesce(F.sum("count").over(day(Window.partitionBy("word"))), F.lit(0)))
+    # Within an hour, the rise is in proportion to this whole number.
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    rise = exact("count") * exact("day_total") - exact("day_count") * exact("total")
+    rising = reports.longer_than(counted, "word", 3).join(totals, "number").withColumn("exact_rise", rise).where("exact_rise > 0")
+    shown = (F.col("count") / F.col("total") - F.col("day_count") / F.col("day_total")).alias("rise")
+    return reports.top_k_per_group(rising, "hour", "word", "exact_rise", k).select("hour", "word", "count", "day_count", shown)
+
+
+def hot_author_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of arrival, the busiest author and their share of all messages."""
+    authors = Feed(spark, tables_dir).posts("received_at", "screen_name")
+    name = F.nullif("screen_name", F.lit("")).alias("screen_name")
+    counted = authors.groupBy(hour_of("received_at").alias("hour"), name).agg(F.count("*").alias("n"))
+    busiest = F.min(F.when(F.col("screen_name").isNotNull(), F.struct((-F.col("n")).alias("less"), "screen_name"))).alias("busiest")
+    hours = counted.groupBy("hour").agg(busiest, F.sum("n").alias("messages"))
+    theirs = F.coalesce(-F.col("busiest.less"), F.lit(0)).alias("author_messages")
+    return hours.select("hour", "busiest.screen_name", theirs, "messages").withColumn("share", F.col("author_messages") / F.col("messages"))
+
+
+def _mentioned(tags: list[str]) -> Column:
+    """Those of ``tags`` that ``text`` mentions."""
+    return F.filter(F.array(*[F.when(mentions("text", [t]), F.lit(t)) for t in tags]), lambda t: t.isNotNull())
+
+
+def tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that mention each tracked tag, per hour of arrival."""
+    feed = Feed(spark, tables_dir)
+    tags = feed.tags()
+    if not tags:
+        return spark.createDataFrame([], "tag STRING, hour TIMESTAMP_NTZ, posts BIGINT")
+    posted = feed.posts("received_at", "text").where("not corrupt and text is not null")
+    tagged = posted.select(hour_of("received_at").alias("hour"), F.explode(_mentioned(tags)).alias("tag"))
+    return tagged.groupBy("tag", "hour").agg(F.count("*").alias("posts"))
+
+
 def tag_word_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent longer words among posts mentioning each tag."""
     feed = Feed(spark, tables_dir)
@@ -282,10 +328,7 @@ def tag_word_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     p = feed.posts("text").where(~F.col("corrupt") & F.col("text").isNotNull())
     if not tags:
         return spark.createDataFrame([], "tag STRING, word STRING, frequency BIGINT")
-    matched = F.filter(
-        F.array(*[F.when(mentions("text", [t]), F.lit(t)) for t in tags]), lambda t: t.isNotNull()
-    )
-    tagged = p.select("message_id", "text", F.explode(matched).alias("tag"))
+    tagged = p.select("message_id", "text", F.explode(_mentioned(tags)).alias("tag"))
     toks = reports.longer_than(tokens.tokenize_posts(tagged, ["tag"]), "word", 3)
     counts = toks.groupBy("tag", "word").agg(F.count(F.lit(1)).alias("frequency"))
     return reports.top_k_per_group(counts, "tag", "word", "frequency", k)
@@ -326,7 +369,7 @@ def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_edit_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct normalized words paired with dictionary lines within one edit."""
     feed = Feed(spark, tables_dir)
-    return matching.one_edit_pairs(feed.normalized(), feed.dictionary)
+    return matching.one_edit_pairs(feed.normalized_counts(), feed.dictionary)
 
 
 def spelling_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,24 +401,24 @@ def top_misspelling_corrections(spark: SparkSession, tables_dir: str, k: int = 1
 
 def shortest_suggestions(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Every unknown word's ``n`` shortest suggestions as a display string."""
-    return reports.shortest_suggestions(Feed(spark, tables_dir).corrections(), n)
+    return reports.shortest_suggestions(Feed(spark, tables_dir).weighted_corrections(), n)
 
 
 def top_unknown_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` unknown words with the most occurrences."""
-    return reports.top_counted(Feed(spark, tables_dir).unknown(), "word", k)
+    return reports.weighted_top(Feed(spark, tables_dir).unknown_counts(), "word", k)
 
 
 def correction_ambiguity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct unknown word: occurrences and one-edit candidates."""
     feed = Feed(spark, tables_dir)
-    return matching.correction_ambiguity(feed.unknown(), feed.dictionary)
+    return matching.correction_ambiguity(feed.unknown_counts(), feed.dictionary)
 
 
 def two_edit_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary lines one or two edits from each distinct unknown word."""
     feed = Feed(spark, tables_dir)
-    return matching.two_edit_corrections(feed.unknown(), feed.dictionary)
+    return matching.two_edit_corrections(feed.unknown_counts(), feed.dictionary)
 
 
 def flagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,7 +464,7 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_unknown_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct unknown words."""
-    return sketches.approx_distinct(Feed(spark, tables_dir).unknown(), "word", "distinct_unknown")
+    return sketches.approx_distinct(Feed(spark, tables_dir).unknown_counts(), "word", "distinct_unknown")
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

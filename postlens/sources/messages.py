@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.time import utc_wall_time
 from postlens.sources.tables import MESSAGES_SCHEMA
 
 
@@ -47,17 +48,12 @@ def read_message_stream(
         return raw.select(
             (F.shiftleft(F.col("partition").cast("bigint"), 47) + F.col("offset")).alias("message_id"),
             F.col("partition").cast("int").alias("topic_partition"),
-            F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+            utc_wall_time("timestamp").alias("received_at"),
             F.col("value").cast("string").alias("value"),
         )
     return spark.readStream.format(fmt).schema(MESSAGES_SCHEMA).options(**opts).load(path)
 
 
-def message_texts(messages: DataFrame) -> DataFrame:
-    """The feed as text: one row per delivery with ``value`` unchanged."""
-    return deliveries(messages, "value")
-
-
 def write_feed(messages: DataFrame, fmt: str = "text", path: str | None = None, options: dict[str, str] | None = None) -> None:
     """Publish messages as unkeyed JSON text to a feed.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MESSAGES_SCHEMA = "message_id BIGINT, topic_partition INT, received_at TIMESTAMP_NTZ, value STRING"
 WORD_LIST_SCHEMA = "line_no BIGINT, entry STRING"
@@ -31,19 +30,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input. Used before broadcasting a side of a join.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_fits(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows."""
-    if fits(df, max_rows):
-        return F.broadcast(df), True
-    return df, False
+    """True when ``df`` has at most ``max_rows`` rows; asked before a side of a join is broadcast."""
+    return df.count() <= max_rows
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

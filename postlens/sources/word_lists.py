@@ -11,16 +11,15 @@ from postlens.functions.text import EDGE_CONTROLS_PATTERN
 def load_word_list(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a word list one line per row, exactly as given.
 
-    ``fmt="text"`` reads a plain text file and numbers its lines from 1;
+    ``fmt="text"`` reads a plain UTF-8 text file and numbers its lines from 1;
     the default reads a stored ``(line_no, entry)`` table. Blank lines,
     trailing spaces, case and repeats are kept.
     """
     if fmt == "text":
-        lines = spark.read.text(path).select(F.col("value").alias("entry"))
-        # Line numbers follow file order: zipWithIndex is the one primitive
-        # that numbers rows without a single-partition sort.
-        numbered = lines.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0]["entry"]))
-        return spark.createDataFrame(numbered, "line_no BIGINT, entry STRING")
+        # A word list is one small file. Its last line may lack a line end.
+        text = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+        lines = F.split(F.regexp_replace("value", r"(\r\n|\n|\r)\z", ""), "\r\n|\n|\r")
+        return text.select(F.posexplode(lines).alias("place", "entry")).select((F.col("place") + 1).cast("bigint").alias("line_no"), "entry")
     return spark.read.schema("line_no BIGINT, entry STRING").parquet(path)
 
 

@@ -1,8 +1,13 @@
 """Top-k lists, tag matching and sketches on small hand-made inputs."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from postlens.functions.tags import active_tags, mentions
+from postlens.functions.time import hour_of, utc_instant, utc_wall_time
 from postlens.operators import reports, sketches
 from postlens.operators.posts import parse_posts, track_keywords
+from postlens.sources.word_lists import load_word_list
 from tests import fixtures as fx
 
 
@@ -89,3 +94,23 @@ def test_late_posts_ignore_the_session_zone(spark):
     assert results[0] == results[1]
     (hour, posts, late, longest), = results[0]
     assert (posts, late) == (2, 1) and abs(longest - 3.0) < 0.01
+
+
+def test_hours_ignore_the_session_zone(spark):
+    """02:30 on the day when clocks in New York skip that hour."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-08 02:30:15.25' AS t, TIMESTAMP'2026-03-08 02:30:15.25Z' AS i")
+        row = times.select(hour_of("t").cast("string"), (utc_instant("t") == F.col("i")), utc_wall_time("i").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("2026-03-08 02:00:00", True, "2026-03-08 02:30:15.25")
+
+
+@pytest.mark.parametrize("text, lines", [("", []), ("\n", [""]), ("a\r\n b \n\nA\rlast", ["a", " b ", "", "A", "last"]), ("é\n", ["é"])])
+def test_word_list_from_a_text_file(spark, scratch, text, lines):
+    with open(f"{scratch}/words.txt", "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    got = load_word_list(spark, f"{scratch}/words.txt", "text").collect()
+    assert [tuple(r) for r in got] == list(enumerate(lines, 1))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from postlens.operators import reports
 from postlens.operators.posts import parse_posts
 from postlens.operators.tokens import tokenize_posts
+from postlens.plans import jobs
 from postlens.sources import stores
 from postlens.sources.messages import read_message_stream
-from postlens.sources.tables import MESSAGES_SCHEMA
+from postlens.sources.tables import MESSAGES_SCHEMA, read_table
 from postlens.streaming import pipeline
+from postlens.streaming.dashboard import stored_dashboard
 from tests import fixtures as fx
 
 ONCE = {"availableNow": True}
@@ -165,3 +167,29 @@ def test_half_written_batch_is_redone(spark, scratch):
     assert got == expected and sum(got.values()) > 0
     archived = [r.message_id for r in stores.read_stored(spark, root, "raw_posts").collect()]
     assert sorted(archived) == sorted(set(archived)) and len(archived) == len(values)
+
+
+def test_dashboard_from_stored_tables(spark, scratch, data_dir):
+    """Stored reports equal those of the batch jobs over the same feed; word totals add earlier ones."""
+    tables = f"{data_dir}/sf0.001"
+    stored = {}
+    lists = [read_table(spark, tables, name) for name in ("dictionary", "lexicon")]
+    root = f"{scratch}/out"
+    assert {r.value for r in stored_dashboard(spark, root).collect()} == {0}
+    messages = read_table(spark, tables, "messages")
+    messages.repartition(2).write.parquet(f"{scratch}/feed")
+    stream = read_message_stream(spark, f"{scratch}/feed")
+    prior = reports.stored_totals(read_table(spark, tables, "seen_words"))
+    for query in pipeline.start_feed_processor(stream, root, *lists, prior, trigger=ONCE):
+        query.awaitTermination()
+    for r in stored_dashboard(spark, root).orderBy("report", "rank").collect():
+        stored.setdefault(r.report, []).append((r["rank"], r["item"], r["value"], r["suggestions"]))
+    panel = jobs.spelling_panel(spark, tables).collect()
+    assert stored["top_misspellings"] == [(i, *r) for i, r in enumerate(panel, 1)]
+    for name in ("top_offensive_terms", "top_locations"):
+        assert stored[name] == [(i, *r, None) for i, r in enumerate(getattr(jobs, name)(spark, tables).collect(), 1)]
+    for name in ("misspelling_count", "offensive_count", "post_count"):
+        assert stored[name] == [(1, None, getattr(jobs, name)(spark, tables).first()[0], None)]
+    earlier = prior.agg({"frequency": "sum"}).first()[0]
+    assert stored["total_words"] == [(1, None, jobs.total_words(spark, tables).first()[0] + earlier, None)]
+    assert len(stored["top_words"]) == 10
