@@ -4,91 +4,91 @@ Texts are matched as words joined by single spaces, without punctuation, so a ve
 ``2.0`` reads ``2 0``.
 """
 
-#: Label; a word or phrase that any mention holds; the licence's name.
+#: Label; the licence's name.
 LICENSES = [
-    ("0bsd", "bsd", "(0bsd|zero clause bsd|bsd (0|zero) clause)"),
-    ("afl-3", "academic free", "academic free license( version| v)? ?3( 0)?"),
-    ("agpl-1", "affero", "(gnu )?affero general public license( version| v)? ?1( 0)?"),
-    ("agpl-3", "affero", "(gnu )?affero general public license( version| v)? ?3( 0)?"),
-    ("agpl", "affero", "(gnu )?affero general public license"),
-    ("apache-1", "apache", "apache( software)? license( version| v)? ?1( 0| 1)?"),
-    ("apache-2", "apache", "apache( software)? license( version| v)? ?2( 0)?"),
-    ("apache", "apache", "apache( software)? license"),
-    ("artistic-1", "artistic", "artistic license( version| v)? ?1( 0)?"),
-    ("artistic-2", "artistic", "artistic license( version| v)? ?2( 0)?"),
-    ("beerware", "beer", "beer ?ware license"),
-    ("bsd-2-clause", "bsd", "((bsd|freebsd) (2|two) clause|(2|two) clause bsd|simplified bsd)"),
-    ("bsd-3-clause", "bsd", "(bsd (3|three) clause|(3|three) clause bsd|(new|modified|revised) bsd)"),
-    ("bsd-4-clause", "bsd", "(bsd (4|four) clause|(4|four) clause bsd|original bsd)"),
-    ("bsd", "bsd", "bsd"),
-    ("bsl-1", "boost", "boost software license( version| v)?( ?1( 0)?)?"),
-    ("business-source", "business source", "business source license( version| v)?( ?1( 1)?)?"),
-    ("cc-by", "cc by", "cc by( [234] [05])?"),
-    ("cc-by-nc", "cc by", "cc by nc( [234] [05])?"),
-    ("cc-by-nc-nd", "cc by", "cc by nc nd( [234] [05])?"),
-    ("cc-by-nc-sa", "cc by", "cc by nc sa( [234] [05])?"),
-    ("cc-by-nd", "cc by", "cc by nd( [234] [05])?"),
-    ("cc-by-sa", "cc by", "cc by sa( [234] [05])?"),
-    ("cc-by", "creative commons", "creative commons attribution( [234] [05])?"),
-    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial( [234] [05])?"),
-    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv(ative)?s( [234] [05])?"),
-    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike( [234] [05])?"),
-    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(ative)?s( [234] [05])?"),
-    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike( [234] [05])?"),
-    ("cc0-1", "cc0", "(cc0( 1 0)?|creative commons zero)"),
-    ("cddl-1", "common development", "common development and distribution license( version| v)?( ?1( [01])?)?"),
-    ("cecill-2", "cecill", "cecill( free software)? license( agreement)?( version| v)?( ?2( [01])?)?"),
-    ("cpl-1", "common public", "common public license( version| v)?( ?1( 0)?)?"),
-    ("ecl-2", "educational community", "educational community license( version| v)?( ?2( 0)?)?"),
-    ("elastic-2", "elastic", "elastic license( version| v)?( ?2( 0)?)?"),
-    ("epl-1", "eclipse", "eclipse public license( version| v)? ?1( 0)?"),
-    ("epl-2", "eclipse", "eclipse public license( version| v)? ?2( 0)?"),
-    ("eupl-1", "european union public", "european union public licen[cs]e( version| v)?( ?1( [012])?)?"),
-    ("gfdl-1", "free documentation", "(gnu )?free documentation license( version| v)?( ?1( [123])?)?"),
-    ("gpl-1", "gnu", "(gnu general public license|gnu gpl)( version| v)? ?1( 0)?"),
-    ("gpl-2", "gnu", "(gnu general public license|gnu gpl)( version| v)? ?2( 0)?"),
-    ("gpl-3", "gnu", "(gnu general public license|gnu gpl)( version| v)? ?3( 0)?"),
-    ("gpl", "gnu", "(gnu general public license|gnu gpl)"),
-    ("ijg", "jpeg group", "independent jpeg group license"),
-    ("intel", "intel", "intel open source license"),
-    ("ipl-1", "ibm", "ibm public license( version| v)?( ?1( 0)?)?"),
-    ("isc", "isc", "isc"),
-    ("json", "json", "json license"),
-    ("lgpl-2", "lesser", "(gnu )?lesser general public license( version| v)? ?2( [01])?"),
-    ("lgpl-3", "lesser", "(gnu )?lesser general public license( version| v)? ?3( 0)?"),
-    ("lgpl", "lesser", "(gnu )?lesser general public license"),
-    ("lgpl-2", "library general", "(gnu )?library general public license( version| v)?( ?2( 0)?)?"),
-    ("lppl-1", "latex project", "latex project public license( version| v)?( ?1( 3[abc]?)?)?"),
-    ("mit", "mit", "mit"),
-    ("mit-0", "mit", "mit no attribution"),
-    ("mpl-1", "mozilla", "mozilla public license( version| v)? ?1( [01])?"),
-    ("mpl-2", "mozilla", "mozilla public license( version| v)? ?2( 0)?"),
-    ("mpl", "mozilla", "mozilla public license"),
-    ("ms-pl", "microsoft public", "microsoft public license"),
-    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal license"),
-    ("ncsa", "ncsa", "(university of illinois )?ncsa( open source)?"),
-    ("odbl-1", "open database", "open database license( version| v)?( ?1( 0)?)?"),
-    ("odc-by-1", "data commons", "open data commons attribution license( version| v)?( ?1( 0)?)?"),
-    ("ofl-1", "open font", "(sil )?open font license( version| v)?( ?1( [01])?)?"),
-    ("openrail", "rail", "(creativeml |bigscience )?open ?rail( [ms])?"),
-    ("openssl", "openssl", "openssl"),
-    ("osl-3", "open software", "open software license( version| v)?( ?3( 0)?)?"),
-    ("pddl-1", "public domain", "public domain dedication and license( version| v)?( ?1( 0)?)?"),
-    ("php-3", "php", "php license( version| v)?( ?3( 01?)?)?"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("psf-2", "python software", "python software foundation license( version| v)?( ?2( 0)?)?"),
-    ("qpl-1", "public license", "q public license( version| v)?( ?1( 0)?)?"),
-    ("ruby", "ruby", "ruby"),
-    ("sleepycat", "sleepycat", "sleepycat"),
-    ("sspl-1", "server side", "server side public license( version| v)?( ?1( 0)?)?"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("upl-1", "universal permissive", "universal permissive license( version| v)?( ?1( 0)?)?"),
-    ("vim", "vim", "vim"),
-    ("w3c", "w3c", "w3c( software)?( notice and)?"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("x11", "x11", "x11"),
-    ("zlib", "zlib", "zlib( libpng)?"),
-    ("zpl-2", "zope", "zope public license( version| v)?( ?2( [01])?)?"),
+    ("0bsd", "(0bsd|zero clause bsd|bsd (0|zero) clause)"),
+    ("afl-3", "academic free license( version| v)? ?3( 0)?"),
+    ("agpl-1", "(gnu )?affero general public license( version| v)? ?1( 0)?"),
+    ("agpl-3", "(gnu )?affero general public license( version| v)? ?3( 0)?"),
+    ("agpl", "(gnu )?affero general public license"),
+    ("apache-1", "apache( software)? license( version| v)? ?1( 0| 1)?"),
+    ("apache-2", "apache( software)? license( version| v)? ?2( 0)?"),
+    ("apache", "apache( software)? license"),
+    ("artistic-1", "artistic license( version| v)? ?1( 0)?"),
+    ("artistic-2", "artistic license( version| v)? ?2( 0)?"),
+    ("beerware", "beer ?ware license"),
+    ("bsd-2-clause", "((bsd|freebsd) (2|two) clause|(2|two) clause bsd|simplified bsd)"),
+    ("bsd-3-clause", "(bsd (3|three) clause|(3|three) clause bsd|(new|modified|revised) bsd)"),
+    ("bsd-4-clause", "(bsd (4|four) clause|(4|four) clause bsd|original bsd)"),
+    ("bsd", "bsd"),
+    ("bsl-1", "boost software license( version| v)?( ?1( 0)?)?"),
+    ("business-source", "business source license( version| v)?( ?1( 1)?)?"),
+    ("cc-by", "cc by( [234] [05])?"),
+    ("cc-by-nc", "cc by nc( [234] [05])?"),
+    ("cc-by-nc-nd", "cc by nc nd( [234] [05])?"),
+    ("cc-by-nc-sa", "cc by nc sa( [234] [05])?"),
+    ("cc-by-nd", "cc by nd( [234] [05])?"),
+    ("cc-by-sa", "cc by sa( [234] [05])?"),
+    ("cc-by", "creative commons attribution( [234] [05])?"),
+    ("cc-by-nc", "creative commons attribution non ?commercial( [234] [05])?"),
+    ("cc-by-nc-nd", "creative commons attribution non ?commercial no ?deriv(ative)?s( [234] [05])?"),
+    ("cc-by-nc-sa", "creative commons attribution non ?commercial share ?alike( [234] [05])?"),
+    ("cc-by-nd", "creative commons attribution no ?deriv(ative)?s( [234] [05])?"),
+    ("cc-by-sa", "creative commons attribution share ?alike( [234] [05])?"),
+    ("cc0-1", "(cc0( 1 0)?|creative commons zero)"),
+    ("cddl-1", "common development and distribution license( version| v)?( ?1( [01])?)?"),
+    ("cecill-2", "cecill( free software)? license( agreement)?( version| v)?( ?2( [01])?)?"),
+    ("cpl-1", "common public license( version| v)?( ?1( 0)?)?"),
+    ("ecl-2", "educational community license( version| v)?( ?2( 0)?)?"),
+    ("elastic-2", "elastic license( version| v)?( ?2( 0)?)?"),
+    ("epl-1", "eclipse public license( version| v)? ?1( 0)?"),
+    ("epl-2", "eclipse public license( version| v)? ?2( 0)?"),
+    ("eupl-1", "european union public licen[cs]e( version| v)?( ?1( [012])?)?"),
+    ("gfdl-1", "(gnu )?free documentation license( version| v)?( ?1( [123])?)?"),
+    ("gpl-1", "(gnu general public license|gnu gpl)( version| v)? ?1( 0)?"),
+    ("gpl-2", "(gnu general public license|gnu gpl)( version| v)? ?2( 0)?"),
+    ("gpl-3", "(gnu general public license|gnu gpl)( version| v)? ?3( 0)?"),
+    ("gpl", "(gnu general public license|gnu gpl)"),
+    ("ijg", "independent jpeg group license"),
+    ("intel", "intel open source license"),
+    ("ipl-1", "ibm public license( version| v)?( ?1( 0)?)?"),
+    ("isc", "isc"),
+    ("json", "json license"),
+    ("lgpl-2", "(gnu )?lesser general public license( version| v)? ?2( [01])?"),
+    ("lgpl-3", "(gnu )?lesser general public license( version| v)? ?3( 0)?"),
+    ("lgpl", "(gnu )?lesser general public license"),
+    ("lgpl-2", "(gnu )?library general public license( version| v)?( ?2( 0)?)?"),
+    ("lppl-1", "latex project public license( version| v)?( ?1( 3[abc]?)?)?"),
+    ("mit", "mit"),
+    ("mit-0", "mit no attribution"),
+    ("mpl-1", "mozilla public license( version| v)? ?1( [01])?"),
+    ("mpl-2", "mozilla public license( version| v)? ?2( 0)?"),
+    ("mpl", "mozilla public license"),
+    ("ms-pl", "microsoft public license"),
+    ("ms-rl", "microsoft reciprocal license"),
+    ("ncsa", "(university of illinois )?ncsa( open source)?"),
+    ("odbl-1", "open database license( version| v)?( ?1( 0)?)?"),
+    ("odc-by-1", "open data commons attribution license( version| v)?( ?1( 0)?)?"),
+    ("ofl-1", "(sil )?open font license( version| v)?( ?1( [01])?)?"),
+    ("openrail", "(creativeml |bigscience )?open ?rail( [ms])?"),
+    ("openssl", "openssl"),
+    ("osl-3", "open software license( version| v)?( ?3( 0)?)?"),
+    ("pddl-1", "public domain dedication and license( version| v)?( ?1( 0)?)?"),
+    ("php-3", "php license( version| v)?( ?3( 01?)?)?"),
+    ("postgresql", "postgresql"),
+    ("psf-2", "python software foundation license( version| v)?( ?2( 0)?)?"),
+    ("qpl-1", "q public license( version| v)?( ?1( 0)?)?"),
+    ("ruby", "ruby"),
+    ("sleepycat", "sleepycat"),
+    ("sspl-1", "server side public license( version| v)?( ?1( 0)?)?"),
+    ("unlicense", "unlicense"),
+    ("upl-1", "universal permissive license( version| v)?( ?1( 0)?)?"),
+    ("vim", "vim"),
+    ("w3c", "w3c( software)?( notice and)?"),
+    ("wtfpl", "wtfpl"),
+    ("x11", "x11"),
+    ("zlib", "zlib( libpng)?"),
+    ("zpl-2", "zope public license( version| v)?( ?2( [01])?)?"),
 ]
 
 #: Priority (0 first), how sure a match is, and the wording around a licence's name.
@@ -102,18 +102,52 @@ WORDINGS = [
 #: Names that are plain words elsewhere; they count only beside the word licence.
 PLAIN_WORDS = {"bsd", "isc", "mit", "openssl", "postgresql", "ruby", "vim", "x11", "zlib", "w3c", "intel", "ncsa", "sleepycat"}
 
+#: Words that don't tell a licence from other texts, the most telling first.
+COMMON = (
+    "license licence public software source free open general common business server side database data font document clause domain "
+    "new modified revised original simplified zero two three four version and the of to in under by with 0 1 2 3 4 5"
+).split()
+
 #: Phrases that always settle a label.
 BASE_PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
 
+def spellings(pattern: str) -> list[str]:
+    """Every text that a pattern of plain characters, groups, choices, ``[...]`` and ``?`` matches."""
+
+    def choices(i: int) -> tuple[list[str], int]:
+        found, run = [], [""]
+        while i < len(pattern) and pattern[i] != ")":
+            if pattern[i] == "|":
+                found, run, i = found + run, [""], i + 1
+                continue
+            part = [pattern[i]]
+            if pattern[i] == "(":
+                part, i = choices(i + 1)
+            elif pattern[i] == "[":
+                part, i = list(pattern[i + 1 : pattern.index("]", i)]), pattern.index("]", i)
+            i += 1
+            if pattern[i : i + 1] == "?":
+                part, i = ["", *part], i + 1
+            run = [a + b for a in run for b in part]
+        return found + run, i
+
+    return choices(0)[0]
+
+
+def keywords(pattern: str) -> list[str]:
+    """Words of which every match of ``pattern`` holds at least one."""
+    return sorted({min(s.split(), key=lambda w: COMMON.index(w) if w in COMMON else -1) for s in spellings(pattern)})
+
+
 def signatures() -> list[dict]:
     """Every rule: a licence's name in each wording, in order of priority."""
     rules = []
     for priority, sure, wording in WORDINGS:
-        for label, keyword, name in LICENSES:
+        for label, name in LICENSES:
             pattern = wording.replace("{name}", name)
             if label in PLAIN_WORDS:
                 pattern = pattern.replace("( licen[cs]e)?", " licen[cs]e")
             if label not in PLAIN_WORDS or pattern != name:
-                rules.append({"label": label, "keyword": keyword, "pattern": pattern, "priority": priority, "sure": sure})
+                rules.append({"label": label, "keywords": keywords(name), "pattern": pattern, "priority": priority, "sure": sure})
     return rules

@@ -1,7 +1,7 @@
 """Find licence notices in texts with ordered signature rules, in DataFrame functions only.
 
-Only texts that mention a licence at all are looked at further. There, a rule's keyword
-must occur before its regular expression is tried. Where detections overlap, one that lies
+Every rule has keywords, of which each of its matches holds one as a whole word. Only texts
+with a keyword are looked at further, and there only the rules that it belongs to. Where detections overlap, one that lies
 within a detection of equal or higher priority is suppressed.
 """
 
@@ -12,15 +12,12 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.license_rules import BASE_PHRASES, WORDINGS, signatures
+from postlens.llm.license_rules import BASE_PHRASES, WORDINGS, keywords, signatures
 
 #: Characters between words, in a text whose ASCII letters may be capitals.
 BETWEEN = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
-#: What every detection holds, in lower case: part of a licence word, or of a name that does without one.
-MENTIONS = ["licen", "creative", "gnu", "wtfpl", "rail", "affero", "no attribution", "cc0"]
-SHORT_NAME = "[Cc][Cc][^A-Za-z]"
 MARK = "\x01"
-RULE = "array<struct<label:string,keyword:string,pattern:string,priority:int,sure:double>>"
+RULE = "array<struct<label:string,keywords:array<string>,pattern:string,priority:int,sure:double>>"
 LONGEST_MATCH = 24
 
 
@@ -42,8 +39,8 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _detections(line: Column) -> Column:
-    """Places of all rules in a text, outermost and foremost first."""
+def _detections(line: Column, held: Column) -> Column:
+    """Places of all rules in a text that holds the keywords ``held``, outermost and foremost first."""
     rules = F.from_json(F.lit(json.dumps(signatures())), RULE)
 
     def places(rule: Column, words: Column) -> Column:
@@ -55,7 +52,7 @@ def _detections(line: Column) -> Column:
             ),
         )
 
-    tried = F.filter(rules, lambda r: F.contains(line, F.concat(F.lit(" "), r["keyword"])))
+    tried = F.filter(rules, lambda r: F.arrays_overlap(held, r["keywords"]))
     return F.array_sort(_let(F.split(F.btrim(line), " "), lambda words: F.flatten(F.transform(tried, lambda r: places(r, words)))))
 
 
@@ -102,18 +99,22 @@ def scan(docs: DataFrame) -> DataFrame:
     def places(text: Column, phrase: str, label: str) -> Column:
         return F.transform(_places(text, phrase), lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
 
-    def found(text: Column) -> Column:
+    def found(text: Column, held: Column) -> Column:
         base = F.flatten(F.array(*[places(text, phrase, label) for phrase, label in BASE_PHRASES]))
-        return _let(_settled(_detections(text)), lambda s: F.struct(base.alias("base"), s["labels"].alias("labels"), s["sure"].alias("sure")))
-
-    lower = F.lower("text")
-    mentioned = F.contains(lower, F.lit("cc")) & F.col("text").rlike(SHORT_NAME)
-    for part in MENTIONS:
-        mentioned = mentioned | F.contains(lower, F.lit(part))
-    judged = docs.select(
-        "doc_id", F.coalesce(F.size(F.array_remove(F.split("text", BETWEEN), "")), F.lit(0)).cast("long").alias("n_words"),
-        F.when(mentioned, _let(line, found)).otherwise(empty).alias("found"),
-    )
+        return _let(_settled(_detections(text, held)), lambda s: F.struct(base.alias("base"), s["labels"].alias("labels"), s["sure"].alias("sure")))
+
+    known = {word for rule in signatures() for word in rule["keywords"]}.union(*[keywords(phrase) for phrase, _ in BASE_PHRASES])
+    every = F.array(*map(F.lit, sorted(known)))
+
+    def judge(words: Column) -> Column:
+        held = F.array_intersect(words, every)
+        return F.struct(
+            F.coalesce(F.size(words), F.lit(0)).cast("long").alias("n_words"),
+            _let(held, lambda h: F.when(F.size(h) > 0, _let(line, lambda text: found(text, h))).otherwise(empty)).alias("found"),
+        )
+
+    words = F.array_remove(F.split(F.lower("text"), BETWEEN), "")
+    judged = docs.select("doc_id", _let(words, judge).alias("judged")).select("doc_id", "judged.*")
     base = F.col("found.base")
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return judged.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlens.llm import (
     embedding_groups, language_id, language_model, licenses, mixing, outliers, piece_tokenizer, preferences, repeated_passages, simhash,
 )
-from postlens.llm.license_rules import BASE_PHRASES
+from postlens.llm.license_rules import BASE_PHRASES, signatures, spellings
 from postlens.llm.queries import piece_model
 from tests.llm import brute
 
@@ -109,6 +109,14 @@ def test_contained_detections_are_suppressed(spark):
     assert found.labels == "cc-by-sa,lgpl-3"
 
 
+def test_every_license_rule_is_tried(spark):
+    """Texts with nothing but one rule's wording, in its shortest and its longest spelling."""
+    rules = [(rule["label"], pick(spellings(rule["pattern"]), key=len)) for rule in signatures() for pick in (min, max)]
+    rules += [("bsd-3-clause", "Distributed under BSD-3-Clause"), ("0bsd", "0BSD"), ("bsd-2-clause", "FreeBSD 2-Clause"), ("openrail", "CreativeML OpenRAIL-M")]
+    found = licenses.scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rules)], "doc_id long, text string")).collect()
+    assert [(*rules[r.doc_id], r.labels) for r in found if rules[r.doc_id][0] not in r.labels.split(",")] == []
+
+
 def test_tokens_match_the_library(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
