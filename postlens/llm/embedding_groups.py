@@ -3,7 +3,8 @@
 In each pass every vector gets a key of random hashes, the signs of its projections on
 random directions, one after the other. Sorted by key, similar vectors stand close together,
 so each is compared with a bounded window of neighbours; pairs that reach the threshold join
-their groups. Within a group, links are then counted exactly. All vectors within half the
+their groups. Equal vectors take part as one, so copies don't fill the window. Passes go on, in
+rounds, until a whole round joins no groups. Within a group, links are then counted exactly. All vectors within half the
 threshold's angle of the group's mean are linked to each other, which settles most of a large
 group without comparing its pairs; only the others are compared with every member, in tiles.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from postlens.llm.common import checkpoint, per_batch
 from postlens.llm.components import connected_components, merged_pairs
 
-#: Passes; neighbours compared on each side; hashes in a key.
+#: Passes in a round; neighbours compared on each side; hashes in a key.
 PASSES, WINDOW, HASHES = 16, 32, 62
 #: Vectors on a side of a tile when links are counted.
 TILE = 1024
@@ -46,13 +47,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _keys(passes: int):
+def _keys(passes: range):
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = batch.column(2).to_numpy()
         for size in np.unique(sizes):
             part = batch.filter(pa.array(sizes == size))
             rows = _rows(part.column(1))
-            for k in range(passes):
+            for k in passes:
                 directions = np.random.default_rng([k, size]).standard_normal((int(size), HASHES))
                 key = (rows @ directions > 0) @ (1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(key), k, np.int32)), pa.array(key)], [*part.schema.names, "pass", "key"])
@@ -159,6 +160,34 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
     return within.unionAll(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tile_links(threshold), "vec_id long, links long"))
 
 
+def _with_first(usable: DataFrame) -> DataFrame:
+    """``usable`` with ``first``, the smallest id of an equal vector, and ``copies``, how many are equal."""
+    # Two hashes of 64 bits with different seeds stand for the vector.
+    hashed = usable.withColumns({"hash": F.xxhash64("embedding"), "other_hash": F.xxhash64(F.lit(1), "embedding")})
+    equal = hashed.groupBy("hash", "other_hash").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    return checkpoint(hashed.join(equal, ["hash", "other_hash"]).drop("hash", "other_hash"))
+
+
+def _groups(distinct: DataFrame, threshold: float, passes: int) -> DataFrame:
+    """``node`` and ``component`` of all vectors linked to another."""
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    groups, done = None, 0
+    while True:
+        keyed = distinct.mapInArrow(_keys(range(done, done + passes)), f"vec_id long, embedding {kind}, size int, pass int, key long")
+        passed = keyed.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key")
+        links = passed.mapInArrow(_neighbour_links(threshold), "a long, b long").distinct()
+        if groups is not None:
+            for end in ("a", "b"):
+                group = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+                links = links.join(group, end, "left").withColumn(end, F.coalesce(f"{end}_group", end)).drop(f"{end}_group")
+            links = links.where("a != b").distinct()
+        links = checkpoint(links)
+        if links.isEmpty():
+            return links.toDF("node", "component") if groups is None else groups
+        groups = connected_components(links if groups is None else links.union(groups))
+        done += passes
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, passes: int = PASSES) -> DataFrame:
     """Every vector with its number of links and its group.
 
@@ -167,15 +196,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, passes:
     ``n_links``, the other vectors linked directly; ``component_id``, the smallest ``vec_id`` reachable
     over links; and ``kept``, true for that one. A vector that is null, zero, or holds a null or
     non-finite number links with nothing. Rows with equal ``vec_id`` are one vector; other columns
-    are ignored. Far more vectors need more passes for the same recall.
+    are ignored. The search ends after ``passes`` passes in a row that join no groups.
     """
-    usable = _usable(vectors)
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    keyed = usable.mapInArrow(_keys(passes), f"vec_id long, embedding {kind}, size int, pass int, key long")
-    passed = keyed.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key")
-    groups = connected_components(passed.mapInArrow(_neighbour_links(threshold), "a long, b long").distinct())
-    groups = groups.select(F.col("node").alias("vec_id"), "component")
-    links = _links(usable.join(groups, "vec_id"), threshold).groupBy("vec_id").agg(F.sum("links").alias("links"))
+    usable = _with_first(_usable(vectors))
+    found = _groups(usable.where("vec_id = first").select("vec_id", "embedding", "size"), threshold, passes)
+    members = usable.join(found.withColumnRenamed("node", "first"), "first", "left").withColumn(
+        "component", F.coalesce("component", F.when(F.col("copies") > 1, F.col("first")))
+    )
+    members = members.where("component is not null").select("vec_id", "embedding", "size", "component")
+    groups = members.select("vec_id", "component")
+    links = _links(members, threshold).groupBy("vec_id").agg(F.sum("links").alias("links"))
     return (
         vectors.select("vec_id").distinct().join(groups, "vec_id", "left").join(links, "vec_id", "left")
         .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))

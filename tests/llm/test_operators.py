@@ -192,6 +192,21 @@ def test_embedding_links(spark):
     assert len(found) == 305 and {tuple(r) for r in found} == want
 
 
+def test_passes_go_on_while_they_join_groups(spark, monkeypatch):
+    """Pairs that one round of passes with a narrow window mostly misses, and copies that crowd the window."""
+    monkeypatch.setattr(embedding_groups, "WINDOW", 1)
+    rng = np.random.default_rng(2)
+    one = rng.standard_normal((150, 24))
+    other = one + 0.25 * rng.standard_normal((150, 24))
+    vectors = [*np.stack([one, other], 1).reshape(300, 24), *[one[0]] * 50]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = units @ units.T >= 0.9
+    want = brute.groups(range(350), lambda a, b: close[a, b])
+    found = {r.vec_id: (r.component_id, r.n_links) for r in embedding_groups.near_duplicate_vectors(frame, 0.9, passes=4).collect()}
+    assert found == {i: (want[i], close[i].sum() - 1) for i in range(350)}
+
+
 def test_target_like_documents_score_higher(spark, docs):
     rows = [(i, ("sun sea sky " if i % 2 else "sky sea sun ") * 20) for i in range(80)] + [(80, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
