@@ -16,26 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-#: Labelled text learned from, in characters: in all, and at most from one document.
-SAMPLE_CHARS, CHARS_PER_DOCUMENT = 120_000, 400
-#: Letters told apart, and the length of the pieces that are parsed side by side.
-LETTERS, PIECE = 46, 512
+#: Labelled text learned from, in characters: of each language, and at most from one document.
+SAMPLE_CHARS, CHARS_PER_DOCUMENT = 30_000, 400
+#: Length of the pieces that are parsed side by side.
+PIECE = 512
+#: Transitions that a task holds in full tables; automata beyond that are searched instead.
+TABLE_CELLS = 16_000_000
 GAP, OTHER = 0, 1  # codes of non-letters and of letters that were not learned
 
 
-def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
-    """Transitions of the automaton that accepts every substring of ``codes``.
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions, by state and code, of the automaton that accepts every substring of ``codes``.
 
-    Row 1 is the start; 0 means that no match goes on.
+    State 1 is the start; without a transition no match goes on.
     """
-    steps, link, length = [[0] * width, [0] * width], [0, 0], [0, 0]
+    steps, link, length = [{}, {}], [0, 0], [0, 0]
     last = 1
     for code in codes:
         new, at = len(steps), last
-        steps.append([0] * width)
+        steps.append({})
         length.append(length[last] + 1)
         link.append(1)
-        while at and not steps[at][code]:
+        while at and code not in steps[at]:
             steps[at][code], at = new, link[at]
         if at:
             to = steps[at][code]
@@ -43,14 +45,41 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                 link[new] = to
             else:
                 copy = len(steps)
-                steps.append(steps[to][:])
+                steps.append(steps[to].copy())
                 length.append(length[at] + 1)
                 link.append(link[to])
-                while at and steps[at][code] == to:
+                while at and steps[at].get(code) == to:
                     steps[at][code], at = copy, link[at]
                 link[to] = link[new] = copy
         last = new
-    return np.array(steps, dtype=np.int32)
+    return steps
+
+
+class Parser:
+    """A language's automaton over the codes of its own letters, for many states at a time."""
+
+    def __init__(self, codes: np.ndarray, n_codes: int):
+        known = np.union1d(codes, [GAP, OTHER])
+        self.own = np.full(n_codes, OTHER, dtype=np.int32)  # letters of other languages are all alike
+        self.own[known] = np.arange(len(known))
+        self.width = len(known)
+        steps = suffix_automaton(self.own[codes].tolist())
+        self.cells = len(steps) * self.width
+        found = sorted((state * self.width + code, to) for state, row in enumerate(steps) for code, to in row.items())
+        self.keys, self.targets = np.array([*found, (self.cells, 0)], dtype=np.int64).T.copy()
+        self.table = None
+
+    def fill_table(self) -> None:
+        self.table = np.zeros(self.cells, dtype=np.int32)
+        self.table[self.keys[:-1]] = self.targets[:-1]
+
+    def follow(self, states: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """The next states, 0 where no match goes on."""
+        wanted = states * self.width + codes
+        if self.table is not None:
+            return self.table[wanted]
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.targets[at], 0)
 
 
 def letter_codes(text: str, alphabet: np.ndarray) -> np.ndarray:
@@ -62,35 +91,34 @@ def letter_codes(text: str, alphabet: np.ndarray) -> np.ndarray:
 
 def make_alphabet(letters: str) -> np.ndarray:
     """The code of every code point."""
-    table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=np.uint8, count=0x110000)
+    table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=np.min_scalar_type(len(letters) + OTHER), count=0x110000)
     for code, letter in enumerate(letters, OTHER + 1):
         table[ord(letter)] = code
     return table
 
 
-def phrase_counts(texts: list[np.ndarray], automata: list[np.ndarray]) -> np.ndarray:
-    """Phrases that each text needs with each automaton, as a row per text."""
-    counts = np.zeros((len(texts), len(automata)), dtype=np.int64)
+def phrase_counts(texts: list[np.ndarray], parsers: list[Parser]) -> np.ndarray:
+    """Phrases that each text needs with each language, as a row per text."""
+    counts = np.zeros((len(texts), len(parsers)), dtype=np.int64)
     pieces = [(t, text[s : s + PIECE]) for t, text in enumerate(texts) for s in range(0, len(text), PIECE)]
     if not pieces:
         return counts
     pieces.sort(key=lambda p: -len(p[1]))
     lengths = np.array([len(p) for _, p in pieces])
-    grid = np.zeros((len(pieces), PIECE), dtype=np.uint8)
+    grid = np.zeros((len(pieces), PIECE), dtype=pieces[0][1].dtype)
     for row, (_, piece) in enumerate(pieces):
         grid[row, : len(piece)] = piece
     grid = np.ascontiguousarray(grid.T)
     active = [int(np.searchsorted(-lengths, -step, side="left")) for step in range(PIECE)]
     owner = np.array([t for t, _ in pieces])
-    for k, steps in enumerate(automata):
-        width, flat = steps.shape[1], steps.ravel()
-        start = np.maximum(steps[1], 1)  # an unknown letter is a phrase of its own
-        state, phrases = np.ones(len(pieces), dtype=np.int32), np.ones(len(pieces), dtype=np.int32)
+    for k, parser in enumerate(parsers):
+        start = np.maximum(parser.follow(1, np.arange(parser.width)), 1)  # an unknown letter is a phrase of its own
+        state, phrases = np.ones(len(pieces), dtype=np.int64), np.ones(len(pieces), dtype=np.int32)
         for step, n in enumerate(active):
             if not n:
                 break
-            code = grid[step, :n]
-            to = flat[state[:n] * width + code]
+            code = parser.own[grid[step, :n]]
+            to = parser.follow(state[:n], code)
             ended = to == 0
             phrases[:n] += ended
             state[:n] = np.where(ended, start[code], to)
@@ -98,32 +126,27 @@ def phrase_counts(texts: list[np.ndarray], automata: list[np.ndarray]) -> np.nda
     return counts
 
 
-def learn(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> tuple[list[str], str, list[np.ndarray]]:
-    """Languages, letters and automata from the labelled rows of ``docs`` (``text``, ``lang``).
+def learn(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> tuple[list[str], str, list[Parser]]:
+    """Languages, letters and parsers from the labelled rows of ``docs`` (``text``, ``lang``).
 
-    Learns from a bounded sample: about ``sample_chars`` characters, shared evenly by
-    the languages, with at most ``CHARS_PER_DOCUMENT`` from a document.
+    Learns from a bounded sample: about ``sample_chars`` characters of each language, with
+    at most ``CHARS_PER_DOCUMENT`` from a document. Every letter in it is told apart.
     """
     labelled = docs.select("text", "lang").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return [], "", []
-    share = sample_chars // len(sizes)
-    wanted = 2 * share // CHARS_PER_DOCUMENT + 1
+    wanted = 2 * sample_chars // CHARS_PER_DOCUMENT + 1
     portion = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2 * wanted / n))])
     chosen = (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000) < portion[F.col("lang")]
     rows = labelled.where(chosen).select("lang", F.substring("text", 1, CHARS_PER_DOCUMENT).alias("text")).distinct().collect()
     texts = {lang: "" for lang in sorted(sizes)}
     for row in sorted(rows):
-        if len(texts[row["lang"]]) < share:
+        if len(texts[row["lang"]]) < sample_chars:
             texts[row["lang"]] += " " + row["text"].lower()
-    seen: dict[str, int] = {}
-    for letter in filter(str.isalpha, "".join(texts.values())):
-        seen[letter] = seen.get(letter, 0) + 1
-    letters = "".join(sorted(seen, key=lambda c: (-seen[c], c))[:LETTERS])
+    letters = "".join(sorted(set(filter(str.isalpha, "".join(texts.values())))))
     alphabet = make_alphabet(letters)
-    width = len(letters) + 2
-    return list(texts), letters, [suffix_automaton(letter_codes(t, alphabet).tolist(), width) for t in texts.values()]
+    return list(texts), letters, [Parser(letter_codes(t, alphabet), len(letters) + OTHER + 1) for t in texts.values()]
 
 
 def identify(docs: DataFrame, labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> DataFrame:
@@ -161,13 +184,18 @@ def _judge(docs: DataFrame, labelled: DataFrame, sample_chars: int):
     model = docs.sparkSession.sparkContext.broadcast(learn(labelled, sample_chars))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
-        languages, letters, automata = model.value
+        languages, letters, parsers = model.value
         alphabet = make_alphabet(letters)
+        room = TABLE_CELLS
+        for parser in sorted(parsers, key=lambda p: p.cells):
+            if parser.cells <= room:
+                parser.fill_table()
+                room -= parser.cells
         for part in (b.slice(first, 2_000) for b in batches for first in range(0, b.num_rows, 2_000)):
             texts = [letter_codes(t or "", alphabet) for t in part.column("text").to_pylist()]
             known = np.array([bool((t != GAP).any()) and bool(languages) for t in texts])
             texts = [t if k else t[:0] for t, k in zip(texts, known)]
-            counts = phrase_counts(texts, automata) if languages else np.ones((len(texts), 1))
+            counts = phrase_counts(texts, parsers) if languages else np.ones((len(texts), 1))
             ranked = np.sort(counts, axis=1)
             second = np.maximum(ranked[:, min(1, ranked.shape[1] - 1)], 1)
             best = [languages[b] if k else UNDETERMINED for b, k in zip(counts.argmin(axis=1), known)]

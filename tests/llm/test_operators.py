@@ -163,15 +163,29 @@ def test_language_is_told(spark, docs):
     assert {r.lang_pred for r in language_id.identify(docs, labelled.limit(0)).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("cells", [0, language_id.TABLE_CELLS])
+def test_languages_of_many_scripts_are_told(spark, cells, monkeypatch):
+    """Made-up languages, two to a script, with hundreds of letters in all."""
+    monkeypatch.setattr(language_id, "TABLE_CELLS", cells)
+    rng = random.Random(6)
+    scripts = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщыьэюя", "αβγδεζηθικλμνξοπρστυφχψω", "".join(map(chr, range(0x4E00, 0x4F2C)))]
+    words = {f"{k}{half}": ["".join(rng.choices(s, k=3)) for _ in range(60)] for k, s in enumerate(scripts) for half in "ab"}
+    text = lambda lang: " ".join(rng.choices(words[lang], k=30))
+    labelled = spark.createDataFrame([(text(lang), lang) for lang in words for _ in range(40)], "text string, lang string")
+    unseen = {i: lang for i, lang in enumerate([*words] * 10)}
+    frame = spark.createDataFrame([(i, text(lang)) for i, lang in unseen.items()], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(frame, labelled).collect()} == unseen
+
+
 def test_automaton_accepts_exactly_the_substrings():
     codes = [2, 3, 2, 2, 3, 4, 2, 3, 3]
-    steps = language_id.suffix_automaton(codes, 5)
+    steps = language_id.suffix_automaton(codes)
     substrings = {tuple(codes[i:j]) for i in range(9) for j in range(i, 10)}
     for n in range(5):
         for word in np.ndindex(*[3] * n):
             state, word = 1, tuple(c + 2 for c in word)
             for code in word:
-                state = steps[state][code] if state else 0
+                state = steps[state].get(code, 0) if state else 0
             assert bool(state) == (word in substrings)
 
 
