@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.license_rules import BASE_PHRASES, WORDINGS, keywords, signatures
+from postlens.llm.license_rules import BASE_PHRASES, SURE, keywords, signatures
 
 #: Characters between words, in a text whose ASCII letters may be capitals.
 BETWEEN = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
@@ -62,7 +62,7 @@ def _settled(detections: Column) -> Column:
     A containing detection always comes earlier in the order, so it is enough to keep the
     farthest end seen for each priority.
     """
-    levels = range(len(WORDINGS))
+    levels = range(len(SURE))
     start = F.struct(
         *[F.lit(0).alias(f"end{p}") for p in levels], F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("sure")
     )

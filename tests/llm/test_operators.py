@@ -117,6 +117,36 @@ def test_every_license_rule_is_tried(spark):
     assert [(*rules[r.doc_id], r.labels) for r in found if rules[r.doc_id][0] not in r.labels.split(",")] == []
 
 
+def test_licenses_in_their_usual_wording(spark):
+    """Identifiers, names and notices as real projects write them."""
+    identifiers = {
+        "0bsd": "0BSD", "afl-3": "AFL-3.0", "agpl-3": "AGPL-3.0-only AGPL-3.0-or-later AGPLv3", "apache-1": "Apache-1.1", "apache-2": "Apache-2.0",
+        "artistic-2": "Artistic-2.0", "bsd-2-clause": "BSD-2-Clause", "bsd-3-clause": "BSD-3-Clause BSD-3-Clause-Clear", "bsd-4-clause": "BSD-4-Clause",
+        "bsl-1": "BSL-1.0", "business-source": "BUSL-1.1", "cc-by": "CC-BY-4.0", "cc-by-nc,cc-by-nc-sa": "CC-BY-NC-SA-4.0", "cc-by-sa": "CC-BY-SA-3.0", "cc0-1": "CC0-1.0",
+        "cddl-1": "CDDL-1.0", "cecill-2": "CECILL-2.1", "ecl-2": "ECL-2.0", "elastic-2": "Elastic-2.0", "epl-1": "EPL-1.0", "epl-2": "EPL-2.0", "eupl-1": "EUPL-1.2",
+        "gfdl-1": "GFDL-1.3-or-later", "gpl-2": "GPL-2.0-only GPL-2.0+ GPLv2", "gpl-3": "GPL-3.0-only GPL-3.0-or-later GPLv3+", "isc": "ISC",
+        "lgpl-2": "LGPL-2.1-only LGPL-2.1-or-later", "lgpl-3": "LGPL-3.0-only", "lppl-1": "LPPL-1.3c", "mit": "MIT", "mit-0": "MIT-0", "mpl-1": "MPL-1.1",
+        "mpl-2": "MPL-2.0", "ms-pl": "MS-PL", "ncsa": "NCSA", "odbl-1": "ODbL-1.0", "ofl-1": "OFL-1.1", "osl-3": "OSL-3.0", "php-3": "PHP-3.01",
+        "postgresql": "PostgreSQL", "psf-2": "PSF-2.0 Python-2.0", "sspl-1": "SSPL-1.0", "unlicense": "Unlicense", "upl-1": "UPL-1.0", "wtfpl": "WTFPL", "zlib": "Zlib",
+        "zpl-2": "ZPL-2.1",
+    }
+    texts = [(label, f"// SPDX-License-Identifier: {name}") for label, names in identifiers.items() for name in names.split()]
+    texts += [
+        ("apache-2,mit", 'license = "MIT OR Apache-2.0"'), ("apache-2,mit", "SPDX-License-Identifier: Apache-2.0 OR MIT"), ("mit", '"license": "MIT",'),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+        ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
+        ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or"),
+        ("lgpl-2", "GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or"),
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0."), ("epl-2", "the Eclipse Public License v2.0"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."), ("bsd", "a BSD-style license"),
+        ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
+        ("", "The museum of Ruby and Intel asked for a driving licence."),
+    ]
+    found = licenses.scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [(*texts[r.doc_id], r.labels) for r in found if texts[r.doc_id][0] != r.labels] == []
+
+
 def test_tokens_match_the_library(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
