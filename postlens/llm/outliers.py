@@ -15,8 +15,9 @@ from postlens.llm.common import checkpoint
 from postlens.llm.mixing import WHITE_SPACE
 
 #: Transformed statistics, each with the least spread it is taken to have. Most texts have no
-#: symbols and no repeated lines at all, which would leave those without any spread.
-FEATURES = {"length": 0.3, "word_length": 0.05, "symbols": 0.05, "lines": 0.2, "repeats": 0.12}
+#: symbols and no repeated lines at all, which would leave those without any spread. The least
+#: spreads of shares are small enough for each share alone to put a text beyond ``FARTHEST``.
+FEATURES = {"length": 0.3, "word_length": 0.05, "symbols": 0.05, "lines": 0.12, "repeats": 0.1}
 NAMES = list(FEATURES)
 #: Share of a group that the estimate rests on, and how often that share is chosen anew.
 CORE, STEPS = 0.75, 3

@@ -94,6 +94,22 @@ def test_outliers_leave_the_usual(spark):
     assert kept == set(range(600))
 
 
+def test_each_statistic_alone_rejects(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(3, 8))) for _ in range(5000)]
+    some = lambda n: rng.choices(words, k=n)
+    lines = lambda ws: "\n".join(" ".join(ws[i : i + 12]) for i in range(0, len(ws), 12))
+    usual = [lines(some(rng.randrange(80, 300))) for _ in range(600)]
+    passage = some(45)
+    odd = {
+        "length": lines(some(20_000)), "word_length": lines([w + w[::-1] + w for w in some(150)]), "symbols": lines([w[:-1] + "$" for w in some(150)]),
+        "lines": " ".join(some(150)) + "\n" + "\n".join(rng.choices(words[:12], k=80)), "repeats": " ".join([*passage, *some(55), *passage, *some(55)]),
+    }
+    rows = [(i, t, "en", "a") for i, t in enumerate([*usual, *odd.values()])]
+    found = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not base_failed and not kept")
+    assert {r.doc_id for r in found.collect()} == set(range(600, 605))
+
+
 def test_license_phrases(docs, texts):
     found = {r.doc_id: r for r in licenses.scan(docs).collect()}
     for i, text in texts.items():
