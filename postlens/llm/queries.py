@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
-    embedding_groups, language_id, language_model, licenses, mixing, outliers, piece_tokenizer, repeated_passages, simhash,
+    embedding_groups, language_id, language_model, licenses, mixing, outliers, packing, piece_tokenizer, repeated_passages, simhash,
 )
 from postlens.llm.common import read
 
@@ -39,12 +39,17 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedding_groups.near_duplicate_vectors(read(spark, tables_dir, "embeddings"))
 
 
-def piece_model(path: str | None = None) -> bytes:
-    """The bytes of a merge vocabulary; by default that in the folder ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def vocabulary(name: str) -> bytes:
+    """The content of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def piece_model() -> bytes:
+    """The bytes of the merge vocabulary that the corpus is encoded with."""
+    return vocabulary("piece_bpe_32k.model")
+
+
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return piece_tokenizer.token_digests(read(spark, tables_dir, "documents"), piece_model())
@@ -66,3 +71,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and their groups of near copies."""
     return simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json").decode())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
