@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
-    embedding_groups, language_id, language_model, licenses, mixing, outliers, packing, piece_tokenizer, repeated_passages, simhash,
+    embedding_groups, language_id, language_model, licenses, mixing, outliers, packing, piece_tokenizer, repeated_passages, simhash, whitening,
 )
-from postlens.llm.common import read
+from postlens.llm.common import checkpoint, read
 
 
 def resemblance_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +77,29 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1,024 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json").decode())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whole_vectors(embeddings: DataFrame, scale: int, offset: int = 0) -> DataFrame:
+    """``embedding`` as whole numbers: each entry times ``scale``, rounded down, plus ``offset``.
+
+    Rows whose embedding is null, or holds a null, a non-finite number or one too large for a long, go.
+    """
+    # No comparison holds for null, and NaN counts as the largest number.
+    usable = embeddings.where(F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < 1e15)), F.lit(False)))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale) + F.lit(offset).cast("long"))
+    return usable.withColumn("vector", whole)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of all embeddings along their 32 leading components, one row each, scaled to variance 1."""
+    whole = whole_vectors(read(spark, tables_dir, "embeddings"), 64, 1_000_000)
+    vectors = checkpoint(whitening.usable_vectors(whole))
+    basis = whitening.fit(vectors)
+    if basis is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    rows = whitening.whiten(vectors, basis).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.get(F.lit(basis.explained.tolist()).cast("array<double>"), F.col("place"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(basis.n).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(basis.identity_error).alias("identity_error"),
+    )
