@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
-    embedding_groups, language_id, language_model, licenses, mixing, outliers, packing, piece_tokenizer, repeated_passages, simhash, whitening,
+    embedding_groups, hard_negatives, language_id, language_model, licenses, mixing, outliers, packing, piece_tokenizer, repeated_passages, simhash, whitening,
 )
 from postlens.llm.common import checkpoint, read
 
@@ -90,6 +90,13 @@ def whole_vectors(embeddings: DataFrame, scale: int, offset: int = 0) -> DataFra
     return usable.withColumn("vector", whole)
 
 
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = whole_vectors(read(spark, tables_dir, "embeddings").withColumn("label", moved), 256)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of all embeddings along their 32 leading components, one row each, scaled to variance 1."""
     whole = whole_vectors(read(spark, tables_dir, "embeddings"), 64, 1_000_000)
