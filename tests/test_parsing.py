@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.text import is_printable_ascii
-from postlens.operators.posts import parse_posts, quarantine_bad_messages
+from postlens.operators.posts import archive_field_lookup, parse_posts, quarantine_bad_messages
 from postlens.sources.tables import MESSAGES_SCHEMA
 
 VALUES = {
@@ -23,6 +23,19 @@ VALUES = {
     '{"text":"a"}{"text":"b"}': (None, None, True),
     '{"text":"a"},{"text":"b"}': (None, None, True),
     "{'text':'x'}": (None, None, True),
+    '{"text":"a"}] junk': (None, None, True),
+    '{"text":"a"}],[{"text":"b"}': (None, None, True),
+    '{"text":"a"},"x":{"b":1}': (None, None, True),
+    '{"text":"a","lang":"en"} junk': (None, None, True),
+    '{"text":"a","n":NaN}': (None, None, True),
+    '{"text":"a","n":[1,{"b":Infinity}]}': (None, None, True),
+    '[{"text":"a"}]': (None, None, True),
+    '"text"': (None, None, True),
+    "{}": (None, None, False),
+    '{"text":"t","user":{"a":1,"a":2,"location":"L"}}': ("t", "L", False),
+    '{"text":"t","user":[1]}': ("t", None, False),
+    '{"text":"t","user":null,"lang":{"a":1,"a":2}}': ("t", None, False),
+    '{"text":{"a":1,"a":2},"user":{"location":"L"}}': (None, "L", False),
 }
 
 
@@ -32,6 +45,9 @@ def test_only_complete_objects_and_strings_are_read(spark):
     assert posts == dict(enumerate(VALUES.values()))
     bad = {r.message_id for r in quarantine_bad_messages(messages).collect()}
     assert bad == {i for i, (_, _, corrupt) in posts.items() if corrupt}
+    for path, place in (("text", 0), ("user.location", 1)):
+        found = {r.message_id: r.field for r in archive_field_lookup(messages, path).collect()}
+        assert found == {i: row[place] for i, row in posts.items()}
 
 
 @pytest.mark.parametrize("end", ["\x85", "\u2028", "\u2029", "\n"])
