@@ -53,3 +53,10 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
     cols = [c for c in tokens.columns if c != "word"]
     normalized = tokens.select(*cols, F.explode(F.array(T.normalize_word("word"))).alias("word"))
     return keep_ascii_tokens(normalized)
+
+
+def both_tokens(tokens: DataFrame) -> DataFrame:
+    """Every token with ``normalized``, its form for word-list matching, or null where it has none."""
+    cols = [c for c in tokens.columns if c != "word"]
+    made = tokens.select(*cols, "word", F.explode(F.array(T.normalize_word("word"))).alias("normalized"))
+    return made.withColumn("normalized", F.when(T.is_printable_ascii("normalized"), F.col("normalized")))

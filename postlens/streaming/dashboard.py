@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators import reports
-from postlens.operators.posts import locations, parsed_messages
 from postlens.sources import stores
 
 
@@ -32,22 +31,22 @@ def stored_dashboard(spark: SparkSession, root: str, k: int = 10, places: int =
 
     ``k`` bounds the lists of words, misspellings and flagged terms, ``places`` that of
     author locations. Word totals include those stored before the processor's first run.
-    Stored matches are first counted per distinct word, so no report expands them.
+    All other reports come from the summaries stored with each batch, so neither the archive nor
+    any single match is read.
     """
     words = stores.read_word_totals(spark, root)
-    corrections = stores.read_stored(spark, root, "corrections").groupBy("original", "correction").agg(F.count("*").alias("frequency"))
-    hits = stores.read_stored(spark, root, "lexicon_hits").groupBy("term").agg(F.count("*").alias("frequency"))
-    archive = stores.read_stored(spark, root, "raw_posts")
-    located = locations(parsed_messages(archive, fields=["location"]))
+    summaries = stores.read_summaries(spark, root)
+    of = lambda report: summaries.where(F.col("report") == report)
+    corrections = of("corrections").select(F.col("item").alias("original"), F.col("detail").alias("correction"), "frequency")
     panel = reports.weighted_spelling_panel(corrections, k)
     parts = [
         _ranked("top_words", reports.top_words(words, k), "word", "frequency"),
         _ranked("top_misspellings", panel, "original", "count", F.col("suggestions")),
-        _ranked("top_offensive_terms", reports.weighted_top(hits, "term", k, 2), "term", "count"),
-        _ranked("top_locations", reports.top_counted(located, "location", places), "location", "count"),
+        _ranked("top_offensive_terms", reports.weighted_top(of("lexicon_hits"), "item", k, 2), "item", "count"),
+        _ranked("top_locations", reports.top_k(of("locations"), "item", "frequency", places), "item", "frequency"),
         _total("total_words", words, F.sum("frequency")),
         _total("misspelling_count", corrections, F.sum("frequency")),
-        _total("offensive_count", hits, F.sum("frequency")),
-        _total("post_count", archive, F.count("*")),
+        _total("offensive_count", of("lexicon_hits"), F.sum("frequency")),
+        _total("post_count", of("messages"), F.sum("frequency")),
     ]
     return reduce(DataFrame.unionAll, parts)

@@ -1,100 +1,67 @@
 """Structured Streaming jobs over the message feed.
 
-The feed processor runs as two checkpointed streaming queries over the same
-source:
-
-- ``start_word_totals``: a stateful count per word with no expiry. Each
-  micro-batch emits the new totals of the words it touched; they are added
-  to the totals stored before the run and written as one batch of the
-  word-total log. Word state lives in the state store (use RocksDB for a
-  large vocabulary), so a batch touches only its own words.
-- ``start_batch_writer``: for each micro-batch, archives every message
-  whole and appends the batch's spelling corrections and lexicon hits.
-
-Copies of a message (one ``message_id`` delivered twice) are dropped however late they
-come, and no message is dropped for being late itself. The ids seen are kept in the RocksDB
-state store, which grows with the feed on disk. Every write replaces its ``batch_id``
-partition, so a batch replayed after a failure writes nothing new, and the
-checkpoint lets a stopped query resume at the first unprocessed message.
+The feed processor is one checkpointed streaming query. Each micro-batch is read, checked for
+copies and parsed once, and fills all stored tables: the archive of whole messages, the word
+counts, the spelling corrections, the lexicon hits, and a summary that the dashboard's reports
+are answered from. A batch writes the counts of its own words only; readers add them up.
+
+A message delivered twice (one ``message_id``) counts once, however late the copy comes. Copies
+within a batch are dropped there. Those of earlier batches are looked up in the archive, which
+is read only where its ids lie near the batch's, so nothing is kept in memory and no message is
+dropped for being late itself.
+
+Every write replaces its ``batch_id`` partition, so a batch replayed after a failure writes
+nothing new, and the checkpoint lets a stopped query resume at the first unprocessed message.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from postlens.operators import matching, reports
 from postlens.operators.fuzzy import PreparedList
 from postlens.operators.posts import locations, parsed_messages
-from postlens.operators.tokens import normalize_tokens, tokenize_posts
+from postlens.operators.tokens import both_tokens, tokenize_posts
 from postlens.sources import stores
 from postlens.sources.tables import fits
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Most stored word totals broadcast into each batch's merge.
-MAX_BROADCAST_TOTALS = 2_000_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # The processing-time trigger of the feed processor.
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
+# Ids are looked up in the archive by runs of 2^16, in at most this many separate ranges.
+ID_RUN_BITS, MAX_ID_RANGES = 16, 200
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
-    """The feed with each ``message_id`` once, its first delivery."""
+    """The feed with each ``message_id`` once, its first delivery; the ids seen are kept as state."""
     return stream.dropDuplicates(["message_id"])
 
 
-def _start(df: DataFrame, mode: str, handler: Callable, checkpoint: str, trigger: dict | None, name: str | None):
-    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+def _start(df: DataFrame, mode: str, handler: Callable, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
     writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
-
-
-# ---------------------------------------------------------------- word totals
-
-
-def running_word_counts(stream: DataFrame) -> DataFrame:
-    """Lifetime count per word of the streamed posts (update mode)."""
-    posts = parsed_messages(deduplicated(stream), fields=["text"]).select("message_id", "text")
-    return reports.word_counts(tokenize_posts(posts))
-
-
-def start_word_totals(
-    stream: DataFrame,
-    root: str,
-    prior: DataFrame | None = None,
-    trigger: dict | None = None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Keep the stored lifetime total of each word current.
-
-    ``prior`` holds the totals stored before the run (one row per word); it
-    is written once as batch -1 so untouched words keep their totals, and each
-    micro-batch writes ``prior + running count`` for the words it touched.
-    The checkpoint sits under ``root`` with the table it guards.
-    """
-    if prior is not None:
-        # The stored totals are read by every batch: cache them, and
-        # broadcast them into the merge when they pass the size check.
-        prior = prior.select("word", "frequency").persist()
-        if stores.read_stored(stream.sparkSession, root, "word_totals").where(F.col("batch_id") == -1).isEmpty():
-            stores.write_batch(prior, root, "word_totals", -1)
-        if fits(prior, MAX_BROADCAST_TOTALS):
-            prior = F.broadcast(prior)
-
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        changed = updates if prior is None else reports.merge_word_counts(updates, prior)
-        stores.write_batch(changed, root, "word_totals", batch_id)
-
-    counts = running_word_counts(stream)
-    return _start(counts, "update", handle, f"{root}/_checkpoints/word_totals", trigger, name)
+    # A query keeps the settings it was started with.
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
-# ---------------------------------------------------------------- per-batch writer
+# ---------------------------------------------------------------- the feed processor
 
 
 @dataclass
@@ -123,6 +90,75 @@ class WordLists:
             lists.lexicon_keys = matching.prepare_lexicon(lists.lexicon, persist=True)
         return lists
 
+    def release(self) -> None:
+        """Drop the cached lists and keys."""
+        keys = [k.keys for k in (self.dictionary_keys, self.lexicon_keys) if k is not None]
+        for frame in [*keys, self.dictionary, self.lexicon]:
+            if frame is not None:
+                frame.unpersist()
+
+
+class _ReleaseAtEnd(StreamingQueryListener):
+    """Releases the word lists of one query when it ends."""
+
+    def __init__(self, lists: WordLists) -> None:
+        self.lists, self.query_id = lists, None
+
+    def onQueryStarted(self, event) -> None: ...
+
+    def onQueryProgress(self, event) -> None: ...
+
+    def onQueryIdle(self, event) -> None: ...
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.id) == self.query_id:
+            self.lists.release()
+
+
+def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch's messages that no earlier batch holds, each ``message_id`` once.
+
+    Purged messages count as seen, so that neither a late copy nor a replay brings one back.
+    """
+    run = F.shiftright("message_id", ID_RUN_BITS)
+    runs = sorted(r[0] for r in batch.select(run).distinct().limit(MAX_ID_RANGES + 1).collect())
+    if not runs:
+        return batch
+    if len(runs) > MAX_ID_RANGES:
+        near = F.col("message_id").between(*batch.agg(F.min("message_id"), F.max("message_id")).first())
+    else:
+        near = reduce(or_, [F.col("message_id").between(r << ID_RUN_BITS, ((r + 1) << ID_RUN_BITS) - 1) for r in runs])
+    spark = batch.sparkSession
+    earlier = stores.read_stored(spark, root, "raw_posts").where(F.col("batch_id") < batch_id).where(near).select("message_id")
+    purged = stores.read_stored(spark, root, "purged_messages").where(near).select("message_id")
+    return batch.dropDuplicates(["message_id"]).join(earlier.unionByName(purged), "message_id", "left_anti")
+
+
+def _at_once(writes: Iterable[Callable[[], None]], session) -> None:
+    """Run independent writes at the same time: each is too small to fill a cluster."""
+    writes = list(writes)
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for done in [pool.submit(inheritable_thread_target(session)(write)) for write in writes]:
+            done.result()
+
+
+def summarize(posts: DataFrame, corrections: DataFrame | None, hits: DataFrame | None, *by: str) -> DataFrame:
+    """Counts that the dashboard's reports need, by ``report``, ``item`` and ``detail``.
+
+    ``posts`` has a row for each message with its ``location``; the matches have rows with a
+    ``frequency``. ``by`` names further columns of all three to count by.
+    """
+    none, one = F.lit(None).cast("string"), F.lit(1).cast("bigint")
+    parts = [
+        posts.select(*by, F.lit("messages").alias("report"), none.alias("item"), none.alias("detail"), one.alias("frequency")),
+        posts.where("location != ''").select(*by, F.lit("locations"), "location", none, one),
+    ]
+    if corrections is not None:
+        parts.append(corrections.select(*by, F.lit("corrections"), "original", "correction", "frequency"))
+    if hits is not None:
+        parts.append(hits.select(*by, F.lit("lexicon_hits"), "term", none, "frequency"))
+    return reduce(DataFrame.unionAll, parts).groupBy(*by, "report", "item", "detail").agg(F.sum("frequency").alias("frequency"))
+
 
 def process_batch(
     batch: DataFrame,
@@ -132,74 +168,66 @@ def process_batch(
     lexicon: DataFrame | None,
     lists: WordLists | None = None,
 ) -> None:
-    """Archive one micro-batch and append its corrections and lexicon hits."""
+    """Fill every stored table from one micro-batch, read and parsed once."""
     lists = lists or WordLists.of(dictionary, lexicon)
     batch = batch.persist()
+    posts = parsed_messages(unseen(batch, root, batch_id), ["received_at", "value"], ["text", "location"]).persist()
+    # Both forms of every word: as counted, and as the word lists see it.
+    words = both_tokens(tokenize_posts(posts)).persist()
+    normalized = words.where("normalized is not null").select("message_id", F.col("normalized").alias("word"))
+    counted = reports.word_counts(normalized)
+    found: dict[str, DataFrame] = {}
+    weighted: dict[str, DataFrame | None] = {"corrections": None, "lexicon_hits": None}
+    if lists.dictionary is not None:
+        corrected = lambda df: matching.spelling_corrections(
+            matching.unknown_words(df, lists.dictionary, lists.dictionary_fits), lists.dictionary_keys
+        )
+        found["corrections"] = corrected(normalized).select("message_id", "original", "correction", "distance")
+        weighted["corrections"] = corrected(counted)
+    if lists.lexicon is not None:
+        found["lexicon_hits"] = matching.lexicon_hits(normalized, lists.lexicon_keys).select("message_id", "word", "term", "distance")
+        weighted["lexicon_hits"] = matching.lexicon_hits(counted, lists.lexicon_keys)
+    tables = {
+        "raw_posts": posts.select("message_id", "received_at", "value"),
+        "word_changes": reports.word_counts(words),
+        "summaries": summarize(posts, weighted["corrections"], weighted["lexicon_hits"]),
+        **found,
+    }
     try:
-        if batch.isEmpty():
-            return
-        stores.archive_raw(batch, root, batch_id)
-        if lists.dictionary is None and lists.lexicon is None:
-            return
-        # The stream has already dropped copies, so the batch is parsed
-        # without another dedup shuffle.
-        texts = parsed_messages(batch, fields=["text"]).select("message_id", "text")
-        normalized = normalize_tokens(tokenize_posts(texts)).persist()
-        try:
-            if lists.dictionary is not None:
-                unknown = matching.unknown_words(normalized, lists.dictionary, lists.dictionary_fits)
-                corrections = matching.spelling_corrections(unknown, lists.dictionary_keys)
-                stores.append_results(
-                    corrections.select("message_id", "original", "correction", "distance"), root, "corrections", batch_id
-                )
-            if lists.lexicon is not None:
-                hits = matching.lexicon_hits(normalized, lists.lexicon_keys)
-                stores.append_results(hits.select("message_id", "word", "term", "distance"), root, "lexicon_hits", batch_id)
-        finally:
-            normalized.unpersist()
+        _at_once([lambda n=n, df=df: stores.write_batch(df, root, n, batch_id) for n, df in tables.items()], batch.sparkSession)
     finally:
-        batch.unpersist()
+        for frame in (words, posts, batch):
+            frame.unpersist()
 
 
-def start_batch_writer(
+def start_feed_processor(
     stream: DataFrame,
     root: str,
     dictionary: DataFrame | None = None,
     lexicon: DataFrame | None = None,
+    prior: DataFrame | None = None,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Archive every message and append each batch's matches.
+    """Start the feed processor: one query that fills all stored tables under ``root``.
 
-    The word lists are static; they are read once and cached, since every
-    batch joins against them.
+    ``prior`` holds the word totals stored before the first run, one row per word; it is
+    written once. Without a word list, its matches are left out. The checkpoint sits under
+    ``root`` with the tables it guards.
     """
+    spark = stream.sparkSession
+    if prior is not None and stores.read_stored(spark, root, "word_changes").where(F.col("batch_id") == stores.PRIOR_BATCH).isEmpty():
+        stores.write_batch(prior.select("word", "frequency"), root, "word_changes", stores.PRIOR_BATCH)
     lists = WordLists.of(dictionary, lexicon)
-    feed = deduplicated(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, root, None, None, lists)
 
-    return _start(feed, "append", handle, f"{root}/_checkpoints/batches", trigger, name)
-
-
-def start_feed_processor(
-    stream: DataFrame,
-    root: str,
-    dictionary: DataFrame,
-    lexicon: DataFrame,
-    prior: DataFrame | None = None,
-    trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Start the whole feed processor: word totals and the per-batch writer.
-
-    The two queries commit separately, so the tables agree once both have
-    caught up with the feed.
-    """
-    return [
-        start_word_totals(stream, root, prior, trigger),
-        start_batch_writer(stream, root, dictionary, lexicon, trigger),
-    ]
+    release = _ReleaseAtEnd(lists)
+    spark.streams.addListener(release)
+    query = _start(stream, "append", handle, f"{root}/_checkpoints/batches", trigger, name)
+    release.query_id = query.id
+    return query
 
 
 def stored_table_sizes(spark, root: str) -> DataFrame:

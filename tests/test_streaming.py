@@ -53,7 +53,7 @@ def test_word_totals_do_not_depend_on_cuts(spark, scratch):
         _feed(spark, folder, values, parts, copies={3, 4, 20})
         root = f"{scratch}/out{parts}"
         stream = read_message_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
-        q = pipeline.start_word_totals(stream, root, trigger=ONCE)
+        q = pipeline.start_feed_processor(stream, root, trigger=ONCE)
         q.awaitTermination()
         assert _totals(spark, root) == expected
 
@@ -65,13 +65,13 @@ def test_restart_keeps_totals(spark, scratch):
     expected = {r.word: r.frequency for r in reports.word_counts(tokenize_posts(parse_posts(msgs))).collect()}
     root = f"{scratch}/out"
     stream = read_message_stream(spark, folder, options={"maxFilesPerTrigger": "2"})
-    pipeline.start_word_totals(stream, root, trigger=ONCE).awaitTermination()
+    pipeline.start_feed_processor(stream, root, trigger=ONCE).awaitTermination()
     before = _totals(spark, root)
     # Two more files arrive after a stop; the restart reads only those.
     more = [fx.post("x", "late words common") for _ in range(3)]
     fx.messages(spark, more, start_id=1000).coalesce(1).write.mode("append").parquet(folder)
     stream = read_message_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
-    pipeline.start_word_totals(stream, root, trigger=ONCE).awaitTermination()
+    pipeline.start_feed_processor(stream, root, trigger=ONCE).awaitTermination()
     after = _totals(spark, root)
     assert before == expected
     assert after["common"] == expected["common"] + 3
@@ -98,19 +98,19 @@ def test_compaction_keeps_the_store(spark, scratch):
     root = f"{scratch}/out"
     prior = spark.createDataFrame([("common", 5), ("unseen", 2)], "word STRING, frequency BIGINT")
     stream = read_message_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
-    pipeline.start_word_totals(stream, root, prior, trigger=ONCE).awaitTermination()
+    pipeline.start_feed_processor(stream, root, prior=prior, trigger=ONCE).awaitTermination()
     before = _totals(spark, root)
-    log = stores.read_stored(spark, root, "word_totals")
+    log = stores.read_stored(spark, root, "word_changes")
     newest = log.agg({"batch_id": "max"}).first()[0]
     replay = [tuple(r) for r in log.where(f"batch_id = {newest}").select("word", "frequency").collect()]
     assert stores.compact_word_totals(spark, root) == newest - 1
     assert _totals(spark, root) == before
     assert before["unseen"] == 2
     # The newest batch comes again after the compaction.
-    stores.write_batch(spark.createDataFrame(replay, "word STRING, frequency BIGINT"), root, "word_totals", newest)
+    stores.write_batch(spark.createDataFrame(replay, "word STRING, frequency BIGINT"), root, "word_changes", newest)
     assert _totals(spark, root) == before
     # A second compaction dies before its snapshot is noted as done.
-    stores.write_batch(spark.createDataFrame([("common", 1)], "word STRING, frequency BIGINT"), root, "word_total_snapshots", newest)
+    stores.write_batch(spark.createDataFrame([("common", 1)], "word STRING, frequency BIGINT"), root, "word_snapshots", newest)
     assert _totals(spark, root) == before
 
 
@@ -121,7 +121,7 @@ def test_late_messages_are_kept(spark, scratch):
     for batch in rows:
         spark.createDataFrame(batch, MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
     stream = read_message_stream(spark, f"{scratch}/feed", options={"maxFilesPerTrigger": "1"})
-    pipeline.start_batch_writer(stream, f"{scratch}/out", trigger=ONCE).awaitTermination()
+    pipeline.start_feed_processor(stream, f"{scratch}/out", trigger=ONCE).awaitTermination()
     assert sorted(r.message_id for r in stores.read_stored(spark, f"{scratch}/out", "raw_posts").collect()) == [1, 2, 3]
 
 
@@ -180,8 +180,7 @@ def test_dashboard_from_stored_tables(spark, scratch, data_dir):
     messages.repartition(2).write.parquet(f"{scratch}/feed")
     stream = read_message_stream(spark, f"{scratch}/feed")
     prior = reports.stored_totals(read_table(spark, tables, "seen_words"))
-    for query in pipeline.start_feed_processor(stream, root, *lists, prior, trigger=ONCE):
-        query.awaitTermination()
+    pipeline.start_feed_processor(stream, root, *lists, prior, trigger=ONCE).awaitTermination()
     for r in stored_dashboard(spark, root).orderBy("report", "rank").collect():
         stored.setdefault(r.report, []).append((r["rank"], r["item"], r["value"], r["suggestions"]))
     panel = jobs.spelling_panel(spark, tables).collect()
