@@ -194,6 +194,7 @@ def process_batch(
         **found,
     }
     try:
+        words.count()  # fills the caches that all writes read
         _at_once([lambda n=n, df=df: stores.write_batch(df, root, n, batch_id) for n, df in tables.items()], batch.sparkSession)
     finally:
         for frame in (words, posts, batch):
