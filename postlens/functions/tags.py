@@ -1,19 +1,18 @@
-"""Matching tracked tags in post text."""
+"""Expressions for matching tracked tags in post text.
 
-from __future__ import annotations
+A tag matches regardless of case where no ASCII letter or digit touches it on either side. So
+every run of ASCII letters and digits in a tag is a whole run of the text too, and texts can be
+matched with a tag list of any length by a join on such runs.
+"""
 
-import re
-from collections.abc import Iterable
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A tracked tag must not touch an ASCII letter or digit on either side.
-_LEFT_EDGE = r"(?<![A-Za-z0-9])"
-_RIGHT_EDGE = r"(?![A-Za-z0-9])"
-
-# Most tags a feed may track; the list is configuration, read once.
-MAX_TAGS = 10_000
+RUN_PATTERN = r"[A-Za-z0-9]+"
+# Characters that match an ASCII letter in a comparison without case, and those letters.
+ALIKE = ("Kſİı", "ksii")
 
 
 def reduced_tag(tag: Column | str) -> Column:
@@ -22,55 +21,28 @@ def reduced_tag(tag: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(t, r"\A[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", ""), r"^#", "")
 
 
-def active_tags(watch_tags: DataFrame) -> list[str]:
-    """Reduced, lower-cased, distinct active tags, read from the tag table.
-
-    The tag table is the feed's configuration (the track list), so it is
-    fetched to the driver once to build one compiled pattern. Its size is
-    checked first.
-    """
-    reduced = (
-        watch_tags.where(F.col("active"))
-        .select(F.lower(reduced_tag("tag")).alias("tag"))
-        .where(F.col("tag") != "")
-        .distinct()
-    )
-    rows = reduced.limit(MAX_TAGS + 1).collect()
-    if len(rows) > MAX_TAGS:
-        raise ValueError(f"more than {MAX_TAGS} tracked tags")
-    return sorted(r["tag"] for r in rows)
-
+def tag_pattern(tag: Column) -> Column:
+    """A regular expression that finds ``tag``, taken literally."""
+    quoted = F.concat(F.lit("\\Q"), F.replace(tag, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    return F.concat(F.lit("(?iu)(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])"))
 
-def tag_pattern(tags: Iterable[str]) -> str | None:
-    """One case-insensitive regular expression matching any of ``tags``.
 
-    Returns None for no tags, meaning no filter.
-    """
-    tags = sorted(set(tags), key=lambda t: (-len(t), t))
-    if not tags:
-        return None
-    alternation = "|".join(_quote(t) for t in tags)
-    return f"(?iu){_LEFT_EDGE}(?:{alternation}){_RIGHT_EDGE}"
+def folded(character: Column) -> Column:
+    """One form for all cases of a character."""
+    return F.lower(F.upper(character))
 
 
-def _quote(tag: str) -> str:
-    # Escape each character for Java regular expressions: ASCII marks with a
-    # backslash, anything beyond ASCII by its code point.
-    out = []
-    for c in tag:
-        if re.match(r"[A-Za-z0-9 ]", c):
-            out.append(c)
-        elif ord(c) < 128:
-            out.append("\\" + c)
-        else:
-            out.append("\\x{%X}" % ord(c))
-    return "".join(out)
+def tag_key(tag: Column) -> Column:
+    """The longest run of letters and digits in ``tag``, or its first character where it has none."""
+    runs = F.transform(F.regexp_extract_all(tag, F.lit(RUN_PATTERN), F.lit(0)), lambda r: F.struct(F.length(r).alias("n"), F.lower(r).alias("run")))
+    return F.coalesce(F.array_max(runs)["run"], folded(F.substring(tag, 1, 1)))
 
 
-def mentions(text: Column | str, tags: Iterable[str]) -> Column:
-    """True when ``text`` mentions any of ``tags`` (all texts when none)."""
-    t = F.col(text) if isinstance(text, str) else text
-    pattern = tag_pattern(tags)
-    if pattern is None:
-        return t.isNotNull()
-    return t.rlike(pattern)
+def text_keys(text: Column, characters: bool) -> Column:
+    """Keys of all tags that ``text`` may hold; with ``characters``, also of tags without letters and digits."""
+    runs = lambda t: F.regexp_extract_all(t, F.lit(RUN_PATTERN), F.lit(0))
+    found = F.when(text.rlike(f"[{ALIKE[0]}]"), F.concat(runs(text), runs(F.translate(text, *ALIKE)))).otherwise(runs(text))
+    found = F.transform(found, F.lower)
+    if characters:
+        found = F.concat(found, F.transform(F.regexp_extract_all(text, F.lit(r"[^A-Za-z0-9\s]"), F.lit(0)), folded))
+    return F.array_distinct(found)

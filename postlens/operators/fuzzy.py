@@ -23,7 +23,8 @@ are dropped before their keys are built.
 
 When the word list is too large to broadcast, the left side is first
 reduced to its distinct words, those are matched by a shuffle join on the
-key, and the matches are joined back to the left rows by word.
+key, and the matches are joined back to the left rows by word. The most frequent words are
+joined apart from the others, so that none gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.keys import deletion_keys
+from postlens.sources.tables import join_words
 
 # Most word-list lines broadcast per edit distance: the key table grows with
 # the number of deletions, about (length + 1) keys per line for one edit and
@@ -158,4 +160,4 @@ def fuzzy_join(
         k,
         distance_col,
     )
-    return left.join(matched, F.col(left_col) == F.col("_fuzzy_word")).drop("_fuzzy_word")
+    return join_words(left, matched, left_col, "_fuzzy_word").drop("_fuzzy_word")

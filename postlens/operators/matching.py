@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.fuzzy import PreparedList, fuzzy_join
-from postlens.sources.tables import fits
+from postlens.operators.reports import count_by
+from postlens.operators.tokens import normalize_tokens, tokenize_in_order
+from postlens.sources.stores import checkpoint
+from postlens.sources.tables import fits, join_words
+from postlens.sources.word_lists import clean_word_list
 
 # Most distinct dictionary entries broadcast for the exact-match anti join.
 MAX_BROADCAST_ENTRIES = 1_000_000
@@ -27,16 +31,17 @@ def unknown_words(tokens: DataFrame, dictionary: DataFrame, broadcast: bool | No
     if broadcast is None:
         broadcast = fits(dictionary, MAX_BROADCAST_ENTRIES)
     if broadcast:
-        entries = F.broadcast(entries)
-    return tokens.join(entries, tokens["word"] == entries["entry"], "left_anti")
+        return tokens.join(F.broadcast(entries), tokens["word"] == entries["entry"], "left_anti")
+    return join_words(tokens, entries, "word", "entry", "left_anti")
 
 
 def mark_known(tokens: DataFrame, dictionary: DataFrame, name: str = "known") -> DataFrame:
     """Every token occurrence with ``name`` true when its word is a dictionary entry."""
     entries = _entries(dictionary).select(F.col("entry").alias("_entry"), F.lit(True).alias("_hit"))
     if fits(dictionary, MAX_BROADCAST_ENTRIES):
-        entries = F.broadcast(entries)
-    joined = tokens.join(entries, tokens["word"] == entries["_entry"], "left")
+        joined = tokens.join(F.broadcast(entries), tokens["word"] == entries["_entry"], "left")
+    else:
+        joined = join_words(tokens, entries, "word", "_entry", "left")
     return joined.withColumn(name, F.col("_hit").isNotNull()).drop("_entry", "_hit")
 
 
@@ -116,8 +121,6 @@ def correction_ambiguity(unknown_counts: DataFrame, dictionary: DataFrame) -> Da
 
 def normalized_counts(word_counts: DataFrame) -> DataFrame:
     """Raw ``(word, frequency)`` reduced to normalized ``(word, frequency)``."""
-    from postlens.operators.tokens import normalize_tokens
-
     return normalize_tokens(word_counts).groupBy("word").agg(F.sum("frequency").alias("frequency"))
 
 
@@ -129,3 +132,42 @@ def weighted_hits(counts: DataFrame, lexicon: DataFrame | PreparedList) -> DataF
 def weighted_corrections(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One-edit corrections of each distinct unknown word, with its ``frequency``."""
     return spelling_corrections(unknown_words(counts, dictionary), dictionary)
+
+
+# ------------------------------------------------------------------ rewriting
+
+
+def likely_corrections(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The one correction of each likely misspelling: ``original`` and ``correction``.
+
+    ``counts`` has the occurrences of each normalized word. Of the cleaned dictionary's entries one edit
+    away from an unknown word, the most used one is chosen, if it is used more than the word itself;
+    ties go to the shorter, then to the first by code point.
+    """
+    entries = clean_word_list(dictionary)
+    pairs = weighted_corrections(counts, entries).withColumnRenamed("frequency", "own")
+    used = counts.select(F.col("word").alias("correction"), "frequency")
+    better = pairs.join(used, "correction").where(F.col("frequency") > F.col("own"))
+    best = F.min(F.struct((-F.col("frequency")).alias("less"), F.length("correction").alias("length"), "correction"))
+    return better.groupBy("original").agg(best["correction"].alias("correction"))
+
+
+def correct_posts(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each post's normalized words in order, with likely misspellings replaced.
+
+    ``posts`` has ``message_id`` and ``text``. Returns ``message_id``; ``corrected``, the words joined by a space;
+    and ``changes``, the number of replaced words. Posts without a word give no row.
+    """
+    tokens = tokenize_in_order(posts)
+    counts = checkpoint(normalized_counts(count_by(tokens, "word", "frequency")))
+    chosen = checkpoint(likely_corrections(counts, dictionary))
+    words = normalize_tokens(tokens)
+    if fits(chosen, MAX_BROADCAST_ENTRIES):
+        words = words.join(F.broadcast(chosen), F.col("word") == F.col("original"), "left")
+    else:
+        words = join_words(words, chosen, "word", "original", "left")
+    # All words of a post are still in one task, which makes them one row before they are shuffled.
+    placed = F.array_sort(F.collect_list(F.struct("place", F.coalesce("correction", "word").alias("word"))))
+    return words.groupBy("message_id").agg(placed.alias("words"), F.count("correction").alias("changes")).select(
+        "message_id", F.array_join(F.col("words.word"), " ").alias("corrected"), "changes"
+    )

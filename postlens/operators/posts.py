@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.json import ALL_FIELDS, is_corrupt, parse_post, post_field, string_at
-from postlens.functions.tags import mentions
 from postlens.functions.time import hour_of, utc_instant
 from postlens.sources.messages import deliveries
 
@@ -76,16 +75,6 @@ def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
     return posts.where(~F.col("corrupt") & (F.col("lang") == F.lit(lang))).select("message_id", "lang", "text")
 
 
-def track_keywords(posts: DataFrame, tags: Iterable[str]) -> DataFrame:
-    """Posts with text that mention any tag (every post with text when no tag).
-
-    A mention ignores case and must not touch an ASCII letter or digit on
-    either side; '#', '@', punctuation and line ends may touch it.
-    """
-    cond = ~F.col("corrupt") & F.col("text").isNotNull() & mentions("text", tags)
-    return posts.where(cond).select("message_id", "text")
-
-
 def serialize_post() -> F.Column:
     """JSON text of a parsed post, nulls written as JSON null."""
     post = F.struct(

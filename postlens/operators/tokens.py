@@ -27,6 +27,12 @@ def tokenize_posts(posts: DataFrame, keep: Iterable[str] = (), separator: str =
     return exploded.where(F.col("word") != "")
 
 
+def tokenize_in_order(posts: DataFrame) -> DataFrame:
+    """Every token occurrence with its ``place`` in the post."""
+    exploded = posts.select("message_id", F.posexplode(T.split_tokens("text")).alias("place", "word"))
+    return exploded.where(F.col("word") != "")
+
+
 def strip_emoji(tokens: DataFrame) -> DataFrame:
     """Every token with emoji deleted; a token can become ''."""
     return tokens.withColumn("word", T.strip_emoji("word"))

@@ -386,3 +386,20 @@ counted AS (
 rises AS (SELECT c.*, c.n * t.day_n - c.day_n * t.n AS exact, c.n / t.n - c.day_n / t.day_n AS rise FROM counted c JOIN days t USING (hour))
 SELECT hour, word, n AS count, CAST(day_n AS BIGINT) AS day_count, rise FROM rises WHERE exact > 0
 QUALIFY row_number() OVER (PARTITION BY hour ORDER BY exact DESC, word) <= 10"""
+
+CORRECT_POSTS_SQL = f"""WITH {_POSTS},
+pieces AS (SELECT message_id, string_split(regexp_replace(lower(replace(text, 'İ', 'i' || chr(775))), '{_DROP}', '', 'g'), ' ') AS p
+  FROM posts WHERE text IS NOT NULL),
+placed AS (SELECT message_id, unnest(p) AS word, generate_subscripts(p, 1) AS place FROM pieces),
+norm AS (SELECT message_id, place,
+    strip_accents(replace(replace(lower(regexp_replace(regexp_replace(word, '{_EMOJI}', '', 'g'),
+      '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), 'ł', 'l'), 'Ł', 'L')) AS word FROM placed),
+words AS (SELECT * FROM norm WHERE regexp_full_match(word, '[ -~]+')),
+uses AS (SELECT word, count(*) AS n FROM words GROUP BY word),
+entries AS (SELECT DISTINCT regexp_replace(entry, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS entry FROM dictionary),
+unknown AS (SELECT word, n AS own FROM uses ANTI JOIN entries ON entry = word),
+candidates AS (SELECT entry, n FROM entries JOIN uses ON entry = word WHERE entry <> ''),
+near AS ({_near("unknown", "word", "candidates", "entry")}),
+chosen AS (SELECT word, first(entry ORDER BY n DESC, length(entry), entry) AS correction FROM near WHERE distance = 1 AND n > own GROUP BY word)
+SELECT message_id, string_agg(coalesce(correction, w.word), ' ' ORDER BY place) AS corrected, count(correction) AS changes
+FROM words w LEFT JOIN chosen c ON w.word = c.word GROUP BY message_id"""

@@ -12,8 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.functions.tags import active_tags
 from postlens.operators import matching, posts, tokens
+from postlens.operators.tags import active_tags
 from postlens.sources.messages import spread
 from postlens.sources.tables import read_table
 from postlens.sources.word_lists import clean_word_list
@@ -49,7 +49,8 @@ class Feed:
     def watch_tags(self) -> DataFrame:
         return self.table("watch_tags")
 
-    def tags(self) -> list[str]:
+    @cached_property
+    def tags(self) -> DataFrame:
         return active_tags(self.watch_tags)
 
     def posts(self, *fields: str) -> DataFrame:

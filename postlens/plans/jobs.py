@@ -7,12 +7,12 @@ live in ``postlens.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.tags import mentions
 from postlens.functions.time import hour_of, utc_instant
-from postlens.operators import matching, posts, reports, sketches, tokens
+from postlens.operators import accounts, matching, posts, reports, sketches, tokens
+from postlens.operators.tags import mentioning_any, tag_mentions
 from postlens.plans.feed import Feed
 from postlens.sources import stores
 from postlens.sources.messages import deliveries, write_feed
@@ -150,7 +150,7 @@ def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
 def track_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose text mentions an active tracked tag."""
     feed = Feed(spark, tables_dir)
-    return posts.track_keywords(feed.posts("text"), feed.tags())
+    return mentioning_any(feed.posts("text").where("not corrupt"), feed.tags).select("message_id", "text")
 
 
 def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,31 +162,34 @@ def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_tracked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """English posts mentioning an active tag, published unchanged.
+    """English posts mentioning an active tag, published unchanged."""
+    return _published(spark, tables_dir).select("message_id", "value")
 
-    The kept messages are computed once into a stored table; the feed is
-    published from it as unkeyed JSON text, one message per line, and the
-    result is the stored table with the message ids.
+
+def _published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the tracked feed as JSON text, one message a line; returns each message with its size in bytes.
+
+    The kept messages are computed once into a stored table, which the feed is published from.
     """
     feed = Feed(spark, tables_dir)
-    kept = publish_tracked(feed.messages, feed.tags())
     root = stores.new_run_root(spark, "tracked")
-    write_feed(kept, "parquet", f"{root}/kept")
-    stored = spark.read.schema("message_id BIGINT, value STRING").parquet(f"{root}/kept")
+    kept = publish_tracked(feed.messages, feed.tags).withColumn("size", F.octet_length("value").cast("long"))
+    kept.write.parquet(f"{root}/kept")
+    stored = spark.read.schema("message_id BIGINT, value STRING, size BIGINT").parquet(f"{root}/kept")
     write_feed(stored, "text", f"{root}/feed")
     return stored
 
 
-def publish_tracked(messages: DataFrame, tags: list[str], lang: str = "en") -> DataFrame:
+def publish_tracked(messages: DataFrame, tags: DataFrame, lang: str = "en") -> DataFrame:
     """Messages that are posts in ``lang`` mentioning any tag, value unchanged; all of them without a tag."""
-    parsed = posts.posts_with(messages, "value", "lang", "text")
-    cond = ~F.col("corrupt") & (F.col("lang") == F.lit(lang)) & (mentions("text", tags) if tags else F.lit(True))
-    return parsed.where(cond).select("message_id", "value")
+    parsed = posts.posts_with(messages, "value", "lang", "text").where(~F.col("corrupt") & (F.col("lang") == F.lit(lang)))
+    kept = parsed if tags.isEmpty() else mentioning_any(parsed, tags)
+    return kept.select("message_id", "value")
 
 
 def tracked_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and MiB that a run of ``ingest_tracked_feed`` has published, read from its output."""
-    return reports.ingest_volume(ingest_tracked_feed(spark, tables_dir))
+    """Bytes and MiB that a run of ``ingest_tracked_feed`` publishes, from the sizes it stores with the messages."""
+    return reports.total_volume(_published(spark, tables_dir))
 
 
 def archive_field_lookup(spark: SparkSession, tables_dir: str, path: str = "user.screen_name") -> DataFrame:
@@ -221,6 +224,13 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.count_by(p.where(~F.col("corrupt") & F.col("id_str").isNotNull()), "lang", "posts")
 
 
+def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts ranked by who mentions and reposts them."""
+    # Links count once, so repeated deliveries need not be dropped first.
+    parsed = posts.parsed_messages(Feed(spark, tables_dir).messages, fields=["screen_name", "text"])
+    return accounts.influence(accounts.mentions_by_account(parsed))
+
+
 # ---------------------------------------------------------------- tokens
 
 
@@ -305,30 +315,17 @@ def hot_author_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hours.select("hour", "busiest.screen_name", theirs, "messages").withColumn("share", F.col("author_messages") / F.col("messages"))
 
 
-def _mentioned(tags: list[str]) -> Column:
-    """Those of ``tags`` that ``text`` mentions."""
-    return F.filter(F.array(*[F.when(mentions("text", [t]), F.lit(t)) for t in tags]), lambda t: t.isNotNull())
-
-
 def tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts that mention each tracked tag, per hour of arrival."""
     feed = Feed(spark, tables_dir)
-    tags = feed.tags()
-    if not tags:
-        return spark.createDataFrame([], "tag STRING, hour TIMESTAMP_NTZ, posts BIGINT")
-    posted = feed.posts("received_at", "text").where("not corrupt and text is not null")
-    tagged = posted.select(hour_of("received_at").alias("hour"), F.explode(_mentioned(tags)).alias("tag"))
-    return tagged.groupBy("tag", "hour").agg(F.count("*").alias("posts"))
+    tagged = tag_mentions(feed.posts("received_at", "text").where("not corrupt"), feed.tags)
+    return tagged.groupBy("tag", hour_of("received_at").alias("hour")).agg(F.count("*").alias("posts"))
 
 
 def tag_word_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent longer words among posts mentioning each tag."""
     feed = Feed(spark, tables_dir)
-    tags = feed.tags()
-    p = feed.posts("text").where(~F.col("corrupt") & F.col("text").isNotNull())
-    if not tags:
-        return spark.createDataFrame([], "tag STRING, word STRING, frequency BIGINT")
-    tagged = p.select("message_id", "text", F.explode(_mentioned(tags)).alias("tag"))
+    tagged = tag_mentions(feed.posts("text").where("not corrupt"), feed.tags)
     toks = reports.longer_than(tokens.tokenize_posts(tagged, ["tag"]), "word", 3)
     counts = toks.groupBy("tag", "word").agg(F.count(F.lit(1)).alias("frequency"))
     return reports.top_k_per_group(counts, "tag", "word", "frequency", k)
@@ -404,6 +401,12 @@ def shortest_suggestions(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
     return reports.shortest_suggestions(Feed(spark, tables_dir).weighted_corrections(), n)
 
 
+def correct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post's words with likely misspellings replaced by the candidate that the feed uses most."""
+    feed = Feed(spark, tables_dir)
+    return matching.correct_posts(feed.posts("text"), feed.dictionary)
+
+
 def top_unknown_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` unknown words with the most occurrences."""
     return reports.weighted_top(Feed(spark, tables_dir).unknown_counts(), "word", k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MESSAGES_SCHEMA = "message_id BIGINT, topic_partition INT, received_at TIMESTAMP_NTZ, value STRING"
 WORD_LIST_SCHEMA = "line_no BIGINT, entry STRING"
@@ -34,6 +35,27 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
+# A word with at least this share of all rows is joined apart from the others, so there are at most 10,000.
+FREQUENT_SHARE = 1e-4
+
+
+def join_words(left: DataFrame, right: DataFrame, left_col: str, right_col: str, how: str = "inner") -> DataFrame:
+    """Join rows to a word list that is too large to broadcast, without gathering a frequent word in one task.
+
+    The entries of the most frequent words of ``left`` are broadcast; only rows of other words are
+    shuffled. ``how`` is ``inner``, ``left`` or ``left_anti``. ``right`` holds few rows for any word.
+    """
+    word = F.col(left_col).alias("_frequent")
+    counts = left.groupBy(word).agg(F.count("*").alias("_rows"))
+    total = counts.agg((F.sum("_rows") * FREQUENT_SHARE).alias("_least"))
+    frequent = F.broadcast(counts.join(F.broadcast(total), F.col("_rows") >= F.col("_least")).select("_frequent"))
+    is_frequent = lambda column: F.col(column) == F.col("_frequent")
+    few = F.broadcast(right.join(frequent, is_frequent(right_col), "left_semi"))
+    on = F.col(left_col) == F.col(right_col)
+    hot = left.join(frequent, is_frequent(left_col), "left_semi").join(few, on, how)
+    return hot.unionByName(left.join(frequent, is_frequent(left_col), "left_anti").join(right, on, how))
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Make frames queryable in SQL under the given names.
 

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.functions.tags import active_tags, mentions
 from postlens.functions.time import hour_of, utc_instant, utc_wall_time
 from postlens.operators import reports, sketches
-from postlens.operators.posts import parse_posts, track_keywords
+from postlens.operators.posts import parse_posts
+from postlens.operators.tags import active_tags, mentioning_any
 from postlens.sources.word_lists import load_word_list
 from tests import fixtures as fx
 
@@ -34,7 +34,7 @@ def test_tag_boundaries(spark):
         "tag_id BIGINT, tag STRING, active BOOLEAN",
     )
     tags = active_tags(tags_df)
-    assert tags == ["ash-cloud", "stormwatch"]
+    assert sorted(r.tag for r in tags.collect()) == ["ash-cloud", "stormwatch"]
     values = [
         fx.post("1", "Big #STORMWATCH tonight"),
         fx.post("2", "stormwatchers unite"),
@@ -44,11 +44,10 @@ def test_tag_boundaries(spark):
         fx.post("6", "gone fishing"),
         fx.post("7", None),
     ]
-    kept = {r.message_id for r in track_keywords(parse_posts(fx.messages(spark, values)), tags).collect()}
+    kept = {r.message_id for r in mentioning_any(parse_posts(fx.messages(spark, values)), tags).collect()}
     assert kept == {1, 3, 5}
-    everything = track_keywords(parse_posts(fx.messages(spark, values)), [])
+    everything = mentioning_any(parse_posts(fx.messages(spark, values)), tags.limit(0))
     assert everything.count() == 6
-    assert mentions("text", []) is not None
 
 
 def test_heavy_hitters_bound(spark):
