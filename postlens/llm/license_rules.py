@@ -4,6 +4,8 @@ Texts are matched as words joined by single spaces, without punctuation, so a ve
 ``2.0`` reads ``2 0``.
 """
 
+import re
+
 #: Label; identifiers and abbreviations, as in package metadata.
 IDENTIFIERS = [
     ("0bsd", "0bsd"),
@@ -86,6 +88,9 @@ IDENTIFIERS = [
 #: Identifiers that mean other things too; they count only after the word licence.
 PLAIN_WORDS = {"bsd", "ijg", "intel", "isc", "json", "mit", "mpl", "ncsa", "openssl", "postgresql", "ruby", "sleepycat", "vim", "w3c", "x11", "zlib"}
 
+#: First words of identifiers that also name leagues, whose scores look like versions; they count likewise.
+LEAGUES = {"afl", "cpl", "ecl", "epl", "ipl", "upl"}
+
 #: Label; a licence's name in running text.
 NAMES = [
     ("0bsd", "(zero clause bsd|bsd (0|zero) clause)( license)?"),
@@ -237,7 +242,7 @@ def keywords(pattern: str) -> list[str]:
 
 def signatures() -> list[dict]:
     """Every rule, in order of priority; licence may be spelled with c or s."""
-    alone = [(label, name) for label, name in IDENTIFIERS if name not in PLAIN_WORDS]
+    alone = [(label, name) for label, name in IDENTIFIERS if name not in PLAIN_WORDS and re.match("[a-z]*", name)[0] not in LEAGUES]
     rules = []
     for priority, (before, found) in enumerate([("(spdx )?license( identifier)? ", IDENTIFIERS), ("", NOTICES), ("", NAMES), ("", alone)]):
         for label, pattern in found:

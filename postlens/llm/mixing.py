@@ -68,8 +68,8 @@ def mix(docs: DataFrame, budget_share: float = 1.5, most_repeats: int = 2, seed:
     """How often the mix takes each document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. Returns ``doc_id``, ``size`` (words),
-    ``source_size``, ``target`` (of its source, see ``targets``), ``copies`` (0 to
-    ``most_repeats``) and ``taken`` (words taken, copies counted), the same on every run. A null
+    ``source_size``, ``target`` (of its source, see ``targets``), ``taken`` (words taken, copies
+    counted) and ``copies`` (0 to ``most_repeats``), the same on every run. A null
     source is a source of its own. A document without words takes no room and comes with its
     neighbours in the queue. Repeated rows are one document; other columns are ignored.
     """
@@ -95,5 +95,5 @@ def mix(docs: DataFrame, budget_share: float = 1.5, most_repeats: int = 2, seed:
         .join(F.broadcast(budget))
         .groupBy("doc_id", "queue", "turn", "size", "source_size", "target")
         .agg(F.count(F.when(taken, 1)).alias("copies"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
     )

@@ -21,7 +21,7 @@ FEATURES = {"length": 0.3, "word_length": 0.05, "symbols": 0.05, "lines": 0.12,
 NAMES = list(FEATURES)
 #: Share of a group that the estimate rests on, and how often that share is chosen anew.
 CORE, STEPS = 0.75, 3
-#: Smaller groups are pooled; a pool below a fifth of that rejects nothing.
+#: Smaller groups are judged by their whole language; a language with fewer than a fifth of that rejects nothing.
 LEAST_GROUP = 200
 #: Largest squared distance kept: five normal variables exceed it once in a million times.
 FARTHEST = 36.5
@@ -140,21 +140,26 @@ def judge(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. Returns ``doc_id``, the counts of
     ``text_statistics``, ``base_failed`` (fewer than 50 words, or over half of them repeated),
-    ``distance`` (squared, from the centre of its language and source) and ``kept``. Null
-    languages and sources form groups of their own, and small groups are pooled. Texts that fail
-    the base rules don't take part in the estimates. Repeated rows are judged alike; other columns
+    ``kept`` and ``distance`` (squared, from the centre of its language and source). Null
+    languages and sources form groups of their own, and small groups are judged by all documents of their
+    language. Texts that fail the base rules don't take part in the estimates. Repeated rows are judged alike; other columns
     are ignored.
     """
     counts = text_statistics(docs)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    key = F.concat_ws("\x1f", *[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("lang", "source")])
-    rows = checkpoint(_features(counts).withColumns({"base_failed": failed, "key": key}))
-    sizes = rows.where("not base_failed").groupBy("key").count()
-    groups = sizes.select("key", F.when(F.col("count") >= LEAST_GROUP, F.col("key")).otherwise("").alias("group"), "count")
-    pools = groups.groupBy("group").agg(F.sum("count").alias("size"))
-    rows = rows.join(groups.join(pools, "group").select("key", "group", "size"), "key", "left")
-    estimates = covariance_estimates(rows.where("not base_failed"))
-    far = _with_distance(rows.where("not base_failed"), estimates).withColumn("kept", (F.col("distance") <= FARTHEST) | (F.col("size") < LEAST_GROUP / 5))
+    language, source = (F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("lang", "source"))
+    rows = checkpoint(_features(counts).withColumns({"base_failed": failed, "language": language, "key": F.concat(language, F.lit("\x1f"), source)}))
+    passed = rows.where("not base_failed")
+    sizes = passed.groupBy("language", "key").count()
+    languages = sizes.groupBy("language").agg(F.sum("count").alias("size"))
+    large = F.col("count") >= LEAST_GROUP
+    groups = checkpoint(sizes.join(languages, "language").select(
+        "key", F.when(large, F.col("key")).otherwise(F.col("language")).alias("group"), F.when(large, F.col("count")).otherwise(F.col("size")).alias("size")
+    ))
+    # A document takes part in its own group's estimate, and in its language's where a small group needs that.
+    members = passed.withColumn("group", F.explode(F.array("key", "language"))).join(groups.select("group").distinct(), "group", "left_semi")
+    estimates = covariance_estimates(members)
+    far = _with_distance(passed.join(groups, "key"), estimates).withColumn("kept", (F.col("distance") <= FARTHEST) | (F.col("size") < LEAST_GROUP / 5))
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    out = rows.where("base_failed").select(*shown, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
-    return far.select(*shown, "distance", "kept").unionAll(out)
+    out = rows.where("base_failed").select(*shown, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
+    return far.select(*shown, "kept", "distance").unionAll(out)

@@ -110,6 +110,17 @@ def test_each_statistic_alone_rejects(spark):
     assert {r.doc_id for r in found.collect()} == set(range(600, 605))
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    """Sources with few documents reject outliers of their own language, not what is usual in it but odd elsewhere."""
+    rng = random.Random(4)
+    words = {"a": ["".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(3000)], "b": ["".join(rng.choice("stuvw") for _ in range(14)) for _ in range(3000)]}
+    text = lambda lang: " ".join(rng.choices(words[lang], k=rng.randrange(80, 300)))
+    rows = [(i, text(lang), lang, f"s{i % 9}") for i, lang in enumerate(["a"] * 900 + ["b"] * 300)]
+    rows += [(2_000, text("a"), "b", "s1"), (2_001, text("b"), "a", "s1"), (2_002, text("b"), "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in outliers.judge(docs).where("not kept").collect()} == {2_000, 2_001}
+
+
 def test_license_phrases(docs, texts):
     found = {r.doc_id: r for r in licenses.scan(docs).collect()}
     for i, text in texts.items():
@@ -157,7 +168,7 @@ def test_licenses_in_their_usual_wording(spark):
         ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0."), ("epl-2", "the Eclipse Public License v2.0"),
         ("unlicense", "This is free and unencumbered software released into the public domain."), ("bsd", "a BSD-style license"),
         ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
-        ("", "The museum of Ruby and Intel asked for a driving licence."),
+        ("", "The museum of Ruby and Intel asked for a driving licence."), ("", "the EPL 2-0 win, and in the AFL 3.0 goals a game"),
     ]
     found = licenses.scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")).collect()
     assert [(*texts[r.doc_id], r.labels) for r in found if texts[r.doc_id][0] != r.labels] == []
