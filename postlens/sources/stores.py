@@ -39,9 +39,9 @@ SCHEMAS = {
     "location_counts": "location STRING, count BIGINT, batch_id BIGINT",
 }
 
-# Tables that deleted posts are taken out of, with a column that every row has. A batch that is left
+# Tables whose batches may be written again later, with a column that every row has. A batch that is left
 # without rows keeps one row of nulls, since only a partition with rows replaces what it held.
-PURGEABLE = {"raw_posts": "message_id", "word_changes": "word", "corrections": "message_id", "lexicon_hits": "message_id", "summaries": "report"}
+REWRITTEN = {"raw_posts": "message_id", "word_changes": "word", "corrections": "message_id", "lexicon_hits": "message_id", "summaries": "report"}
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -74,8 +74,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def replace_batches(df: DataFrame, root: str, name: str) -> None:
-    """Write ``df``, which has ``batch_id``, in place of the batches it holds rows of."""
+def replace_batches(df: DataFrame, root: str, name: str, batches: DataFrame | None = None) -> None:
+    """Write ``df``, which has ``batch_id``, in place of the batches it holds rows of, or of all ``batches``."""
+    if batches is not None:
+        df = df.unionByName(batches.select("batch_id"), allowMissingColumns=True)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch_id").parquet(table_path(root, name))
 
@@ -99,7 +101,7 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return stored.where(F.col(PURGEABLE[name]).isNotNull()) if name in PURGEABLE else stored
+    return stored.where(F.col(REWRITTEN[name]).isNotNull()) if name in REWRITTEN else stored
 
 
 def archive_raw(messages: DataFrame, root: str, batch_id: int) -> None:

@@ -160,6 +160,28 @@ def summarize(posts: DataFrame, corrections: DataFrame | None, hits: DataFrame |
     return reduce(DataFrame.unionAll, parts).groupBy(*by, "report", "item", "detail").agg(F.sum("frequency").alias("frequency"))
 
 
+def results(posts: DataFrame, words: DataFrame, lists: WordLists, *by: str) -> dict[str, DataFrame]:
+    """What the stored tables hold of ``posts``: word counts, matches and summaries.
+
+    ``posts`` has ``message_id`` and ``location``, and ``words`` both forms of all their tokens. ``by`` names further
+    columns of both that all tables keep apart.
+    """
+    normalized = words.where("normalized is not null").select("message_id", *by, F.col("normalized").alias("word"))
+    counted = normalized.groupBy(*by, "word").agg(F.count("*").alias("frequency"))
+    tables = {"word_changes": words.groupBy(*by, "word").agg(F.count("*").alias("frequency"))}
+    corrections = hits = None
+    if lists.dictionary is not None:
+        corrected = lambda df: matching.spelling_corrections(
+            matching.unknown_words(df, lists.dictionary, lists.dictionary_fits), lists.dictionary_keys
+        )
+        tables["corrections"] = corrected(normalized).select("message_id", *by, "original", "correction", "distance")
+        corrections = corrected(counted)
+    if lists.lexicon is not None:
+        tables["lexicon_hits"] = matching.lexicon_hits(normalized, lists.lexicon_keys).select("message_id", *by, "word", "term", "distance")
+        hits = matching.lexicon_hits(counted, lists.lexicon_keys)
+    return tables | {"summaries": summarize(posts, corrections, hits, *by)}
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -174,25 +196,7 @@ def process_batch(
     posts = parsed_messages(unseen(batch, root, batch_id), ["received_at", "value"], ["text", "location"]).persist()
     # Both forms of every word: as counted, and as the word lists see it.
     words = both_tokens(tokenize_posts(posts)).persist()
-    normalized = words.where("normalized is not null").select("message_id", F.col("normalized").alias("word"))
-    counted = reports.word_counts(normalized)
-    found: dict[str, DataFrame] = {}
-    weighted: dict[str, DataFrame | None] = {"corrections": None, "lexicon_hits": None}
-    if lists.dictionary is not None:
-        corrected = lambda df: matching.spelling_corrections(
-            matching.unknown_words(df, lists.dictionary, lists.dictionary_fits), lists.dictionary_keys
-        )
-        found["corrections"] = corrected(normalized).select("message_id", "original", "correction", "distance")
-        weighted["corrections"] = corrected(counted)
-    if lists.lexicon is not None:
-        found["lexicon_hits"] = matching.lexicon_hits(normalized, lists.lexicon_keys).select("message_id", "word", "term", "distance")
-        weighted["lexicon_hits"] = matching.lexicon_hits(counted, lists.lexicon_keys)
-    tables = {
-        "raw_posts": posts.select("message_id", "received_at", "value"),
-        "word_changes": reports.word_counts(words),
-        "summaries": summarize(posts, weighted["corrections"], weighted["lexicon_hits"]),
-        **found,
-    }
+    tables = {"raw_posts": posts.select("message_id", "received_at", "value"), **results(posts, words, lists)}
     try:
         words.count()  # fills the caches that all writes read
         _at_once([lambda n=n, df=df: stores.write_batch(df, root, n, batch_id) for n, df in tables.items()], batch.sparkSession)

@@ -48,9 +48,7 @@ def _carry_out(spark: SparkSession, root: str, purge: int) -> None:
     planned = stores.read_stored(spark, root, "purged_messages").where(F.col("batch_id") == purge)
     touched = planned.select(F.col("stored_in").alias("batch_id")).distinct().persist()
     stored = lambda name: stores.read_stored(spark, root, name).join(touched, "batch_id", "left_semi")
-
-    def replace(name: str, rows: DataFrame) -> None:
-        stores.replace_batches(rows.unionByName(touched, allowMissingColumns=True), root, name)
+    replace = lambda name, rows: stores.replace_batches(rows, root, name, touched)
 
     try:
         for name in ("raw_posts", "corrections", "lexicon_hits"):
