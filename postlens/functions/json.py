@@ -17,9 +17,16 @@ PATHS = {
     "lang": ("lang",),
     "location": ("user", "location"),
     "screen_name": ("user", "screen_name"),
+    "user_id": ("user", "id_str"),
+    "name": ("user", "name"),
+    "description": ("user", "description"),
+    "followers_count": ("user", "followers_count"),
+    "verified": ("user", "verified"),
     "hashtags": ("entities",),
     "deleted_id": ("delete", "status", "id_str"),
 }
+# Fields that aren't strings.
+TYPES = {"followers_count": "bigint", "verified": "boolean"}
 ALL_FIELDS = ("id_str", "created_at", "text", "lang", "location", "screen_name", "hashtags")
 
 # The key of an object read after each message. No message can hold it.
@@ -67,10 +74,13 @@ def parse_post(value: Column | str, fields: Iterable[str] = ALL_FIELDS) -> Colum
 
 
 def post_field(parsed: Column, field: str) -> Column:
-    """One field of a parse by its post name: the JSON string there, else null."""
+    """One field of a parse by its post name: the JSON string there (or value of its own type), else null."""
     node = _value_at(parsed, PATHS[field])
     if field == "hashtags":
-        return F.try_variant_get(node, "$.hashtags", "array<struct<text: string>>")["text"]
+        texts = F.transform(F.try_variant_get(node, "$.hashtags", "array<variant>"), lambda t: _string(F.try_variant_get(t, "$.text", "variant")))
+        return F.filter(texts, lambda t: t.isNotNull())
+    if field in TYPES:
+        return F.try_variant_get(node, "$", TYPES[field])
     return _string(node)
 
 

@@ -403,3 +403,30 @@ near AS ({_near("unknown", "word", "candidates", "entry")}),
 chosen AS (SELECT word, first(entry ORDER BY n DESC, length(entry), entry) AS correction FROM near WHERE distance = 1 AND n > own GROUP BY word)
 SELECT message_id, string_agg(coalesce(correction, w.word), ' ' ORDER BY place) AS corrected, count(correction) AS changes
 FROM words w LEFT JOIN chosen c ON w.word = c.word GROUP BY message_id"""
+
+RELATED_WORDS_SQL = f"""WITH {_TOKENS},
+w AS (SELECT DISTINCT message_id, word FROM tokens WHERE length(word) > 3),
+total AS (SELECT count(DISTINCT message_id)::DOUBLE AS t FROM w),
+n AS (SELECT word, count(*)::DOUBLE AS n FROM w GROUP BY word HAVING count(*) >= 5),
+k AS (SELECT w.* FROM w SEMI JOIN n USING (word)),
+pairs AS (SELECT a.word, b.word AS related, count(*) AS shared FROM k a JOIN k b ON a.message_id = b.message_id AND a.word <> b.word
+  GROUP BY ALL HAVING count(*) >= 5),
+cells AS (SELECT p.word, related, shared, t, a.n AS a, b.n AS b FROM pairs p JOIN n a ON a.word = p.word JOIN n b ON b.word = related, total
+  WHERE shared * t > a.n * b.n),
+scored AS (SELECT word, related, shared, round(2 * (shared * ln(shared * t / (a * b))
+    + CASE WHEN a > shared THEN (a - shared) * ln((a - shared) * t / (a * (t - b))) ELSE 0 END
+    + CASE WHEN b > shared THEN (b - shared) * ln((b - shared) * t / ((t - a) * b)) ELSE 0 END
+    + CASE WHEN t - a - b + shared > 0 THEN (t - a - b + shared) * ln((t - a - b + shared) * t / ((t - a) * (t - b))) ELSE 0 END), 4) AS score FROM cells)
+SELECT word, related, shared, score FROM scored QUALIFY row_number() OVER (PARTITION BY word ORDER BY score DESC, related) <= 10"""
+
+SEARCH_POSTS_SQL = f"""WITH {_TOKENS},
+asked AS (SELECT DISTINCT search, unnest(string_split(regexp_replace(lower(search), '{_DROP}', '', 'g'), ' ')) AS word
+  FROM (VALUES ('StormWatch floodline'), ('gridfail, #HeatAlert AshCloud')) s(search)),
+f AS (SELECT message_id, word, count(*) AS f FROM tokens GROUP BY ALL),
+l AS (SELECT message_id, count(*) AS l FROM tokens GROUP BY ALL),
+a AS (SELECT count(*) AS posts, avg(l) AS mean FROM l),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY word),
+scored AS (SELECT search, message_id, round(sum(ln(1 + (posts - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS score
+  FROM asked JOIN f USING (word) JOIN n USING (word) JOIN l USING (message_id), a GROUP BY ALL)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, message_id) AS INT) AS rank, message_id, score
+FROM scored QUALIFY rank <= 10"""

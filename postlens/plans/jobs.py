@@ -7,11 +7,13 @@ live in ``postlens.operators``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.time import hour_of, utc_instant
-from postlens.operators import accounts, matching, posts, reports, sketches, tokens
+from postlens.operators import accounts, matching, posts, related, reports, search, sketches, tokens
 from postlens.operators.tags import mentioning_any, tag_mentions
 from postlens.plans.feed import Feed
 from postlens.sources import stores
@@ -231,6 +233,21 @@ def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.influence(accounts.mentions_by_account(parsed))
 
 
+SEARCHES = ("StormWatch floodline", "gridfail, #HeatAlert AshCloud")
+
+
+def search_posts(spark: SparkSession, tables_dir: str, searches: Iterable[str] = SEARCHES, k: int = 10) -> DataFrame:
+    """Index all posts by word, and answer ``searches`` from the stored index."""
+    root = stores.new_run_root(spark, "search")
+    search.store_index(Feed(spark, tables_dir).tokens(), root)
+    return search.search_posts(spark, root, searches, k)
+
+
+def related_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each longer word, the ``k`` words that share posts with it most beyond chance."""
+    return related.related_words(Feed(spark, tables_dir).tokens(), k)
+
+
 # ---------------------------------------------------------------- tokens
 
 
