@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.time import hour_of, utc_instant
-from postlens.operators import accounts, matching, posts, related, reports, search, sketches, tokens
+from postlens.operators import accounts, matching, posts, related, reports, search, sketches, tokens, topics
 from postlens.operators.tags import mentioning_any, tag_mentions
 from postlens.plans.feed import Feed
 from postlens.sources import stores
@@ -248,6 +248,11 @@ def related_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return related.related_words(Feed(spark, tables_dir).tokens(), k)
 
 
+def post_topics(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
+    """The main one of ``k`` learned topics for every post, with the topic's leading words."""
+    return topics.post_topics(Feed(spark, tables_dir).tokens(), k)
+
+
 # ---------------------------------------------------------------- tokens
 
 
