@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.common import checkpoint
 from postlens.llm.mixing import WHITE_SPACE
+from postlens.sources.tables import fits
 
 #: Transformed statistics, each with the least spread it is taken to have. Most texts have no
 #: symbols and no repeated lines at all, which would leave those without any spread. The least
@@ -23,6 +24,8 @@ NAMES = list(FEATURES)
 CORE, STEPS = 0.75, 3
 #: Smaller groups are judged by their whole language; a language with fewer than a fifth of that rejects nothing.
 LEAST_GROUP = 200
+#: Most groups whose estimates are broadcast; then no group's documents meet in one task.
+MOST_BROADCAST = 100_000
 #: Largest squared distance kept: five normal variables exceed it once in a million times.
 FARTHEST = 36.5
 
@@ -92,13 +95,18 @@ def _features(rows: DataFrame) -> DataFrame:
     })
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _shared(groups: DataFrame, few: bool) -> DataFrame:
+    """Rows of groups, ready to be joined to documents."""
+    return F.broadcast(groups) if few else groups
+
+
+def _with_distance(rows: DataFrame, estimates: DataFrame, few: bool) -> DataFrame:
     """``rows`` with ``distance``, the squared Mahalanobis distance to the group's centre.
 
     ``estimates`` has the covariance's Cholesky factor; solving with it row by row gives
     independent coordinates of unit spread.
     """
-    rows = rows.join(estimates, "group")
+    rows = rows.join(_shared(estimates, few), "group")
     for i, name in enumerate(NAMES):
         known = sum((F.col(f"f{i}{j}") * F.col(f"y{j}") for j in range(i)), F.lit(0.0))
         rows = rows.withColumn(f"y{i}", (F.col(name) - F.col(f"m{i}") - known) / F.col(f"f{i}{i}"))
@@ -115,8 +123,8 @@ def _factored(estimates: DataFrame) -> DataFrame:
     return estimates.select("group", *[f"m{i}" for i in range(len(NAMES))], *[f"f{i}{j}" for i in range(len(NAMES)) for j in range(i + 1)])
 
 
-def covariance_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and factored covariance of each ``group`` of ``rows`` with the features."""
+def covariance_estimates(rows: DataFrame, few: bool) -> DataFrame:
+    """Centre and factored covariance of each ``group`` of ``rows`` with the features; ``few`` groups can be broadcast."""
     d = range(len(NAMES))
     middle = rows.groupBy("group").agg(*[F.percentile_approx(n, [0.16, 0.5, 0.84], 1000).alias(f"q{i}") for i, n in enumerate(NAMES)])
     estimates = middle.select(
@@ -124,9 +132,9 @@ def covariance_estimates(rows: DataFrame) -> DataFrame:
         *[(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 2) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in d for j in range(i + 1)],
     )
     for _ in range(STEPS):
-        near = _with_distance(rows, checkpoint(_factored(estimates)))
+        near = _with_distance(rows, checkpoint(_factored(estimates)), few)
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = near.join(limits, "group").where("distance <= limit").groupBy("group")
+        core = near.join(_shared(limits, few), "group").where("distance <= limit").groupBy("group")
         estimates = core.agg(
             *[F.avg(n).alias(f"m{i}") for i, n in enumerate(NAMES)],
             # The core of a normal sample spreads less than the whole by about this factor.
@@ -157,9 +165,11 @@ def judge(docs: DataFrame) -> DataFrame:
         "key", F.when(large, F.col("key")).otherwise(F.col("language")).alias("group"), F.when(large, F.col("count")).otherwise(F.col("size")).alias("size")
     ))
     # A document takes part in its own group's estimate, and in its language's where a small group needs that.
-    members = passed.withColumn("group", F.explode(F.array("key", "language"))).join(groups.select("group").distinct(), "group", "left_semi")
-    estimates = covariance_estimates(members)
-    far = _with_distance(passed.join(groups, "key"), estimates).withColumn("kept", (F.col("distance") <= FARTHEST) | (F.col("size") < LEAST_GROUP / 5))
+    few = fits(groups, MOST_BROADCAST)
+    members = passed.withColumn("group", F.explode(F.array("key", "language")))
+    members = members.join(_shared(groups.select("group").distinct(), few), "group", "left_semi")
+    estimates = covariance_estimates(members, few)
+    far = _with_distance(passed.join(_shared(groups, few), "key"), estimates, few).withColumn("kept", (F.col("distance") <= FARTHEST) | (F.col("size") < LEAST_GROUP / 5))
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     out = rows.where("base_failed").select(*shown, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
     return far.select(*shown, "kept", "distance").unionAll(out)
