@@ -16,7 +16,7 @@ nothing new, and the checkpoint lets a stopped query resume at the first unproce
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -134,12 +134,22 @@ def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     return batch.dropDuplicates(["message_id"]).join(earlier.unionByName(purged), "message_id", "left_anti")
 
 
-def _at_once(writes: Iterable[Callable[[], None]], session) -> None:
-    """Run independent writes at the same time: each is too small to fill a cluster."""
-    writes = list(writes)
-    with ThreadPoolExecutor(len(writes)) as pool:
-        for done in [pool.submit(inheritable_thread_target(session)(write)) for write in writes]:
-            done.result()
+def _write_at_once(tables: dict[str, Callable[[], DataFrame]], words: DataFrame, root: str, batch_id: int) -> None:
+    """Write all ``tables`` of a batch at the same time: each is too small to fill a cluster.
+
+    Plans are made while ``words`` is computed, which fills the caches that all tables are made from.
+    """
+    alike = inheritable_thread_target(words.sparkSession)
+    with ThreadPoolExecutor(len(tables) + 1) as pool:
+        filled = pool.submit(alike(words.count))
+
+        def write(name: str) -> None:
+            rows = tables[name]()
+            filled.result()
+            stores.write_batch(rows, root, name, batch_id)
+
+        for written in [pool.submit(alike(write), name) for name in tables]:
+            written.result()
 
 
 def summarize(posts: DataFrame, corrections: DataFrame | None, hits: DataFrame | None, *by: str) -> DataFrame:
@@ -160,26 +170,29 @@ def summarize(posts: DataFrame, corrections: DataFrame | None, hits: DataFrame |
     return reduce(DataFrame.unionAll, parts).groupBy(*by, "report", "item", "detail").agg(F.sum("frequency").alias("frequency"))
 
 
-def results(posts: DataFrame, words: DataFrame, lists: WordLists, *by: str) -> dict[str, DataFrame]:
-    """What the stored tables hold of ``posts``: word counts, matches and summaries.
+def results(posts: DataFrame, words: DataFrame, lists: WordLists, *by: str) -> dict[str, Callable[[], DataFrame]]:
+    """What the stored tables hold of ``posts``, as functions: word counts, matches and summaries.
 
     ``posts`` has ``message_id`` and ``location``, and ``words`` both forms of all their tokens. ``by`` names further
     columns of both that all tables keep apart.
     """
     normalized = words.where("normalized is not null").select("message_id", *by, F.col("normalized").alias("word"))
-    counted = normalized.groupBy(*by, "word").agg(F.count("*").alias("frequency"))
-    tables = {"word_changes": words.groupBy(*by, "word").agg(F.count("*").alias("frequency"))}
-    corrections = hits = None
+
+    def corrected(found: DataFrame) -> DataFrame:
+        return matching.spelling_corrections(matching.unknown_words(found, lists.dictionary, lists.dictionary_fits), lists.dictionary_keys)
+
+    def summaries() -> DataFrame:
+        counted = normalized.groupBy(*by, "word").agg(F.count("*").alias("frequency"))
+        corrections = corrected(counted) if lists.dictionary is not None else None
+        hits = matching.lexicon_hits(counted, lists.lexicon_keys) if lists.lexicon is not None else None
+        return summarize(posts, corrections, hits, *by)
+
+    tables = {"summaries": summaries, "word_changes": lambda: words.groupBy(*by, "word").agg(F.count("*").alias("frequency"))}
     if lists.dictionary is not None:
-        corrected = lambda df: matching.spelling_corrections(
-            matching.unknown_words(df, lists.dictionary, lists.dictionary_fits), lists.dictionary_keys
-        )
-        tables["corrections"] = corrected(normalized).select("message_id", *by, "original", "correction", "distance")
-        corrections = corrected(counted)
+        tables["corrections"] = lambda: corrected(normalized).select("message_id", *by, "original", "correction", "distance")
     if lists.lexicon is not None:
-        tables["lexicon_hits"] = matching.lexicon_hits(normalized, lists.lexicon_keys).select("message_id", *by, "word", "term", "distance")
-        hits = matching.lexicon_hits(counted, lists.lexicon_keys)
-    return tables | {"summaries": summarize(posts, corrections, hits, *by)}
+        tables["lexicon_hits"] = lambda: matching.lexicon_hits(normalized, lists.lexicon_keys).select("message_id", *by, "word", "term", "distance")
+    return tables
 
 
 def process_batch(
@@ -196,10 +209,9 @@ def process_batch(
     posts = parsed_messages(unseen(batch, root, batch_id), ["received_at", "value"], ["text", "location"]).persist()
     # Both forms of every word: as counted, and as the word lists see it.
     words = both_tokens(tokenize_posts(posts)).persist()
-    tables = {"raw_posts": posts.select("message_id", "received_at", "value"), **results(posts, words, lists)}
+    tables = results(posts, words, lists) | {"raw_posts": lambda: posts.select("message_id", "received_at", "value")}
     try:
-        words.count()  # fills the caches that all writes read
-        _at_once([lambda n=n, df=df: stores.write_batch(df, root, n, batch_id) for n, df in tables.items()], batch.sparkSession)
+        _write_at_once(tables, words, root, batch_id)
     finally:
         for frame in (words, posts, batch):
             frame.unpersist()

@@ -24,7 +24,8 @@ MATCHES = {"corrections": ("original", "correction"), "lexicon_hits": ("word", "
 
 def _from_archive(archive: DataFrame, lists: WordLists) -> dict[str, DataFrame]:
     posts = parsed_messages(archive, ["batch_id"], ["text", "location"])
-    return results(posts, both_tokens(tokenize_posts(posts, ["batch_id"])), lists, "batch_id")
+    made = results(posts, both_tokens(tokenize_posts(posts, ["batch_id"])), lists, "batch_id")
+    return {name: table() for name, table in made.items()}
 
 
 def _rewrite(spark: SparkSession, root: str, batches: DataFrame, lists: WordLists, *names: str) -> None:
