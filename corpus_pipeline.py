@@ -34,9 +34,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them."""
-    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    repeated = F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")
-    return docs.join(copies, "doc_id").select(*docs.columns, repeated).drop("_copy")
+    other = "_" + max(docs.columns, key=len)  # a name that no column has
+    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias(other)).where(F.col(other) > 0)
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col(other))).alias(other)
+    return docs.join(copies, "doc_id").select(*docs.columns, each).drop(other)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def phrase_counts(texts: list[np.ndarray], parsers: list[Parser]) -> np.ndarray:
     active = [int(np.searchsorted(-lengths, -step, side="left")) for step in range(PIECE)]
     owner = np.array([t for t, _ in pieces])
     for k, parser in enumerate(parsers):
-        start = np.maximum(parser.follow(1, np.arange(parser.width)), 1)  # an unknown letter is a phrase of its own
+        start = np.maximum(parser.follow(1, np.arange(parser.width)), 1)  # an unknown letter begins the next phrase
         state, phrases = np.ones(len(pieces), dtype=np.int64), np.ones(len(pieces), dtype=np.int32)
         for step, n in enumerate(active):
             if not n:
