@@ -16,14 +16,14 @@ nothing new, and the checkpoint lets a stopped query resume at the first unproce
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -32,12 +32,14 @@ from postlens.operators.fuzzy import PreparedList
 from postlens.operators.posts import locations, parsed_messages
 from postlens.operators.tokens import both_tokens, tokenize_posts
 from postlens.sources import stores
-from postlens.sources.tables import fits
+from postlens.sources.tables import fits, join_words
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # The processing-time trigger of the feed processor.
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
+# Most matches of distinct words broadcast to a batch's words.
+MAX_BROADCAST_MATCHES = 1_000_000
 # Ids are looked up in the archive by runs of 2^16, in at most this many separate ranges.
 ID_RUN_BITS, MAX_ID_RANGES = 16, 200
 
@@ -134,22 +136,12 @@ def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     return batch.dropDuplicates(["message_id"]).join(earlier.unionByName(purged), "message_id", "left_anti")
 
 
-def _write_at_once(tables: dict[str, Callable[[], DataFrame]], words: DataFrame, root: str, batch_id: int) -> None:
-    """Write all ``tables`` of a batch at the same time: each is too small to fill a cluster.
-
-    Plans are made while ``words`` is computed, which fills the caches that all tables are made from.
-    """
-    alike = inheritable_thread_target(words.sparkSession)
-    with ThreadPoolExecutor(len(tables) + 1) as pool:
-        filled = pool.submit(alike(words.count))
-
-        def write(name: str) -> None:
-            rows = tables[name]()
-            filled.result()
-            stores.write_batch(rows, root, name, batch_id)
-
-        for written in [pool.submit(alike(write), name) for name in tables]:
-            written.result()
+def _at_once(steps: Iterable[Callable[[], object]], session: SparkSession) -> None:
+    """Run independent steps at the same time: each is too small to fill a cluster."""
+    steps = list(steps)
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        for done in [pool.submit(inheritable_thread_target(session)(step)) for step in steps]:
+            done.result()
 
 
 def summarize(posts: DataFrame, corrections: DataFrame | None, hits: DataFrame | None, *by: str) -> DataFrame:
@@ -170,29 +162,46 @@ def summarize(posts: DataFrame, corrections: DataFrame | None, hits: DataFrame |
     return reduce(DataFrame.unionAll, parts).groupBy(*by, "report", "item", "detail").agg(F.sum("frequency").alias("frequency"))
 
 
-def results(posts: DataFrame, words: DataFrame, lists: WordLists, *by: str) -> dict[str, Callable[[], DataFrame]]:
+def matched_words(words: DataFrame, lists: WordLists) -> dict[str, DataFrame]:
+    """Each distinct normalized word with its corrections and its lexicon hits, by table."""
+    session = words.sparkSession
+    distinct = words.where("normalized is not null").select(F.col("normalized").alias("word")).distinct()
+    # Few bytes, but much work: a number given here keeps Spark from merging the words into one task.
+    tasks = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    distinct = distinct.repartition(tasks, "word")
+    found = {}
+    if lists.dictionary is not None:
+        unknown = matching.unknown_words(distinct, lists.dictionary, lists.dictionary_fits)
+        found["corrections"] = matching.spelling_corrections(unknown, lists.dictionary_keys)
+    if lists.lexicon is not None:
+        found["lexicon_hits"] = matching.lexicon_hits(distinct, lists.lexicon_keys)
+    return found
+
+
+def _with_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """``rows`` with a ``normalized`` word, once for each of its matches."""
+    word = matches.columns[0]
+    if fits(matches, MAX_BROADCAST_MATCHES):
+        found = rows.join(F.broadcast(matches), F.col("normalized") == F.col(word))
+    else:
+        found = join_words(rows, matches, "normalized", word)
+    return found.drop("normalized")
+
+
+def results(posts: DataFrame, words: DataFrame, matches: dict[str, DataFrame], *by: str) -> dict[str, Callable[[], DataFrame]]:
     """What the stored tables hold of ``posts``, as functions: word counts, matches and summaries.
 
-    ``posts`` has ``message_id`` and ``location``, and ``words`` both forms of all their tokens. ``by`` names further
-    columns of both that all tables keep apart.
+    ``posts`` has ``message_id`` and ``location``, ``words`` both forms of all their tokens, and ``matches`` those of every
+    distinct word, so that no word is matched twice. ``by`` names further columns of posts and words that all tables keep apart.
     """
-    normalized = words.where("normalized is not null").select("message_id", *by, F.col("normalized").alias("word"))
-
-    def corrected(found: DataFrame) -> DataFrame:
-        return matching.spelling_corrections(matching.unknown_words(found, lists.dictionary, lists.dictionary_fits), lists.dictionary_keys)
+    normalized = words.where("normalized is not null").select("message_id", *by, "normalized")
 
     def summaries() -> DataFrame:
-        counted = normalized.groupBy(*by, "word").agg(F.count("*").alias("frequency"))
-        corrections = corrected(counted) if lists.dictionary is not None else None
-        hits = matching.lexicon_hits(counted, lists.lexicon_keys) if lists.lexicon is not None else None
-        return summarize(posts, corrections, hits, *by)
+        counted = normalized.groupBy(*by, "normalized").agg(F.count("*").alias("frequency"))
+        return summarize(posts, *[_with_matches(counted, matches[n]) if n in matches else None for n in ("corrections", "lexicon_hits")], *by)
 
     tables = {"summaries": summaries, "word_changes": lambda: words.groupBy(*by, "word").agg(F.count("*").alias("frequency"))}
-    if lists.dictionary is not None:
-        tables["corrections"] = lambda: corrected(normalized).select("message_id", *by, "original", "correction", "distance")
-    if lists.lexicon is not None:
-        tables["lexicon_hits"] = lambda: matching.lexicon_hits(normalized, lists.lexicon_keys).select("message_id", *by, "word", "term", "distance")
-    return tables
+    return tables | {name: lambda found=found: _with_matches(normalized, found) for name, found in matches.items()}
 
 
 def process_batch(
@@ -205,15 +214,21 @@ def process_batch(
 ) -> None:
     """Fill every stored table from one micro-batch, read and parsed once."""
     lists = lists or WordLists.of(dictionary, lexicon)
-    batch = batch.persist()
+    session, batch = batch.sparkSession, batch.persist()
     posts = parsed_messages(unseen(batch, root, batch_id), ["received_at", "value"], ["text", "location"]).persist()
     # Both forms of every word: as counted, and as the word lists see it.
     words = both_tokens(tokenize_posts(posts)).persist()
-    tables = results(posts, words, lists) | {"raw_posts": lambda: posts.select("message_id", "received_at", "value")}
+    matches = {name: found.persist() for name, found in matched_words(words, lists).items()}
+    tables = results(posts, words, matches)
     try:
-        _write_at_once(tables, words, root, batch_id)
+        # Each step fills caches that the next ones read.
+        for frame in (words, *matches.values()):
+            frame.count()
+        _at_once([lambda name=name, rows=rows: stores.write_batch(rows(), root, name, batch_id) for name, rows in tables.items()], session)
+        # The archive comes last: Spark drops every cache that was made by reading a table once that table is written.
+        stores.archive_raw(posts, root, batch_id)
     finally:
-        for frame in (words, posts, batch):
+        for frame in (*matches.values(), words, posts, batch):
             frame.unpersist()
 
 

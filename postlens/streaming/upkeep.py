@@ -16,7 +16,7 @@ from postlens.operators import matching
 from postlens.operators.posts import parsed_messages
 from postlens.operators.tokens import both_tokens, tokenize_posts
 from postlens.sources import stores
-from postlens.streaming.pipeline import WordLists, results
+from postlens.streaming.pipeline import WordLists, matched_words, results
 
 # Matches by table, with the columns that hold the word and the list's entry.
 MATCHES = {"corrections": ("original", "correction"), "lexicon_hits": ("word", "term")}
@@ -24,8 +24,9 @@ MATCHES = {"corrections": ("original", "correction"), "lexicon_hits": ("word", "
 
 def _from_archive(archive: DataFrame, lists: WordLists) -> dict[str, DataFrame]:
     posts = parsed_messages(archive, ["batch_id"], ["text", "location"])
-    made = results(posts, both_tokens(tokenize_posts(posts, ["batch_id"])), lists, "batch_id")
-    return {name: table() for name, table in made.items()}
+    words = both_tokens(tokenize_posts(posts, ["batch_id"]))
+    matches = {name: stores.checkpoint(found) for name, found in matched_words(words, lists).items()}
+    return {name: table() for name, table in results(posts, words, matches, "batch_id").items()}
 
 
 def _rewrite(spark: SparkSession, root: str, batches: DataFrame, lists: WordLists, *names: str) -> None:
