@@ -85,10 +85,10 @@ def test_a_purge_that_died_is_finished_by_the_next(spark, scratch, without_delet
     process(spark, scratch, numbered())
     write = stores.replace_batches
 
-    def fail(df, root, name):
+    def fail(df, root, name, batches=None):
         if name == fails_at:
             raise RuntimeError("made-up failure for the test")
-        write(df, root, name)
+        write(df, root, name, batches)
 
     with monkeypatch.context() as patched:
         patched.setattr(stores, "replace_batches", fail)
