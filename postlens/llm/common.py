@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.sources.stores import storage_root
+from postlens.sources.stores import checkpoint
+
+__all__ = ["checkpoint", "per_batch", "read"]
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,17 +17,6 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, its lineage cut.
-
-    Every executor reaches that folder, so a lost executor costs no recomputation.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(storage_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def per_batch(
     work: Callable[[pa.RecordBatch], pa.RecordBatch | Iterable[pa.RecordBatch]],
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
