@@ -31,7 +31,7 @@ def _from_archive(archive: DataFrame, lists: WordLists) -> dict[str, DataFrame]:
 
 def _rewrite(spark: SparkSession, root: str, batches: DataFrame, lists: WordLists, *names: str) -> None:
     """Write the summaries and the tables ``names`` of ``batches`` again from the archive."""
-    archive = stores.read_stored(spark, root, "raw_posts").join(batches, "batch_id", "left_semi")
+    archive = stores.of_batches(stores.read_stored(spark, root, "raw_posts"), batches)
     tables = _from_archive(archive, lists)
     for name in ("summaries", *names):
         stores.replace_batches(tables[name], root, name, batches)

@@ -78,3 +78,16 @@ def test_edited_lists(spark, scratch, monkeypatch, dies):
     old = [fx.word_list(spark, words) for words in (DICTIONARY, LEXICON)]
     back = rows(upkeep.refresh_word_lists(spark, f"{scratch}/old", *old))
     assert dies or back == sorted((t, w, e, after, before) for t, w, e, before, after in changes)
+
+
+def test_no_batch_is_gathered_in_one_task(spark, scratch):
+    """However large a batch list is thought to be, stored rows are picked where they are read."""
+    stores.write_batch(spark.range(5).selectExpr("id AS message_id", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "'x' AS value"), scratch, "raw_posts", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = stores.of_batches(stores.read_stored(spark, scratch, "raw_posts"), spark.range(1).toDF("batch_id"))
+        assert picked.count() == 5
+        assert "hashpartitioning(batch_id" not in picked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
