@@ -24,12 +24,15 @@ def related_words(tokens: DataFrame, k: int = 10, least: int = 5, min_length: in
     """
     words = checkpoint(longer_than(tokens, "word", min_length).select("message_id", "word").distinct())
     posts = words.agg(F.count_distinct("message_id").alias("posts"))
-    holding = checkpoint(words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
-    sets = words.join(holding, "word", "left_semi").groupBy("message_id").agg(F.array_sort(F.collect_list("word")).alias("words"))
-    first = sets.select("words", F.posexplode("words").alias("place", "word"))
-    pairs = first.select("word", F.explode(F.slice("words", F.col("place") + 2, F.size("words"))).alias("related"))
-    shared = pairs.groupBy("word", "related").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
-    counted = shared.join(holding, "word").join(holding.select(F.col("word").alias("related"), F.col("n").alias("m")), "related").join(F.broadcast(posts))
+    holding = words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    # Pairs are by far the most rows, so they are counted by numbers given to the words, and only those that qualify get their words back.
+    holding = checkpoint(holding.withColumn("id", F.monotonically_increasing_id()))
+    sets = words.join(holding, "word").groupBy("message_id").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    first = sets.select("ids", F.posexplode("ids").alias("place", "id"))
+    pairs = first.select("id", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("other"))
+    shared = pairs.groupBy("id", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
+    others = holding.select(F.col("id").alias("other"), F.col("word").alias("related"), F.col("n").alias("m"))
+    counted = shared.join(holding, "id").join(others, "other").join(F.broadcast(posts))
     # Products of counts can outgrow a long.
     product = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
     related = counted.where(product("shared", "posts") > product("n", "m")).select(
