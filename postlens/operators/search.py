@@ -14,6 +14,16 @@ from postlens.operators.reports import top_k_per_group
 REPEATS, LENGTH_SHARE = 1.2, 0.75
 
 
+def postings(tokens: DataFrame) -> DataFrame:
+    """``word``, ``message_id``, ``times`` and ``length``: how often each post holds each of its words, and its number of words."""
+    # Sorted once by post and word, words are counted post by post, and no task holds a table of all its words.
+    words = tokens.select("message_id", "word").repartition("message_id").sortWithinPartitions("message_id", "word")
+    post, one = Window.partitionBy("message_id"), F.count("*")
+    times, before = one.over(Window.partitionBy("message_id", "word")), F.lag("word").over(post.orderBy("word"))
+    counted = words.select("word", "message_id", times.alias("times"), one.over(post).alias("length"), before.alias("before"))
+    return counted.where("before IS NULL OR before != word").drop("before")
+
+
 def store_index(tokens: DataFrame, root: str) -> None:
     """Store the index of ``tokens`` (``message_id``, ``word``) under ``root``.
 
@@ -21,10 +31,8 @@ def store_index(tokens: DataFrame, root: str) -> None:
     words, so a search reads only those with its own; posts of a frequent word fill several. ``totals`` has the
     number of posts and of words.
     """
-    counted = tokens.groupBy("message_id", "word").agg(F.count("*").alias("times"))
-    lengths = counted.groupBy("message_id").agg(F.sum("times").alias("length"))
-    postings = counted.join(lengths, "message_id").select("word", "message_id", "times", "length")
-    postings.repartitionByRange("word", "message_id").sortWithinPartitions("word", "message_id").write.parquet(f"{root}/postings")
+    lengths = tokens.groupBy("message_id").agg(F.count("*").alias("length"))
+    postings(tokens).repartitionByRange("word", "message_id").sortWithinPartitions("word", "message_id").write.parquet(f"{root}/postings")
     lengths.agg(F.count("*").alias("posts"), F.sum("length").alias("words")).write.parquet(f"{root}/totals")
 
 
