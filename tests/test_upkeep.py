@@ -91,3 +91,11 @@ def test_no_batch_is_gathered_in_one_task(spark, scratch):
         assert "hashpartitioning(batch_id" not in picked._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_words_are_only_counted_without_a_list(spark, scratch, monkeypatch):
+    """No word is brought into the form for word lists when there is none."""
+    monkeypatch.setattr(pipeline, "both_tokens", None)
+    pipeline.process_batch(fx.messages(spark, ["broken", fx.post("1", "hom Hom safe", "London")]), 0, scratch, None, None)
+    assert rows(stores.read_word_totals(spark, scratch)) == [("hom", 2), ("safe", 1)]
+    assert {(r.report, r["item"], r.frequency) for r in stores.read_summaries(spark, scratch).collect()} == {("messages", None, 2), ("locations", "London", 1)}
