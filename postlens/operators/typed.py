@@ -20,9 +20,9 @@ def created_time(created_at: Column) -> Column:
 
 
 def _newest(messages: DataFrame, key: str, fields: tuple[str, ...]) -> DataFrame:
-    """For each ``key``, all ``fields`` of the message with the highest id, and the number of messages."""
+    """For each ``key``, all ``fields`` of the message with the highest id, and the number of messages. An archive holds each message once."""
     newest = F.max_by(F.struct(*fields), "message_id").alias("newest")
-    found = messages.where(F.col(key).isNotNull()).groupBy(key).agg(newest, F.count_distinct("message_id").alias("messages"))
+    found = messages.where(F.col(key).isNotNull()).groupBy(key).agg(newest, F.count("*").alias("messages"))
     return found.select(key, "newest.*", "messages")
 
 

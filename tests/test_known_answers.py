@@ -84,6 +84,8 @@ def test_typed_tables(spark, tables):
     assert set(posts) == {"1", "2", "3", "4", "5"}
     third = posts["3"]
     assert (third.created_at, third.user_id, third.lang, third.hashtags, third.messages) == (dt.datetime(2026, 3, 3, 1), "u-Bob", None, ["Storm"], 2)
+    # Whole posts are shuffled once.
+    assert typed.posts_table(spark.read.parquet(f"{tables}/messages.parquet"))._jdf.queryExecution().sparkPlan().toString().count("Aggregate(") == 2
     accounts = {r.user_id: r for r in typed.accounts_table(archive).collect()}
     assert (accounts["u-Bob"].followers_count, accounts["u-Bob"].location, accounts["u-Ann"].location) == (7, "There", None)
 
