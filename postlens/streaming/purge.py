@@ -47,7 +47,7 @@ def _carry_out(spark: SparkSession, root: str, purge: int) -> None:
     """Write the batches again that held messages of ``purge``."""
     planned = stores.read_stored(spark, root, "purged_messages").where(F.col("batch_id") == purge)
     touched = planned.select(F.col("stored_in").alias("batch_id")).distinct().persist()
-    stored = lambda name: stores.read_stored(spark, root, name).join(touched, "batch_id", "left_semi")
+    stored = lambda name: stores.of_batches(stores.read_stored(spark, root, name), touched)
     replace = lambda name, rows: stores.replace_batches(rows, root, name, touched)
 
     try:
