@@ -66,38 +66,29 @@ def without_repeats(texts):
     return out
 
 
-def losses(texts, target, n_classes, smoothing):
-    """Tokens and losses of each text, all given twice, under models of ``target`` and of all."""
-    words = {i: re.findall(r"[^ \t-\r]+", (t or "").lower()) for i, t in texts.items()}
-    every = Counter(w for ws in words.values() for w in ws * 2)
-    short = [w for w in every if len(w.encode()) <= 64]
-    classes = set(sorted(short, key=lambda w: (-every[w], w.encode()))[:n_classes])
-    kind = lambda w: w if w in classes else "other"
+def losses(texts, target, smoothing):
+    """Tokens and losses of each text, all given twice, under models of ``target`` and of all.
+
+    Every pair of words has its own frequency, without the pairs of the text itself.
+    """
+    words = {i: ["", *re.findall(r"[^ \t-\r]+", (t or "").lower()), ""] for i, t in texts.items()}
+    pairs = {i: Counter(zip(ws, ws[1:])) for i, ws in words.items()}
     models = []
     for chosen in (target, set(texts)):
-        pairs, within = Counter(), Counter()
+        both, single = Counter(), Counter()
         for i in chosen:
-            kinds = ["start", *map(kind, words[i])]
-            pairs.update([*zip(kinds, kinds[1:])] * 2)
-            within.update([w for w in words[i] if w not in classes] * 2)
-        models.append((pairs, within))
-    single = Counter({k: 0.5 for k in [*classes, "other", "start"]})
-    for (_, k), n in models[1][0].items():
-        single[k] += n
-    whole, shared = sum(single.values()), models[1][1]
+            both.update({p: 2 * n for p, n in pairs[i].items()})
+            single.update(words[i][1:] * 2)
+        models.append((chosen, both, single))
+    every = models[1][2]
     found = {}
     for i, ws in words.items():
-        kinds, sums = ["start", *map(kind, ws)], []
-        for side, (pairs, within) in enumerate(models):
-            before = Counter()
-            for (k, _), n in pairs.items():
-                before[k] += n
+        sums = []
+        for chosen, both, single in models:
             loss = 0.0
-            for k, next_kind, w in zip(kinds, kinds[1:], ws):
-                loss -= math.log((pairs[k, next_kind] + smoothing * single[next_kind] / whole) / (before[k] + smoothing))
-                if next_kind == "other":
-                    share = shared[w] / shared.total()
-                    loss -= math.log(share if side else (within[w] / within.total() + share) / 2)
-            sums.append(loss / len(ws) if ws else 0.0)
-        found[i] = (len(ws), *sums)
+            for v, w in zip(ws, ws[1:]):
+                others = both[v, w] - (pairs[i][v, w] if i in chosen else 0)
+                loss -= math.log((others + smoothing * every[w] / every.total()) / (single[v] + smoothing))
+            sums.append(loss / (len(ws) - 2) if len(ws) > 2 else 0.0)
+        found[i] = (len(ws) - 2, *sums)
     return found

@@ -286,10 +286,17 @@ def test_target_like_documents_score_higher(spark, docs):
     assert language_model.score(docs, frame.limit(0)).count() == docs.count()
 
 
+def test_order_of_rare_words_counts(spark):
+    """Documents differ only in the order of words, none of which is looked up in memory."""
+    frame = spark.createDataFrame([(i, ("sun sea sky " if i % 2 else "sky sea sun ") * 20) for i in range(80)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score(frame, frame.where("doc_id % 4 = 1").select("doc_id"), 1, 1).collect()}
+    assert min(scores[i] for i in range(1, 80, 2)) > 0 > max(scores[i] for i in range(0, 80, 2))
+
+
 def test_losses_count_every_word(docs, texts):
-    """Scores against a plain computation, whether words are looked up in memory or in a join."""
+    """Scores against a plain computation, whether pairs and words are looked up in memory or dealt out."""
     doubled, wanted = docs.union(docs), docs.where("doc_id % 3 = 0")
-    want = brute.losses(texts, {i for i in texts if i % 3 == 0}, 5, language_model.SMOOTHING)
+    want = brute.losses(texts, {i for i in texts if i % 3 == 0}, language_model.SMOOTHING)
     for frequent in (5, 40, 50_000):
         found = language_model.score(doubled, wanted, 5, frequent).collect()
         assert len(found) == 2 * len(texts)
