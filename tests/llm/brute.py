@@ -66,8 +66,8 @@ def without_repeats(texts):
     return out
 
 
-def losses(texts, target, smoothing):
-    """Tokens and losses of each text, all given twice, under models of ``target`` and of all.
+def losses(texts, target, smoothing, copies=2):
+    """Tokens and losses of each text, all given ``copies`` times, under models of ``target`` and of all.
 
     Every pair of words has its own frequency, without the pairs of the text itself.
     """
@@ -77,8 +77,8 @@ def losses(texts, target, smoothing):
     for chosen in (target, set(texts)):
         both, single = Counter(), Counter()
         for i in chosen:
-            both.update({p: 2 * n for p, n in pairs[i].items()})
-            single.update(words[i][1:] * 2)
+            both.update({p: copies * n for p, n in pairs[i].items()})
+            single.update(words[i][1:] * copies)
         models.append((chosen, both, single))
     every = models[1][2]
     found = {}

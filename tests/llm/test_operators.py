@@ -304,6 +304,31 @@ def test_losses_count_every_word(docs, texts):
             assert (r.n_tokens, r.target_loss, r.background_loss) == pytest.approx(want[r.doc_id], abs=1e-5)
 
 
+def test_counts_come_back_by_slice(spark, docs, texts, monkeypatch):
+    """Tasks that count pairs return a row for each slice of the corpus, not for each document with such a pair."""
+    monkeypatch.setattr(language_model, "BUCKET", 100)
+    made, buckets, count = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), language_model._count
+
+    def counted(model):
+        run = count(model)
+
+        def observed(table):
+            found = run(table)
+            made.add(found.num_rows)
+            buckets.add(1)
+            return found
+
+        return observed
+
+    monkeypatch.setattr(language_model, "_count", counted)
+    found = language_model.score(docs.coalesce(1), docs.where("doc_id % 3 = 0"), 5, 40).collect()
+    want = brute.losses(texts, {i for i in texts if i % 3 == 0}, language_model.SMOOTHING, copies=1)
+    assert len(found) == len(texts) and buckets.value > 10
+    assert len(texts) < made.value <= len(texts) + buckets.value
+    for r in found:
+        assert (r.n_tokens, r.target_loss, r.background_loss) == pytest.approx(want[r.doc_id], abs=1e-5)
+
+
 def test_preferences_share_their_beginning(spark):
     kind = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "More"), (1, 3, "assistant", "Good"), (2, 0, None, None), (3, 0, "user", "x")]
